@@ -1,0 +1,12 @@
+"""Named constraints on rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def broken_rules(rules: dict[str, Column]) -> Column:
+    """The names of the rules whose condition is true. A null condition breaks no rule."""
+    names = [F.when(is_broken, name).otherwise("") for name, is_broken in rules.items()]
+    return F.array_remove(F.array(*names), "")
