@@ -144,9 +144,11 @@ def _nfkc(text: pd.Series) -> pd.Series:
 def pair_spellings(ticks: DataFrame) -> DataFrame:
     """Spellings that stand for the same pair, of which the most used ``is_main``.
 
-    Spark cannot normalise Unicode, so Python does, once per distinct spelling.
+    Spark cannot normalise Unicode, so Python does. Declaring that non-deterministic keeps it above
+    the aggregate, where it runs once per spelling instead of once per tick.
     """
-    unsuffixed = F.substring_index(F.pandas_udf(_nfkc, "string")("spelling"), ".", 1)
+    normalised = F.pandas_udf(_nfkc, "string").asNondeterministic()
+    unsuffixed = F.substring_index(normalised("spelling"), ".", 1)
     spellings = (
         ticks.where(F.col("currency_pair").isNotNull())
         .groupBy(F.col("currency_pair").alias("spelling"))

@@ -31,7 +31,7 @@ from tickboard.operators.series import SLICE
 from tickboard.operators.ticks import by_pair, usable
 from tickboard.schemas import TICK
 
-_PART = [SLICE, "currency_pair"]
+_PART = ["currency_pair", SLICE]
 _UNITS = pa.decimal128(TICK["rate"].dataType.precision, 0)
 _PART_FIELDS = [(SLICE, pa.int32()), ("currency_pair", pa.string())]
 _OUTCOME = pa.struct([("first", _UNITS), ("last", _UNITS), ("kept", pa.int64())])
@@ -47,22 +47,20 @@ def deadband_updates(ticks: DataFrame, threshold: Fraction = Fraction(1, 10_000)
     """
     if not 0 < threshold <= Fraction(1, 4):
         raise ValueError("threshold must be above 0 and at most 1/4")
-    band = _Band(Fraction(threshold))
+    band = Band(Fraction(threshold))
     series = by_pair(usable(ticks).select(*TICK.names))
-
-    def in_order(rows: DataFrame) -> DataFrame:
-        return rows.repartition(*_PART).sortWithinPartitions(*_PART, *series.order)
-
     entries = (
-        in_order(series.split_rows)
-        .mapInArrow(partial(_slice_outcomes, band=band), from_arrow_schema(_OUTCOMES))
+        series.distribute(series.split_rows)
+        .sortWithinPartitions(*_PART, *series.order)
+        .mapInArrow(partial(_describe_slices, band=band), from_arrow_schema(_OUTCOMES))
         .groupBy("currency_pair")
         .applyInArrow(lambda slices: _chain_slices(slices, band), from_arrow_schema(_ENTRIES))
     )
-    return in_order(series.hand_over(entries)).mapInArrow(partial(_thin, band=band), _UPDATES)
+    in_order = series.hand_over(entries).sortWithinPartitions(*_PART, *series.order)
+    return in_order.mapInArrow(partial(_thin, band=band), _UPDATES)
 
 
-class _Band:
+class Band:
     """The open interval around a shown rate within which ticks are dropped."""
 
     def __init__(self, threshold: Fraction):
@@ -86,13 +84,13 @@ class _Course:
         self.kept = 0
         self.continues_as: _Course | None = None
 
-    def keep(self, rate: int, band: _Band) -> None:
+    def keep(self, rate: int, band: Band) -> None:
         self.kept += 1
         self.shown = rate
         self.low, self.high = band.edges(rate)
 
 
-def _outcomes(rates: Iterable[int], band: _Band) -> list[dict]:
+def slice_outcomes(rates: Iterable[int], band: Band) -> list[dict]:
     """For each tick that could be kept first, in order: the last rate kept and the number kept."""
     starts: list[tuple[int, _Course]] = []
     made: list[_Course] = []
@@ -135,13 +133,13 @@ def _outcomes(rates: Iterable[int], band: _Band) -> list[dict]:
     return [{"first": rate, "last": course.shown, "kept": course.kept} for rate, course in starts]
 
 
-def _slice_outcomes(batches: Iterator[pa.RecordBatch], band: _Band) -> Iterator[pa.RecordBatch]:
+def _describe_slices(batches: Iterator[pa.RecordBatch], band: Band) -> Iterator[pa.RecordBatch]:
     for part, pieces in _parts(batches, _PART):
-        outcomes = _outcomes(chain.from_iterable(map(_rate_units, pieces)), band)
+        outcomes = slice_outcomes(chain.from_iterable(map(_rate_units, pieces)), band)
         yield pa.RecordBatch.from_pylist([{**part, "outcomes": outcomes}], _OUTCOMES)
 
 
-def _chain_slices(slices: pa.Table, band: _Band) -> pa.Table:
+def _chain_slices(slices: pa.Table, band: Band) -> pa.Table:
     entries, shown, kept = [], None, 0
     for part in slices.sort_by(SLICE).to_pylist():
         entries.append({**part, "shown": shown, "kept_before": kept})
@@ -152,7 +150,7 @@ def _chain_slices(slices: pa.Table, band: _Band) -> pa.Table:
     return pa.Table.from_pylist(entries, _ENTRIES)
 
 
-def _thin(batches: Iterator[pa.RecordBatch], band: _Band) -> Iterator[pa.RecordBatch]:
+def _thin(batches: Iterator[pa.RecordBatch], band: Band) -> Iterator[pa.RecordBatch]:
     for part, pieces in _parts(batches, _ENTRIES.names):
         low, high = band.edges(None if part["shown"] is None else int(part["shown"]))
         count = part["kept_before"] or 0

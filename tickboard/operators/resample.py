@@ -137,7 +137,7 @@ def smoothed_rates(ticks: DataFrame, half_life_ms: int = ACTIVE_MS) -> DataFrame
     gap = clock.elapsed(F.lag(time).over(series.window()), time)
     share = F.coalesce(-F.expm1(gap * (-math.log(2) / half_life_ms)), F.lit(1.0))
     shares = series.with_neighbours({"value": share * F.col("rate")}, before=1)
-    local = _decaying_sum(shares, [SLICE, "currency_pair"], "event_id", half_life_ms)
+    local = _decaying_sum(shares, ["currency_pair", SLICE], "event_id", half_life_ms)
 
     ends = local.groupBy(SLICE, "currency_pair").agg(
         F.max(time).alias("event_time"), F.max_by("value", time).alias("value")

@@ -25,8 +25,7 @@ SLICE = "_slice"
 # There are never more slices than this, which bounds whatever is handed between them.
 MAX_SLICES = 32_768
 _ROWS_PER_SLICE = 1_000_000
-_SLICES_PER_CORE = 4
-_SAMPLES_PER_SLICE = 128
+_SAMPLES_PER_SLICE = 256
 _MAX_SAMPLES = 16 * MAX_SLICES
 
 
@@ -93,6 +92,7 @@ class Series:
         sample, self._stride = _sample((rows if source is None else source).select(position), keys)
         cuts = sample[self._stride - 1 :: self._stride]
         self._sample = [point.position for point in sample]
+        self._n_slices = len(cuts) + 1
         self._cut_keys = sorted({cut.key_hash for cut in cuts})
         self._rows = self._count_passed(positioned, SLICE, [cut.position for cut in cuts])
 
@@ -108,10 +108,14 @@ class Series:
         hashed = self.rows.withColumn("_key_hash", _key_hash(map(F.col, self.keys)))
         return hashed.where(f"_key_hash IN ({hashes})").drop("_key_hash")
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Give every slice of ``rows`` a task of its own. Windows over slices then stay put."""
+        return rows.repartitionById(self._n_slices, F.col(SLICE))
+
     def window(self, descending: bool = False) -> WindowSpec:
         """The window over one key's rows within one slice."""
         direction = F.desc if descending else F.asc
-        return Window.partitionBy(SLICE, *self.keys).orderBy(*map(direction, self.order))
+        return Window.partitionBy(*self.keys, SLICE).orderBy(*map(direction, self.order))
 
     def numbered(self, name: str, descending: bool = False) -> DataFrame:
         """Number each key's rows from 1."""
@@ -121,7 +125,7 @@ class Series:
     def aggregate(self, descending: bool = False, **aggregates: Running) -> DataFrame:
         """Add a column for each running aggregate. ``descending`` reverses what is earlier."""
         slices = Window.partitionBy(*self.keys).orderBy(F.desc(SLICE) if descending else SLICE)
-        totals = self.split_rows.groupBy(SLICE, *self.keys).agg(
+        totals = self.split_rows.groupBy(*self.keys, SLICE).agg(
             *[each.aggregate(each.value).alias(f"_{name}") for name, each in aggregates.items()]
         )
         carried = totals.withColumns(
@@ -150,7 +154,7 @@ class Series:
         renamed = {name: f"_note_{name}" for name in [SLICE, *self.keys]}
         needed = notes.withColumn("_parts", parts).where("_parts > 1").withColumnsRenamed(renamed)
         same_part = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-        rows = self.rows if to is None else to
+        rows = self.distribute(self.rows) if to is None else to
         return rows.join(F.broadcast(needed), same_part, "left").drop("_parts", *renamed.values())
 
     def with_neighbours(
@@ -174,7 +178,8 @@ class Series:
             SLICE, F.explode(F.sequence(first, last))
         )
         return (
-            overlapping.withColumns(columns)
+            self.distribute(overlapping)
+            .withColumns(columns)
             .where(F.col(SLICE) == F.col("_home"))
             .drop("_position", "_home", "_started", "_ended")
         )
@@ -210,7 +215,7 @@ def _sample(positions: DataFrame, keys: Sequence[str]) -> tuple[list[Row], int]:
     """A sorted sample of bounded size, and how many of its points make one slice."""
     size = positions.count()
     cores = positions.sparkSession.sparkContext.defaultParallelism
-    slices = min(MAX_SLICES, max(_SLICES_PER_CORE * cores, size // _ROWS_PER_SLICE))
+    slices = min(MAX_SLICES, cores * (1 + size // (cores * _ROWS_PER_SLICE)))
     wanted = min(_MAX_SAMPLES, slices * _SAMPLES_PER_SLICE)
 
     def described(point: Column) -> Column:

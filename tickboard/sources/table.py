@@ -47,6 +47,8 @@ class Table:
     Args:
         time_column: If given, rows are partitioned by its UTC date, and reads and rewrites can be
             limited to the partitions that some :class:`TimeSpans` touch.
+        id_column: Tells apart rows of equal time. Give it if one day can hold any number of rows:
+            they are then written by many tasks, each covering a narrow range of time.
 
     Attributes:
         notes: Small values committed together with the rows, such as the last batch taken in.
@@ -58,8 +60,10 @@ class Table:
         path: str,
         schema: StructType | str,
         time_column: str | None = None,
+        id_column: str | None = None,
     ):
-        self.spark, self.schema, self.time_column = spark, _as_struct(schema), time_column
+        self.spark, self.schema = spark, _as_struct(schema)
+        self.time_column, self._id_column = time_column, id_column
         self._root = SharedPath(spark, path)
         self.version = self._newest_version()
         manifest = {"folders": [], "notes": {}}
@@ -134,8 +138,11 @@ class Table:
         if self.time_column is None:
             rows.write.parquet(str(folder))
             return [""]
-        # Rebalancing splits crowded days and merges quiet ones; sorting lets readers skip by time.
-        dated = rows.withColumn(_DAY, partition_date(self.time_column)).hint("rebalance", _DAY)
+        dated = rows.withColumn(_DAY, partition_date(self.time_column))
+        if self._id_column:
+            dated = dated.repartitionByRange(self.time_column, self._id_column)
+        else:
+            dated = dated.hint("rebalance", _DAY)
         in_order = dated.sortWithinPartitions(_DAY, self.time_column)
         in_order.write.partitionBy(_DAY).parquet(str(folder))
         return [f"/{name}" for name in folder.names(f"{_DAY}=")]

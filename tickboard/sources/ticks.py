@@ -13,7 +13,7 @@ from tickboard.sources.table import Table, stream_parquet
 
 def tick_table(spark: SparkSession, path: str) -> Table:
     """The tick table at ``path``: partitioned by UTC date and sorted by time within files."""
-    return Table(spark, path, TICK, time_column="event_time")
+    return Table(spark, path, TICK, time_column="event_time", id_column="event_id")
 
 
 def read_ticks(spark: SparkSession, path: str, report: ReportSpec | None = None) -> DataFrame:

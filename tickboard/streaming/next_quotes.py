@@ -36,7 +36,7 @@ class NextQuotes(StreamJob):
         super().__init__(spark, folder)
         self._tolerance_ms = tolerance_ms
         self._quotes = tick_table(spark, f"{folder}/quotes")
-        self._results = Table(spark, f"{folder}/results", _RESULT, time_column="lookup_time")
+        self._results = Table(spark, f"{folder}/results", _RESULT, "lookup_time", "lookup_id")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Match new requests with all quotes, and stored requests with new quotes.

@@ -23,7 +23,7 @@ class TopicHealth(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, window_minutes: int = 5):
         super().__init__(spark, folder)
         self._reach_ms = (window_minutes - 1) * clock.MINUTE_MS
-        self._seen = Table(spark, f"{folder}/seen", _SEEN, time_column="minute")
+        self._seen = Table(spark, f"{folder}/seen", _SEEN, "minute", "msg_offset")
         self._windows = Table(spark, f"{folder}/windows", _WINDOW, time_column="window_start")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
