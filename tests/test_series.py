@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan
-from tickboard.operators import series
+from tickboard.operators import joins, series
 from tickboard.operators.joins import lookup_join
 from tickboard.operators.series import SLICE, Series
 from tickboard.operators.ticks import by_pair
@@ -77,11 +77,12 @@ def test_one_crowded_millisecond_is_spread_over_all_tasks(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_lookup_too_large_to_broadcast_is_salted_instead(spark, odd_dir, capsys, how):
+def test_a_lookup_too_large_to_broadcast_is_salted(spark, odd_dir, capsys, monkeypatch, how):
     rows = read_table(spark, odd_dir, "ticks")
     board = read_table(spark, odd_dir, "minute_board").toDF("currency_pair", "shown", "change")
     broadcast = lookup_join(rows, board, ["currency_pair"], how)
-    salted = lookup_join(rows, board, ["currency_pair"], how, broadcast_bytes=100)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    salted = lookup_join(rows, board, ["currency_pair"], how)
     assert "_salt" in physical_plan(salted, capsys)
     assert "_salt" not in physical_plan(broadcast, capsys)
     for joined in (broadcast, salted):

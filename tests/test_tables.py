@@ -3,13 +3,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import CLOSE, DAY, assert_same_rows, frame, tick
+from tests.support import CLOSE, DAY, assert_same_rows, deliver, frame, tick
 from tickboard.errors import ConcurrentWrite
 from tickboard.schemas import TICK
 from tickboard.sources import table as tables
 from tickboard.sources.spans import TimeSpans
 from tickboard.sources.table import Log, Table
-from tickboard.sources.ticks import tick_table
+from tickboard.sources.ticks import stream_ticks, tick_table
 
 TICKS = [
     tick(1, 0, "A", 1),
@@ -78,9 +78,22 @@ def test_a_writer_discards_only_outdated_versions_of_its_own(spark, tmp_path, mo
 def test_a_log_takes_each_segment_once(spark, tmp_path):
     log = Log(spark, str(tmp_path / "log"), TICK)
     assert log.read().collect() == []
-    for segment in (0, 7, 7):
+    for segment in (0, 1, 1):
         log.append(frame(spark, TICKS), segment)
-    assert log.segments() == [0, 7]
-    assert_same_rows(log.read_numbered(), [(*each, n) for each in TICKS for n in (0, 7)])
-    with pytest.raises(Exception, match="already exists"):
-        log.create(frame(spark, TICKS), 7)
+    log.extend(frame(spark, TICKS))
+    assert log.last_segment() == 2
+    assert_same_rows(log.read_numbered(), [(*each, n) for each in TICKS for n in range(3)])
+
+
+def test_a_table_is_not_started_on_top_of_plain_files(spark, tmp_path):
+    deliver(tmp_path, TICKS)
+    with pytest.raises(ValueError, match="holds other data"):
+        tick_table(spark, str(tmp_path)).append(frame(spark, TICKS))
+
+
+def test_a_rewritten_table_cannot_be_streamed(spark, tmp_path, table):
+    table.append(frame(spark, [tick(5, 0, "B", 5)]))
+    assert stream_ticks(spark, str(tmp_path)).isStreaming
+    table.replace(frame(spark, TICKS))
+    with pytest.raises(ValueError, match="rewritten"):
+        stream_ticks(spark, str(tmp_path))

@@ -60,9 +60,9 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path)
     (tmp_path / "zipped.csv.gz").write_bytes(gzip.compress(b"header\ny"))
     spark.conf.set("spark.sql.files.maxPartitionBytes", 3_000)
     try:
-        with CsvFolder(spark, str(tmp_path)).numbered() as numbered:
-            assert numbered.rdd.getNumPartitions() > 10
-            found = rows_of(numbered)
+        inbox = CsvFolder(spark, str(tmp_path))
+        assert inbox.scan().select("file_block_start").distinct().count() > 10
+        found = rows_of(inbox.numbered(inbox.scan()))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [

@@ -191,8 +191,9 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge CSV files of new and corrected ticks into the tick table."""
-    with CsvFolder(spark, args.inbox).numbered() as lines:
-        outcomes = tick_table.merge_corrections(lines, args.ticks, args.quarantine)
+    inbox = CsvFolder(spark, args.inbox)
+    lines = inbox.numbered(inbox.scan())
+    outcomes = tick_table.merge_corrections(lines, args.ticks, args.quarantine)
     outcomes.groupBy("outcome").count().show()
 
 

@@ -49,10 +49,14 @@ def elapsed(start: Column | str, end: Column | str) -> Column:
     return F.try_subtract(end, start)
 
 
+def steps(ms: Column | str, step_ms: int) -> Column:
+    """The number of the step that holds ``ms``, counting from 0 at the epoch."""
+    return F.call_function("div", floor_to(ms, step_ms), F.lit(step_ms))
+
+
 def utc_date(ms: Column | str) -> Column:
     """The UTC date that holds ``ms``."""
-    days = F.call_function("div", floor_to(ms, DAY_MS), F.lit(DAY_MS))
-    return F.date_from_unix_date(days.try_cast("int"))
+    return F.date_from_unix_date(steps(ms, DAY_MS).try_cast("int"))
 
 
 def utc_hour_of_day(ms: Column | str) -> Column:

@@ -1,38 +1,68 @@
-"""Strict reading of JSON payloads."""
+"""Strict reading of JSON payloads with string and number fields.
+
+``from_json`` alone is too forgiving: it turns numbers into strings, accepts a list for an object,
+and ignores text after the first value.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, StringType, StructType
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+
+
+def has_plain_layout(text: Column, schema: StructType) -> Column:
+    """Whether ``text`` is an object with just these fields, in order and without escapes.
+
+    Nearly all payloads are, and cutting them up costs a fraction of parsing them.
+    """
+    fields = [
+        f'"{re.escape(field.name)}": ?'
+        + (_UNESCAPED_STRING if isinstance(field.dataType, StringType) else _NUMBER)
+        for field in schema
+    ]
+    return text.rlike(r"\A\{" + ", ?".join(fields) + r"\}\z")
+
+
+def plain_values(pieces: Column, schema: StructType) -> Iterator[Column]:
+    """The fields of a plain object, given the ``pieces`` between its quotation marks."""
+    name_at = 1
+    for field in schema:
+        if isinstance(field.dataType, StringType):
+            yield F.get(pieces, name_at + 2)
+            name_at += 4
+        else:
+            yield F.btrim(F.get(pieces, name_at + 1), F.lit(": ,}")).try_cast(field.dataType)
+            name_at += 2
 
 
-def parse_payload(payload: Column, names: Sequence[str]) -> Column:
-    """Parse a binary payload; pass the result to :func:`sole_object`.
+def parse_sealed(text: Column, schema: StructType) -> Column:
+    """Parse text in any layout; pass the result to :func:`sole_object`.
 
-    ``from_json`` stops at the end of the first value and ignores whatever follows. To notice
-    trailing text, the payload is parsed as the first item of a list whose second item is a seal
-    made from the payload's own hash.
+    To notice trailing text, it is parsed as the first item of a list whose second item is a seal
+    made from its own hash.
     """
-    seal = F.xxhash64(payload).cast("string")
-    text = F.try_validate_utf8(payload.cast("string"))
+    seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
-    fields = ", ".join(f"`{name}`: variant" for name in [*names, "_seal"])
+    fields = ", ".join(f"`{name}`: variant" for name in [*schema.names, "_seal"])
     return F.from_json(sealed, f"items array<struct<{fields}>>, corrupt string", _STANDARD_JSON)
 
 
-def sole_object(parsed: Column, payload: Column) -> Column:
-    """The payload's fields as variants, or null unless it is exactly one UTF-8 JSON object."""
+def sole_object(parsed: Column, text: Column) -> Column:
+    """The fields as variants, or null unless ``text`` is exactly one JSON object."""
     seal = F.try_variant_get(F.get(parsed["items"], 1)["_seal"], "$", "long")
-    intact = parsed["corrupt"].isNull() & (seal == F.xxhash64(payload))
+    intact = parsed["corrupt"].isNull() & (seal == F.xxhash64(text))
     return F.when(intact, F.get(parsed["items"], 0))
 
 

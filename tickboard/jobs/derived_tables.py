@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickboard.functions import clock
 from tickboard.operators import bars, closes, history, messages, sketches
-from tickboard.session import cached
+from tickboard.session import checkpointed
 from tickboard.settings import NEW_YORK, Market, ReportSpec
 from tickboard.sources.table import Table
 
@@ -66,8 +66,8 @@ def write_decoded_topic(records: DataFrame, path: str) -> DataFrame:
     spark = records.sparkSession
     typed = Table(spark, f"{path}/messages", messages.VALID_SCHEMA)
     rejects = Table(spark, f"{path}/rejects", messages.INVALID_SCHEMA)
-    with cached(messages.decode(records)) as decoded:
-        rejects.replace(messages.invalid(decoded))
-        typed.replace(messages.valid(decoded))
+    decoded = checkpointed(messages.decode(records))
+    rejects.replace(messages.invalid(decoded))
+    typed.replace(messages.valid(decoded))
     usable = typed.read().withColumn("outcome", F.lit("ok"))
     return rejects.read().drop("payload").unionByName(usable, allowMissingColumns=True)

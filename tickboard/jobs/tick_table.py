@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tickboard.errors import ConstraintViolation
 from tickboard.functions import clock
 from tickboard.operators import deliveries
+from tickboard.operators.joins import broadcast_if_small
 from tickboard.operators.ticks import anchor, thin_before
 from tickboard.schemas import TICK
-from tickboard.session import cached, checkpointed
+from tickboard.session import checkpointed
 from tickboard.sources.csv_lines import CsvFolder
 from tickboard.sources.spans import TimeSpans
 from tickboard.sources.table import Table
@@ -30,16 +31,13 @@ def load_ticks(
     Of the good lines with one id the first is loaded. Every other line goes to the quarantine or,
     if ``strict``, fails the load before anything is written.
     """
-    table = tick_table(spark, ticks_path)
-    with CsvFolder(spark, inbox).numbered() as lines:
-        with cached(deliveries.parse_lines(lines)) as parsed:
-            checked = deliveries.mark_repeats(parsed)
-            rejected = deliveries.rejected_lines(checked)
-            if strict and (line := rejected.first()):
-                rules = ", ".join(line.rules)
-                raise ConstraintViolation(f"{line.file_name}, line {line.line_no}: {rules}")
-            quarantine_table(spark, quarantine_path).replace(rejected)
-            table.replace(deliveries.accepted_ticks(checked))
+    table, files = tick_table(spark, ticks_path), CsvFolder(spark, inbox)
+    checked = deliveries.mark_repeats(files.numbered(deliveries.parse_lines(files.scan())))
+    rejected = deliveries.rejected_lines(checked)
+    if strict and (line := rejected.first()):
+        raise ConstraintViolation(f"{line.file_name}, line {line.line_no}: {', '.join(line.rules)}")
+    quarantine_table(spark, quarantine_path).replace(rejected)
+    table.replace(deliveries.accepted_ticks(checked))
     return table.read()
 
 
@@ -51,18 +49,19 @@ def merge_corrections(lines: DataFrame, ticks_path: str, quarantine_path: str) -
     """
     spark = lines.sparkSession
     table = tick_table(spark, ticks_path)
-    with cached(deliveries.parse_lines(lines)) as parsed:
-        rejected = deliveries.rejected_lines(parsed)
-        quarantine_table(spark, quarantine_path).upsert(rejected, ["file_name", "line_no"])
-        delivered = deliveries.last_versions(parsed)
-        outcomes = checkpointed(deliveries.classify_corrections(table.read(), delivered))
+    parsed = checkpointed(deliveries.parse_lines(lines))
+    rejected = deliveries.rejected_lines(parsed)
+    quarantine_table(spark, quarantine_path).upsert(rejected, ["file_name", "line_no"])
+    delivered = checkpointed(deliveries.last_versions(parsed))
+    outcomes = checkpointed(deliveries.classify_corrections(table.read(), delivered))
 
     changed = outcomes.where("outcome != 'unchanged'")
     left_time = F.when(F.col("outcome") == "updated", F.col("stored_time"))
     times = F.explode(F.array("event_time", left_time.otherwise(F.col("event_time"))))
     spans = TimeSpans.of(changed.select(times.alias("time")), "time")
     if spans:
-        untouched = table.read(spans).join(changed, "event_id", "left_anti")
+        changed_ids = changed.select("event_id")
+        untouched = table.read(spans).join(broadcast_if_small(changed_ids), "event_id", "left_anti")
         table.replace(untouched.unionByName(changed.select(*TICK.names)), spans)
     return outcomes.select("event_id", "outcome")
 

@@ -63,7 +63,7 @@ def _assign(profiles: DataFrame, n_clusters: int) -> DataFrame:
     if wanted < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    means = KMeans(k=wanted, predictionCol="cluster", maxIter=300, tol=1e-4)
+    means = KMeans(k=wanted, predictionCol="cluster", maxIter=300, tol=1e-9)
     for seed in range(_ATTEMPTS):
         model = means.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:

@@ -32,12 +32,12 @@ def minute_features(ticks: DataFrame, active_ms: int = ACTIVE_MS) -> DataFrame:
             F.max("event_time").alias("last_time"),
         )
     )
-    history = Window.partitionBy("currency_pair").orderBy("grid_time")
+    history = Window.partitionBy("currency_pair").orderBy(clock.steps(now, clock.MINUTE_MS))
     active = F.col("n_current") > 0
     next_minute = clock.shifted(now, clock.MINUTE_MS)
 
     def times_active(until_minutes_ago: int) -> Column:
-        frame = history.rangeBetween(Window.unboundedPreceding, -until_minutes_ago * 60_000)
+        frame = history.rangeBetween(Window.unboundedPreceding, -until_minutes_ago)
         return F.count_if(active).over(frame)
 
     features = {

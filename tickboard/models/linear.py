@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickboard.session import cached
+from tickboard.session import checkpointed
 from tickboard.sources.files import SharedPath
 
 _PENALTY = 1e-3
@@ -50,27 +50,27 @@ class LinearModel:
 
 def fit_classifier(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Logistic regression on a boolean ``label``. Without both outcomes it gives the base rate."""
-    with cached(_examples(rows, features, label)) as examples:
-        total, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if positives in (0, total):
-            return LinearModel({}, math.log((positives + 1) / (total - positives + 1)))
-        fitted = LogisticRegression(regParam=_PENALTY, maxIter=30, tol=1e-4).fit(examples)
+    examples = _examples(rows, features, label)
+    total, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if positives in (0, total):
+        return LinearModel({}, math.log((positives + 1) / (total - positives + 1)))
+    fitted = LogisticRegression(regParam=_PENALTY, maxIter=30, tol=1e-4).fit(examples)
     return _as_model(fitted, features)
 
 
 def fit_regression(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Ridge regression. A ``label`` that never varies gives that constant, and no rows give 0."""
-    with cached(_examples(rows, features, label)) as examples:
-        least, greatest = examples.agg(F.min("label"), F.max("label")).first()
-        if least == greatest:
-            return LinearModel({}, least or 0.0)
-        fitted = LinearRegression(regParam=_PENALTY, solver="normal").fit(examples)
-    return _as_model(fitted, features)
+    examples = _examples(rows, features, label)
+    least, greatest = examples.agg(F.min("label"), F.max("label")).first()
+    if least == greatest:
+        return LinearModel({}, least or 0.0)
+    return _as_model(LinearRegression(regParam=_PENALTY, solver="normal").fit(examples), features)
 
 
 def _examples(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     vector = array_to_vector(F.array(*[F.col(name).cast("double") for name in features]))
-    return rows.select(vector.alias("features"), F.col(label).cast("double").alias("label"))
+    outcome = F.col(label).cast("double")
+    return checkpointed(rows.select(vector.alias("features"), outcome.alias("label")))
 
 
 def _as_model(fitted, features: Sequence[str]) -> LinearModel:

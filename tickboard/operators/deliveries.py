@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickboard.functions.csv_fields import field_text, split_fields, typed_value
 from tickboard.functions.rules import broken_rules
-from tickboard.operators.joins import lookup_join
+from tickboard.operators.joins import broadcast_if_small, lookup_join
 from tickboard.schemas import CSV_LINE, PAIR_WIDTH, TICK
 from tickboard.session import checkpointed
 
@@ -21,8 +21,16 @@ REPEATED_ID = "repeated_id"
 _VALUES = ["event_time", "currency_pair", "rate"]
 
 
+def _is_data() -> Column:
+    return F.col("line_no") != 1
+
+
 def _passes() -> Column:
-    return F.size("rules") == 0
+    return _is_data() & (F.size("rules") == 0)
+
+
+def _fails() -> Column:
+    return _is_data() & (F.size("rules") > 0)
 
 
 def _place() -> Column:
@@ -30,7 +38,7 @@ def _place() -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Bind each line's fields to the tick schema by position, and list the ``rules`` it breaks."""
+    """Add the tick in each ``line_text``, bound by position, and the ``rules`` that it breaks."""
     fields = F.col("fields")
     texts = [field_text(F.get(fields, n)).alias(name) for n, name in enumerate(TICK.names)]
     values = [typed_value(F.col(f"text.{f.name}"), f.dataType).alias(f.name) for f in TICK]
@@ -51,11 +59,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # Filters do not move through a generator, so later ones cannot repeat the parsing.
     parsed = F.inline(F.array(F.struct(*TICK.names, rules.alias("rules"))))
     return (
-        lines.where(F.col("line_no") != 1)
-        .select(*CSV_LINE.names, split_fields(F.col("line_text")).alias("fields"))
+        lines.select("*", split_fields(F.col("line_text")).alias("fields"))
         .select("*", F.struct(*texts).alias("text"))
         .select("*", *values)
-        .select(*CSV_LINE.names, parsed)
+        .select(*lines.columns, parsed)
     )
 
 
@@ -70,7 +77,8 @@ def mark_repeats(parsed: DataFrame, stored: DataFrame | None = None) -> DataFram
         .agg(F.min(_place()).alias("winner"), (F.count("*") > 1).alias("is_contested"))
     )
     if stored is not None:
-        taken = stored.select("event_id", F.lit(True).alias("is_taken"))
+        rivals = stored_with_ids(stored, accepted_ticks(parsed))
+        taken = rivals.select("event_id", F.lit(True).alias("is_taken"))
         ids = ids.join(taken, "event_id", "left").select(
             "event_id",
             F.when(F.col("is_taken").isNull(), F.col("winner")).alias("winner"),
@@ -91,32 +99,37 @@ def accepted_ticks(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The other lines, as delivered, with the ``rules`` that they break."""
-    return parsed.where(~_passes()).select(*CSV_LINE.names, "rules")
+    return parsed.where(_fails()).select(*CSV_LINE.names, "rules")
 
 
 def violations(lines: DataFrame) -> DataFrame:
     """One row for each line and ``rule_name`` that would keep it out of the tick table."""
-    checked = mark_repeats(parse_lines(lines))
+    parsed = checkpointed(parse_lines(lines).select("file_name", "line_no", "event_id", "rules"))
+    checked = mark_repeats(parsed)
     return checked.select("file_name", "line_no", F.explode("rules").alias("rule_name"))
 
 
-def ledger(lines: DataFrame, checked: DataFrame) -> DataFrame:
-    """For each file of ``lines``: how many of its lines were loaded, repeated and bad."""
+def ledger(checked: DataFrame) -> DataFrame:
+    """For each file: how many of its lines were loaded, repeated and bad."""
     is_repeat = F.array_contains("rules", REPEATED_ID)
-    headers = lines.where(F.col("line_no") == 1).select("file_name")
-    return (
-        checked.select("file_name", "rules")
-        .unionByName(headers, allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(
-            F.count("rules").alias("n_lines"),
-            F.count_if(_passes()).alias("n_loaded"),
-            F.count_if(is_repeat).alias("n_repeated"),
-            F.count_if(~_passes() & ~is_repeat).alias("n_bad"),
-        )
+    return checked.groupBy("file_name").agg(
+        F.count_if(_is_data()).alias("n_lines"),
+        F.count_if(_passes()).alias("n_loaded"),
+        F.count_if(is_repeat).alias("n_repeated"),
+        F.count_if(_fails() & ~is_repeat).alias("n_bad"),
     )
 
 
+def stored_with_ids(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored ticks whose id was delivered.
+
+    Ids rise with time, so their range rules out most stored files before any is read.
+    """
+    ids = delivered.select("event_id")
+    in_range = F.col("event_id").between(*ids.agg(F.min("event_id"), F.max("event_id")).first())
+    return stored.where(in_range).join(broadcast_if_small(ids.distinct()), "event_id", "left_semi")
+
+
 def last_versions(parsed: DataFrame) -> DataFrame:
     """For each id, the tick on its last good line: a later delivery corrects an earlier one."""
     last = F.max(F.struct("file_name", "line_no", *_VALUES)).alias("last")
@@ -130,7 +143,8 @@ def last_versions(parsed: DataFrame) -> DataFrame:
 
 def classify_corrections(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Add each delivered tick's ``outcome`` and ``stored_time``, the time that it replaces."""
-    before = stored.select("event_id", F.struct(*_VALUES).alias("before"))
+    replaced = stored_with_ids(stored, delivered)
+    before = replaced.select("event_id", F.struct(*_VALUES).alias("before"))
     outcome = (
         F.when(F.col("before").isNull(), "inserted")
         .when(F.col("before").eqNullSafe(F.struct(*_VALUES)), "unchanged")

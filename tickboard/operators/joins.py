@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tickboard.functions.clock import elapsed
 from tickboard.functions.rates import is_usable
@@ -13,29 +14,56 @@ from tickboard.operators.series import Series, max_before, min_before
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 24
-_SALTS = 64
+_HOT_SHARE = 0.01
+_SALTS_PER_CORE = 8
+
+
+def _is_small(lookup: DataFrame) -> bool:
+    widths = [F.octet_length(name) for name in _string_fields(lookup.schema)]
+    row_bytes = sum(map(F.zeroifnull, widths), F.lit(_BYTES_PER_FIELD * len(lookup.columns)))
+    return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def _string_fields(schema: StructType, prefix: str = "") -> Iterator[str]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _string_fields(field.dataType, f"{prefix}{field.name}.")
+        elif isinstance(field.dataType, StringType):
+            yield prefix + field.name
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measure ``lookup`` and mark it for broadcast if it fits. A larger one is shuffled as usual."""
+    return F.broadcast(lookup) if _is_small(lookup) else lookup
 
 
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key, which must be cheap to read again.
 
-    The lookup is measured first. Up to ``broadcast_bytes`` it is broadcast, and ``rows`` are not
-    shuffled at all. Beyond that, each key's rows are salted over several tasks.
+    The lookup is measured first. Up to ``BROADCAST_BYTES`` it is broadcast, and ``rows`` are not
+    shuffled at all. Beyond that this is a :func:`salted_join`.
     """
-    widths = [F.octet_length(name) for name, kind in lookup.dtypes if kind == "string"]
-    row_bytes = sum(map(F.zeroifnull, widths), F.lit(_BYTES_PER_FIELD * len(lookup.columns)))
-    if (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
+    if _is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
 
-    # The lookup is copied only to the salts that occur, so a rare key is not multiplied.
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A left or inner shuffle join in which each hot key of ``rows`` is spread over all cores.
+
+    Hot keys are found by a heavy-hitter sketch, and only their lookup rows are copied. Milder
+    skew is left to Spark's adaptive execution.
+    """
+    key_hash = F.xxhash64(*keys)
+    suspects = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    salts = F.when(key_hash.isin(suspects), _SALTS_PER_CORE * cores).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

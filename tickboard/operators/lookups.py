@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickboard.operators.joins import asof_join
+from tickboard.functions import clock
+from tickboard.operators.joins import asof_join, lookup_join
+from tickboard.operators.ticks import newest_per_pair, usable
+from tickboard.session import checkpointed
 from tickboard.settings import ACTIVE_MS
 
 
@@ -13,7 +16,8 @@ def convert_amounts(
     lookups: DataFrame, ticks: DataFrame, tolerance_ms: int = ACTIVE_MS
 ) -> DataFrame:
     """Convert each request's amount at the rate in force at its instant. Retries count once."""
-    priced = asof_join(lookups.distinct(), ticks, "lookup_id", "lookup_time", tolerance_ms)
+    requests = checkpointed(lookups.distinct())
+    priced = asof_join(requests, ticks, "lookup_id", "lookup_time", tolerance_ms)
     return priced.select(
         "lookup_id",
         "event_id",
@@ -25,7 +29,7 @@ def convert_amounts(
 
 def next_quotes(lookups: DataFrame, ticks: DataFrame, tolerance_ms: int = ACTIVE_MS) -> DataFrame:
     """Match each request with the first quote from its instant on, which came ``wait_ms`` later."""
-    requests = lookups.select("lookup_id", "lookup_time", "currency_pair").distinct()
+    requests = checkpointed(lookups.select("lookup_id", "lookup_time", "currency_pair").distinct())
     priced = asof_join(requests, ticks, "lookup_id", "lookup_time", tolerance_ms, forward=True)
     return priced.withColumnRenamed("distance_ms", "wait_ms")
 
@@ -38,7 +42,8 @@ def audit_published(messages: DataFrame, ticks: DataFrame, active_ms: int = ACTI
         F.col("rate").alias("published_rate"),
         F.unix_millis("sent_at").alias("sent_time"),
     )
-    return asof_join(published, ticks, "msg_offset", "sent_time").select(
+    candidates = checkpointed(_last_before_messages(ticks, published))
+    return asof_join(published, candidates, "msg_offset", "sent_time").select(
         "msg_offset",
         F.col("currency_pair").alias("ccy_couple"),
         "published_rate",
@@ -47,3 +52,20 @@ def audit_published(messages: DataFrame, ticks: DataFrame, active_ms: int = ACTI
         F.col("distance_ms").alias("age_ms"),
         F.coalesce(F.col("distance_ms") > active_ms, F.lit(True)).alias("is_stale"),
     )
+
+
+def _last_before_messages(ticks: DataFrame, published: DataFrame) -> DataFrame:
+    """Reduce the ticks before they are shuffled, without losing any message's match.
+
+    In a minute without a message for its pair only the last tick can be a match, and in any other
+    minute only the last of each millisecond.
+    """
+
+    def with_minute(rows: DataFrame, time: str) -> DataFrame:
+        return rows.withColumn("minute", clock.floor_to(time, clock.MINUTE_MS))
+
+    keys = ["currency_pair", "minute"]
+    busy = with_minute(published, "sent_time").select(*keys, F.lit(True).alias("has_message"))
+    marked = lookup_join(with_minute(usable(ticks), "event_time"), checkpointed(busy.distinct()), keys)
+    step = F.when(F.col("has_message"), F.col("event_time")).otherwise(F.col("minute"))
+    return newest_per_pair(marked, step=step).drop("step")

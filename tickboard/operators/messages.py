@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from tickboard.functions.json_fields import parse_payload, sole_object, typed_value
+from tickboard.functions import json_fields
 from tickboard.schemas import RATE_MESSAGE, TOPIC_RECORD
 from tickboard.session import checkpointed
 
@@ -46,8 +46,17 @@ def decode(records: DataFrame) -> DataFrame:
     ``bad_json`` if the payload is not one JSON object, and ``bad_fields`` if a field is missing,
     null or of another type.
     """
-    payload = F.col("payload")
-    values = [typed_value(F.col("object")[f.name], f.dataType).alias(f.name) for f in RATE_MESSAGE]
+    text, is_plain = F.col("text"), F.col("is_plain")
+    readings = {
+        "pieces": F.when(is_plain, F.split(text, '"')),
+        "parsed": F.when(~is_plain, json_fields.parse_sealed(text, RATE_MESSAGE)),
+    }
+    values = [
+        F.when(is_plain, plain)
+        .otherwise(json_fields.typed_value(F.col("object")[field.name], field.dataType))
+        .alias(field.name)
+        for field, plain in zip(RATE_MESSAGE, json_fields.plain_values(F.col("pieces"), RATE_MESSAGE))
+    ]
     is_valid = reduce(operator.and_, [F.col(name).isNotNull() for name in RATE_MESSAGE.names])
     outcome = (
         F.when(is_valid, "ok").when(F.col("object").isNull(), "bad_json").otherwise("bad_fields")
@@ -58,8 +67,10 @@ def decode(records: DataFrame) -> DataFrame:
     return (
         records.select(*TOPIC_RECORD.names)
         .distinct()
-        .withColumn("parsed", parse_payload(payload, RATE_MESSAGE.names))
-        .withColumn("object", sole_object(F.col("parsed"), payload))
+        .withColumn("text", F.try_validate_utf8(F.col("payload").cast("string")))
+        .withColumn("is_plain", json_fields.has_plain_layout(text, RATE_MESSAGE))
+        .withColumns(readings)
+        .withColumn("object", json_fields.sole_object(F.col("parsed"), text))
         .select("*", *values)
         .select(*TOPIC_RECORD.names, decoded)
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickboard.functions import clock
+from tickboard.operators.joins import salted_join
 from tickboard.operators.series import SLICE, Series
 from tickboard.operators.ticks import anchor_time, by_pair, newest_per_pair, positive, usable
 from tickboard.settings import ACTIVE_MS
@@ -112,7 +113,7 @@ def trailing_stats(ticks: DataFrame, span_ms: int = ACTIVE_MS) -> DataFrame:
         F.greatest(*halves(F.max, "high")).alias("high_rate"),
         window_sum("total").alias("total"),
     ).where(is_own)
-    return counted.join(stats, ["currency_pair", "event_time"]).select(
+    return salted_join(counted.drop("rate"), stats, ["currency_pair", "event_time"], "inner").select(
         "event_id",
         "currency_pair",
         "n_ticks",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickboard.jobs.tick_table import merge_corrections, thin_ticks
 from tickboard.operators import audits, deliveries
+from tickboard.operators.joins import broadcast_if_small
 from tickboard.session import scratch_folder
 from tickboard.sources.dataset import read_table, table_path
 from tickboard.sources.ticks import read_ticks, tick_table
@@ -21,7 +22,7 @@ def tick_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "corrections")
     copy, lines = f"{folder}/ticks", read_table(spark, data_dir, "tick_lines")
     tick_table(spark, copy).replace(read_table(spark, data_dir, "ticks"))
-    outcomes = merge_corrections(lines, copy, f"{folder}/quarantine")
+    outcomes = broadcast_if_small(merge_corrections(lines, copy, f"{folder}/quarantine"))
     return read_ticks(spark, copy).join(outcomes, "event_id", "left").fillna({"outcome": "kept"})
 
 

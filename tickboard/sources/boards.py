@@ -9,7 +9,7 @@ from tickboard.errors import ConstraintViolation
 from tickboard.operators import board
 from tickboard.schemas import BOARD
 from tickboard.session import checkpointed
-from tickboard.sources.table import Table
+from tickboard.sources.table import Log, Table
 
 _REFUSED = "ccy_couple string, rule_name string, rate decimal(16,5), change string"
 
@@ -24,7 +24,7 @@ class Board:
     def __init__(self, spark: SparkSession, path: str, strict: bool = False):
         self.path, self._strict = path, strict
         self._rows = Table(spark, path, BOARD)
-        self._refused = Table(spark, f"{path}/refused", _REFUSED)
+        self._refused = Log(spark, f"{path}/refused", _REFUSED)
 
     @property
     def exists(self) -> bool:
@@ -37,7 +37,7 @@ class Board:
 
     def refused(self) -> DataFrame:
         """Every report row ever set aside, with the ``rule_name`` that it broke."""
-        return self._refused.read()
+        return self._refused.read().distinct()
 
     def seed(self, rows: DataFrame) -> Board:
         """Start a missing board from existing rows. A board that exists is left alone."""
@@ -53,7 +53,7 @@ class Board:
         if example and self._strict:
             raise ConstraintViolation(f"{example.ccy_couple!r} breaks rule {example.rule_name}")
         if example:
-            self._refused.replace(self.refused().unionByName(misfits).distinct())
+            self._refused.extend(misfits)
         self._rows.replace(board.upsert(self.read(), report))
 
 

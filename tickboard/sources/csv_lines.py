@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickboard.operators.joins import lookup_join
-from tickboard.session import cached, checkpointed
+from tickboard.session import checkpointed
 from tickboard.sources.files import SharedPath
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -23,7 +20,7 @@ class CsvFolder:
         self._spark, self._path = spark, path
 
     def scan(self) -> DataFrame:
-        """The text of all files, to be passed to :meth:`numbered`."""
+        """Every ``line_text`` of all files, with the file and block that it comes from."""
         return _with_blocks(self._spark.read.options(**_TEXT_OPTIONS).text(self._path))
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
@@ -33,28 +30,27 @@ class CsvFolder:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return _with_blocks(reader.text(self._path))
 
-    @contextmanager
-    def numbered(self, text: DataFrame | None = None) -> Iterator[DataFrame]:
-        """``file_name``, ``line_no`` and ``line_text`` of a micro-batch, or of all files.
+    def numbered(self, text: DataFrame) -> DataFrame:
+        """Add ``file_name`` and ``line_no`` to a scan or a micro-batch, and checkpoint it.
 
         A block is read in order by one task, so its lines get consecutive row ids. Adding up the
         sizes of a file's earlier blocks turns those into line numbers without shuffling a line.
+        ``text`` may therefore have gained columns, but must not have been filtered or shuffled.
         """
-        text = self.scan() if text is None else text
-        with cached(text.withColumn("row_id", F.monotonically_increasing_id())) as rows:
-            so_far = Window.partitionBy("file_path").orderBy("file_block_start")
-            blocks = (
-                rows.groupBy(*_BLOCK)
-                .agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"))
-                .select(
-                    *_BLOCK,
-                    self._relative_name().alias("file_name"),
-                    (F.sum("n_lines").over(so_far) - F.col("last_id")).alias("shift"),
-                )
-            )
-            yield lookup_join(rows, checkpointed(blocks), _BLOCK, "inner").select(
-                "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
+        rows = checkpointed(text.withColumn("row_id", F.monotonically_increasing_id()))
+        so_far = Window.partitionBy("file_path").orderBy("file_block_start")
+        blocks = (
+            rows.groupBy(*_BLOCK)
+            .agg(F.count("*").alias("n_lines"), F.max("row_id").alias("last_id"))
+            .select(
+                *_BLOCK,
+                self._relative_name().alias("file_name"),
+                (F.sum("n_lines").over(so_far) - F.col("last_id")).alias("shift"),
             )
+        )
+        placed = lookup_join(rows, checkpointed(blocks), _BLOCK, "inner")
+        line_no = (F.col("row_id") + F.col("shift")).alias("line_no")
+        return placed.select("file_name", line_no, *text.drop(*_BLOCK).columns)
 
     def _relative_name(self) -> Column:
         encoded = F.parse_url("file_path", F.lit("PATH"))

@@ -47,7 +47,7 @@ class SharedPath:
         """Create this folder and its parents unless they exist."""
         self._files.mkdirs(self._path)
 
-    def names(self, prefix: str) -> list[str]:
+    def names(self, prefix: str = "") -> list[str]:
         """The sorted names in this folder that start with ``prefix``; none if it is missing."""
         entries = self._files.listStatus(self._path) if self.exists() else []
         names = (entry.getPath().getName() for entry in entries)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickboard.errors import ConcurrentWrite
-from tickboard.session import cached, no_rows
+from tickboard.session import checkpointed, no_rows
 from tickboard.sources.files import Draft, SharedPath
 from tickboard.sources.spans import TimeSpans, partition_date
 
@@ -38,6 +38,10 @@ def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
 
 
+def _highest_number(folder: SharedPath, prefix: str) -> int:
+    return max((int(name.removeprefix(prefix)) for name in folder.names(prefix)), default=0)
+
+
 class Table:
     """A table as it was when it was opened, plus the changes made through this object.
 
@@ -65,7 +69,7 @@ class Table:
         self.spark, self.schema = spark, _as_struct(schema)
         self.time_column, self._id_column = time_column, id_column
         self._root = SharedPath(spark, path)
-        self.version = self._newest_version()
+        self.version = _highest_number(self._root, _VERSION)
         manifest = {"folders": [], "notes": {}}
         if self.exists:
             manifest = json.loads((self._root / self._name(self.version) / _MANIFEST).read_text())
@@ -78,6 +82,11 @@ class Table:
         """Whether anything was ever committed."""
         return self.version > 0
 
+    @property
+    def is_append_only(self) -> bool:
+        """Whether no row was ever replaced, so that its files hold each row once."""
+        return "rewritten" not in self.notes
+
     @property
     def partitions(self) -> set[date | None]:
         """The dates that hold rows, with ``None`` for rows that have no date."""
@@ -114,20 +123,24 @@ class Table:
         if not self.exists:
             self.replace(rows)
             return
-        with cached(rows):
-            cleared = (rows if scope is None else scope).select(*keys).distinct()
-            spans = TimeSpans.of(cleared, self.time_column) if self.time_column else None
-            kept = self.read(spans).join(cleared, list(keys), "left_anti")
-            self.replace(kept.unionByName(rows), spans)
+        rows = checkpointed(rows)
+        cleared = (rows if scope is None else scope).select(*keys).distinct()
+        spans = TimeSpans.of(cleared, self.time_column) if self.time_column else None
+        kept = self.read(spans).join(cleared, list(keys), "left_anti")
+        self.replace(kept.unionByName(rows), spans)
 
     def replace(self, rows: DataFrame, spans: TimeSpans | None = None, **notes) -> None:
         """Put ``rows`` in place of the whole table, or of what ``read(spans)`` gives."""
+        if not self.exists and any(".parquet" in name or "=" in name for name in self._root.names()):
+            raise ValueError(f"{self._root} holds other data, which a new table there would hide")
         name, notes = self._name(self.version + 1), {**self.notes, **notes}
         kept = [folder for folder in self._folders if not self._touched(folder, spans)]
+        if kept != self._folders:
+            notes["rewritten"] = True
         with self._root.staging() as draft:
             folders = kept + [name + part for part in self._write(rows, draft)]
             (draft / _MANIFEST).create_text(json.dumps({"folders": folders, "notes": notes}))
-            if self._newest_version() != self.version:
+            if _highest_number(self._root, _VERSION) != self.version:
                 raise ConcurrentWrite(f"{self._root} is no longer at version {self.version}")
             self._written[name] = draft.publish(self._root / name)
         self.version, self._folders, self.notes = self.version + 1, folders, notes
@@ -156,10 +169,6 @@ class Table:
             if name < self._name(self.version - KEPT_VERSIONS):
                 self._written.pop(name).discard()
 
-    def _newest_version(self) -> int:
-        names = self._root.names(_VERSION)
-        return int(names[-1].removeprefix(_VERSION)) if names else 0
-
     @staticmethod
     def _name(version: int) -> str:
         return f"{_VERSION}{max(version, 0):010d}"
@@ -182,37 +191,48 @@ class Log:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark, self.schema = spark, _as_struct(schema)
         self._root = SharedPath(spark, path)
-        self._root.make_folder()
+        self._last_seen: int | None = None
 
-    def segments(self) -> list[int]:
-        """The numbers of the segments, in order."""
-        return [int(name.removeprefix(self._SEGMENT)) for name in self._root.names(self._SEGMENT)]
+    def last_segment(self) -> int:
+        """The highest number in a log without gaps, 0 if it is empty. It is listed only once."""
+        if self._last_seen is None:
+            self._last_seen = _highest_number(self._root, self._SEGMENT)
+        while self._folder(self._last_seen + 1).exists():
+            self._last_seen += 1
+        return self._last_seen
 
     def append(self, rows: DataFrame, segment: int) -> None:
         """Store ``rows`` as the given segment, unless the log has it already."""
         if not self._folder(segment).exists():
-            self.create(rows, segment)
+            self._write(rows, segment)
 
-    def create(self, rows: DataFrame, segment: int) -> None:
-        """Store ``rows`` as the given segment, and fail if the log has it already."""
-        with self._root.staging() as draft:
-            _conformed(rows, self.schema).write.parquet(str(draft))
-            draft.publish(self._folder(segment))
+    def extend(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the next segment. Fails if another writer takes that number first."""
+        self._write(rows, self.last_segment() + 1)
 
     def read(self, segment: int | None = None) -> DataFrame:
         """The rows of one segment, or of all."""
-        path = self._root if segment is None else self._folder(segment)
-        return self.spark.read.schema(self.schema).parquet(str(path), recursiveFileLookup=True)
+        if segment is None:
+            return self.read_numbered().drop("segment")
+        return self.spark.read.schema(self.schema).parquet(str(self._folder(segment)))
 
     def read_numbered(self) -> DataFrame:
         """All rows, each with the number of its ``segment``."""
         schema = StructType(list(self.schema)).add("segment", "integer")
+        if not self._root.exists():
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(str(self._root))
 
     def stream(self) -> DataFrame:
         """The rows as a stream, from the first segment on."""
+        self._root.make_folder()
         return stream_parquet(self.spark, str(self._root), self.schema)
 
+    def _write(self, rows: DataFrame, segment: int) -> None:
+        with self._root.staging() as draft:
+            _conformed(rows, self.schema).write.parquet(str(draft))
+            draft.publish(self._folder(segment))
+
     def _folder(self, segment: int) -> SharedPath:
         return self._root / f"{self._SEGMENT}{segment:010d}"
 

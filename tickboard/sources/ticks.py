@@ -34,4 +34,6 @@ def read_ticks(spark: SparkSession, path: str, report: ReportSpec | None = None)
 
 def stream_ticks(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream ticks from Parquet files, or from a tick table that is only appended to."""
+    if not tick_table(spark, path).is_append_only:
+        raise ValueError(f"{path} has been rewritten, so a stream would get replaced ticks too")
     return stream_parquet(spark, path, TICK, files_per_batch)

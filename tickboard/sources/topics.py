@@ -6,7 +6,6 @@ Both take messages with a ``key`` and a ``payload``, and give records with ``msg
 
 from __future__ import annotations
 
-from functools import cached_property
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -38,31 +37,21 @@ class FolderTopic:
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._log = spark, Log(spark, path, TOPIC_RECORD)
 
-    @cached_property
-    def publishes(self) -> int:
-        """How many segments the topic has, as far as its publisher is concerned."""
-        return max(self._log.segments(), default=0)
-
     def publish(self, messages: DataFrame) -> None:
         """Append messages. Tasks number their own, so offsets rise with gaps."""
-        newest = self._newest_offset(self.publishes)
+        newest = self.newest_offset()
         offset = F.monotonically_increasing_id() + (0 if newest is None else newest + 1)
         self.mirror(messages.withColumns({"msg_offset": offset, "sent_at": F.current_timestamp()}))
 
     def mirror(self, records: DataFrame) -> None:
         """Append the next records of another copy of the log, keeping their offsets and times."""
-        segment = self.publishes + 1
-        # After a failure the segment may or may not be there, so the count is taken afresh.
-        del self.publishes
-        self._log.create(records, segment)
-        self.publishes = segment
+        self._log.extend(records)
 
     def subscribe(self, state_folder: str, from_newest: bool = False) -> DataFrame:
         """See :meth:`Topic.subscribe`. The starting offset is saved the first time."""
         saved = SharedPath(self._spark, state_folder) / "subscribed_after"
         if not saved.exists():
-            segments = self._log.segments() if from_newest else []
-            newest = self._newest_offset(max(segments, default=0))
+            newest = self.newest_offset() if from_newest else None
             saved.write_text("" if newest is None else str(newest))
         after, records = saved.read_text(), self._log.stream()
         return records.where(F.col("msg_offset") > int(after)) if after else records
@@ -71,8 +60,9 @@ class FolderTopic:
         """All records, each with the ``segment``, counted from 1, that it was published in."""
         return self._log.read_numbered()
 
-    def _newest_offset(self, last_segment: int) -> int | None:
-        for segment in range(last_segment, 0, -1):
+    def newest_offset(self) -> int | None:
+        """Where the log ends, if it holds any record."""
+        for segment in range(self._log.last_segment(), 0, -1):
             newest = self._log.read(segment).agg(F.max("msg_offset")).first()[0]
             if newest is not None:
                 return newest

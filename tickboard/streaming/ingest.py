@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickboard.operators import deliveries
-from tickboard.session import cached
 from tickboard.sources.csv_lines import CsvFolder
 from tickboard.sources.table import Log
 from tickboard.sources.ticks import tick_table
@@ -30,19 +28,13 @@ class TickIngest(StreamJob):
         """Load a batch of files. The ticks are committed last, as they alter every verdict."""
         if self.ticks.has_batch(batch_id):
             return
-        with self._inbox.numbered(batch) as lines, cached(deliveries.parse_lines(lines)) as parsed:
-            checked = deliveries.mark_repeats(parsed, self._stored_rivals(parsed))
-            self.quarantine.append(deliveries.rejected_lines(checked), batch_id)
-            self._ledger.append(deliveries.ledger(lines, checked), batch_id)
-            self.ticks.append(deliveries.accepted_ticks(checked), batch_id=batch_id)
+        stored = self.ticks.read() if self.ticks.exists else None
+        parsed = self._inbox.numbered(deliveries.parse_lines(batch))
+        checked = deliveries.mark_repeats(parsed, stored)
+        self.quarantine.append(deliveries.rejected_lines(checked), batch_id)
+        self._ledger.append(deliveries.ledger(checked), batch_id)
+        self.ticks.append(deliveries.accepted_ticks(checked), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The ledger: one row per file."""
         return self._ledger.read()
-
-    def _stored_rivals(self, parsed: DataFrame) -> DataFrame | None:
-        """Stored ticks in the batch's range of ids. Ids rise with time, so few files are read."""
-        if not self.ticks.exists:
-            return None
-        ids = deliveries.accepted_ticks(parsed).agg(F.min("event_id"), F.max("event_id")).first()
-        return self.ticks.read().where(F.col("event_id").between(*ids))

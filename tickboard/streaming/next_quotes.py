@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tickboard.operators.lookups import next_quotes
 from tickboard.operators.ticks import usable
 from tickboard.schemas import TICK
+from tickboard.session import checkpointed
 from tickboard.settings import ACTIVE_MS
+from tickboard.sources.spans import TimeSpans
 from tickboard.sources.table import Table
 from tickboard.sources.ticks import tick_table
 from tickboard.streaming.runner import StreamJob
@@ -45,19 +47,20 @@ class NextQuotes(StreamJob):
         """
         if self._quotes.has_batch(batch_id):
             return
-        requests = batch.where(F.col("lookup_id").isNotNull()).select(*_REQUEST)
+        requests = checkpointed(batch.where(F.col("lookup_id").isNotNull()).select(*_REQUEST))
         quotes = batch.where(F.col("event_id").isNotNull()).select(*TICK.names)
 
-        asked = self._results.touched_by(requests, "lookup_time")
-        answered = self._results.touched_by(quotes, "event_time").widened(self._tolerance_ms)
-        stored = self._results.read(asked | answered)
-        wanted = self._quotes.touched_by(requests, "lookup_time").widened(0, self._tolerance_ms)
+        reach = self._tolerance_ms
+        asked = TimeSpans.of(requests, "lookup_time")
+        spans = asked | self._results.touched_by(quotes, "event_time").widened(before_ms=reach)
+        stored = self._results.read(spans)
         # A stored request's match stands for all the earlier quotes that it has beaten.
-        earlier = self._quotes.read_around(wanted).union(stored.select(*TICK.names)).distinct()
+        earlier = self._quotes.read_around(asked.widened(after_ms=reach))
+        earlier = earlier.union(stored.select(*TICK.names)).distinct()
         candidates = earlier.join(quotes, "event_id", "left_anti").unionByName(quotes)
 
         pending = stored.select(*_REQUEST).union(requests)
-        self._results.replace(next_quotes(pending, candidates, self._tolerance_ms), asked | answered)
+        self._results.replace(checkpointed(next_quotes(pending, candidates, reach)), spans)
         self._quotes.append(quotes, batch_id=batch_id)
 
     def read(self) -> DataFrame:

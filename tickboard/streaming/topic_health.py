@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickboard.functions import clock
 from tickboard.operators.messages import decode
+from tickboard.session import checkpointed
 from tickboard.sources.spans import TimeSpans
 from tickboard.sources.table import Table
 from tickboard.streaming.runner import StreamJob
@@ -32,9 +33,9 @@ class TopicHealth(StreamJob):
         Distinct pairs cannot be added up, hence the recount. It also makes a replay harmless.
         """
         minute = clock.floor_to(F.unix_millis("sent_at"), clock.MINUTE_MS).alias("minute")
-        spans = TimeSpans.of(batch.select(minute), "minute")
         size = F.zeroifnull(F.octet_length("payload")).alias("payload_bytes")
-        arrived = decode(batch).select("msg_offset", minute, "ccy_couple", size)
+        arrived = checkpointed(decode(batch).select("msg_offset", minute, "ccy_couple", size))
+        spans = TimeSpans.of(arrived, "minute")
         self._seen.append(arrived.join(self._seen.read_around(spans), "msg_offset", "left_anti"))
 
         nearby = self._seen.read_around(spans.widened(self._reach_ms, self._reach_ms))
