@@ -5,6 +5,7 @@ import pytest
 
 from tests.odd_feed import write_odd_dataset
 from tests.support import write_dataset
+from tickboard.operators import series
 from tickboard.session import build_session
 
 
@@ -26,6 +27,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def slice_even_small_inputs(monkeypatch):
+    """Let a few dozen rows cross slice boundaries, as large tables do."""
+    monkeypatch.setattr(series, "_MIN_ROWS_TO_SLICE", 10)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -138,7 +138,8 @@ def odd_messages(rng: random.Random, count: int = 600) -> list[tuple]:
 def odd_lookups(rng: random.Random, count: int = 400) -> list[tuple]:
     amounts = [Decimal(text) for text in ("0", "-0.05", "1234.56", "9999999999999.99")]
     lookups = [
-        (n, *_sometimes_null(rng, _time(rng), _pair(rng), rng.choice(amounts))) for n in range(count)
+        (n, *_sometimes_null(rng, _time(rng), _pair(rng), rng.choice(amounts)))
+        for n in range(count)
     ]
     return lookups + rng.choices(lookups, k=40)
 

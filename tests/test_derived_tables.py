@@ -31,7 +31,9 @@ def test_summaries_of_separate_runs_combine(spark, odd_dir, tmp_path):
     assert_same_rows(again.select("grain", "period_start", "n_ticks"), [row[:3] for row in whole])
 
 
-@pytest.mark.parametrize("write", [derived_tables.write_closes, derived_tables.write_hourly_reports])
+@pytest.mark.parametrize(
+    "write", [derived_tables.write_closes, derived_tables.write_hourly_reports]
+)
 def test_a_rerun_clears_a_period_that_no_longer_has_rows(spark, tmp_path, write):
     ticks = frame(spark, [tick(1, 0, "A", 1), tick(2, HOUR, "A", 2)])
     assert write(ticks, str(tmp_path)).count() == 1

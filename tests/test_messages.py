@@ -38,7 +38,8 @@ def mutations(count):
         b'{"ccy_couple":"\xef\xbc\xa1\\n\\u00e9","rate":-1.0E-5,"change":"N/A"}',
         b'{"rate": 0, "x": [1, {"y": "\\t", "y": null}], "change": "", "ccy_couple": "A"}',
     ]
-    pieces = [bytes([byte]) for byte in b'{}[]",:\\ \t\n\x00\x7f\xff0.e-+/'] + [b"", b"NaN", b"true"]
+    pieces = [bytes([byte]) for byte in b'{}[]",:\\ \t\n\x00\x7f\xff0.e-+/']
+    pieces += [b"", b"NaN", b"true"]
     for _ in range(count):
         text = rng.choice(originals)
         place = rng.randrange(len(text) + 1)

@@ -28,7 +28,7 @@ from tickboard.sources.boards import Board
 from tickboard.sources.csv_lines import CsvFolder
 from tickboard.sources.exports import CsvReport
 from tickboard.sources.files import SharedPath
-from tickboard.sources.table import stream_parquet
+from tickboard.sources.log import stream_parquet
 from tickboard.sources.ticks import stream_ticks
 from tickboard.sources.topics import FolderTopic
 from tickboard.streaming.alerts import MoveAlerts

@@ -7,8 +7,9 @@ from tests.support import CLOSE, DAY, assert_same_rows, deliver, frame, tick
 from tickboard.errors import ConcurrentWrite
 from tickboard.schemas import TICK
 from tickboard.sources import table as tables
+from tickboard.sources.log import Log
 from tickboard.sources.spans import TimeSpans
-from tickboard.sources.table import Log, Table
+from tickboard.sources.table import Table
 from tickboard.sources.ticks import stream_ticks, tick_table
 
 TICKS = [

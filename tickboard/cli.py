@@ -21,7 +21,7 @@ from tickboard.settings import EVERY_MINUTE, HOURLY, POLL_INTERVAL, ReportSpec
 from tickboard.sources.boards import Board, read_board, read_database_board
 from tickboard.sources.csv_lines import CsvFolder
 from tickboard.sources.exports import CsvReport
-from tickboard.sources.table import stream_parquet
+from tickboard.sources.log import stream_parquet
 from tickboard.sources.ticks import read_ticks, stream_ticks
 from tickboard.sources.topics import open_topic
 from tickboard.streaming.alerts import MoveAlerts
@@ -79,8 +79,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def add(run: Callable, locations: str, *options: argparse.ArgumentParser):
-        name = run.__name__.strip("_").replace("_", "-")
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=options)
+        name, about = run.__name__.strip("_").replace("_", "-"), run.__doc__
+        added = commands.add_parser(name, help=about, description=about, parents=options)
         for location in locations.split():
             added.add_argument(location, help=_LOCATIONS[location])
         added.set_defaults(run=run)

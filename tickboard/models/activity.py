@@ -18,13 +18,13 @@ _ATTEMPTS = 20
 def hourly_profiles(ticks: DataFrame, min_ticks: int = 50) -> DataFrame:
     """For each pair with enough usable ticks: its ``profile``, their shares in the 24 UTC hours."""
     counts = F.col("counts")
-    in_each_hour = [F.sum(F.when(F.col("hour") == hour, F.col("n")).otherwise(0)) for hour in _HOURS]
+    by_hour = [F.sum(F.when(F.col("hour") == hour, F.col("n")).otherwise(0)) for hour in _HOURS]
     return (
         usable(ticks)
         .groupBy("currency_pair", clock.utc_hour_of_day("event_time").alias("hour"))
         .agg(F.count("*").alias("n"))
         .groupBy("currency_pair")
-        .agg(F.sum("n").alias("n_ticks"), F.array(*in_each_hour).alias("counts"))
+        .agg(F.sum("n").alias("n_ticks"), F.array(*by_hour).alias("counts"))
         .where(F.col("n_ticks") >= min_ticks)
         .select(
             "currency_pair",
@@ -41,6 +41,7 @@ def cluster_pairs(ticks: DataFrame, n_clusters: int = 3, min_ticks: int = 50) ->
     Groups are numbered in the order of their first pair, and none is empty.
     """
     assigned = _assign(checkpointed(hourly_profiles(ticks, min_ticks)), n_clusters)
+    # There are only n_clusters centres to number and to broadcast.
     centres = (
         assigned.groupBy("cluster")
         .agg(
@@ -51,7 +52,6 @@ def cluster_pairs(ticks: DataFrame, n_clusters: int = 3, min_ticks: int = 50) ->
     )
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # There are only n_clusters centres.
     return assigned.join(F.broadcast(centres), "cluster").select(
         "currency_pair", "n_ticks", "peak_hour", "cluster_no", distance.alias("distance")
     )

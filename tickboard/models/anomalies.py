@@ -54,34 +54,53 @@ def hourly_activity(ticks: DataFrame) -> DataFrame:
     )
 
 
-def score_hours(ticks: DataFrame) -> DataFrame:
-    """Each pair's hours with what was expected of them and how many spreads they are off.
+def _norm(value: Column, weight: Column) -> Column:
+    """The usual ``value`` per unit of ``weight``, judged by the pair's other hours.
 
-    An hour's norm comes from the pair's other hours: those at the same time of week, leaning on
-    those at the same time of day and on all of them while there are few weeks. ``score`` is the
-    largest departure and ``signal`` names it. Only too many zeros and too long pauses count.
+    It is that of the same time of week. While there are few weeks, it leans on the same time of
+    day, which in turn leans on all hours. The windows hold one row per pair and hour.
     """
     pair = Window.partitionBy("currency_pair")
     time_of_day = Window.partitionBy("currency_pair", "is_weekend", "hour_of_day")
     time_of_week = Window.partitionBy("currency_pair", "is_weekend", "hour_of_day", "weekday")
 
-    def norm(value: Column, weight: Column) -> Column:
-        def others(of: Column, peers: WindowSpec) -> Column:
-            return F.sum(of).over(peers) - of
+    def others(of: Column, peers: WindowSpec) -> Column:
+        return F.sum(of).over(peers) - of
+
+    expected = F.try_divide(others(value, pair), others(weight, pair))
+    prior = F.avg(weight).over(pair) * _PRIOR_HOURS
+    for peers in (time_of_day, time_of_week):
+        expected = (others(value, peers) + expected * prior) / (others(weight, peers) + prior)
+    return F.coalesce(expected, F.try_divide(value, weight))
 
-        expected = F.try_divide(others(value, pair), others(weight, pair))
-        prior = F.avg(weight).over(pair) * _PRIOR_HOURS
-        for peers in (time_of_day, time_of_week):
-            expected = (others(value, peers) + expected * prior) / (others(weight, peers) + prior)
-        return F.coalesce(expected, F.try_divide(value, weight))
 
-    n_ticks, n_zeros, pause = F.col("n_ticks"), F.col("n_zeros"), F.col("longest_pause_ms")
+def _with_norms(hours: DataFrame) -> DataFrame:
     weekday = F.weekday(clock.trading_day(clock.shifted("hour_start", 1)))
+    calendar = {
+        "weekday": weekday,
+        "is_weekend": weekday >= 5,
+        "hour_of_day": F.hour(clock.market_time("hour_start")),
+    }
+    norms = {
+        "expected_ticks": _norm(F.sqrt("n_ticks"), F.lit(1)) ** 2,
+        "expected_zero_share": _norm(F.col("n_zeros"), F.col("n_ticks")),
+        "expected_pause_ms": _norm(F.col("longest_pause_ms"), F.lit(1)),
+    }
+    return hours.withColumns(calendar).withColumns(norms).drop(*calendar)
+
+
+def score_hours(ticks: DataFrame) -> DataFrame:
+    """Each pair's hours with what was expected of them and how many spreads they are off.
+
+    ``score`` is the largest departure and ``signal`` names it. Volume counts in both directions,
+    zeros and pauses only when there is too much of them.
+    """
+    n_ticks, pair = F.col("n_ticks"), Window.partitionBy("currency_pair")
     # Square roots give counts the same spread in quiet and in busy hours.
     departures = {
         "volume": F.sqrt(n_ticks) - F.sqrt("expected_ticks"),
-        "zeros": F.sqrt(n_zeros) - F.sqrt(F.col("expected_zero_share") * n_ticks),
-        "pause": (pause - F.col("expected_pause_ms")) / clock.HOUR_MS,
+        "zeros": F.sqrt("n_zeros") - F.sqrt(F.col("expected_zero_share") * n_ticks),
+        "pause": (F.col("longest_pause_ms") - F.col("expected_pause_ms")) / clock.HOUR_MS,
     }
     scores = {
         f"{name}_z": gap / F.greatest(F.sqrt(F.avg(gap**2).over(pair)), F.lit(_LEAST_SPREAD[name]))
@@ -91,21 +110,10 @@ def score_hours(ticks: DataFrame) -> DataFrame:
     worst = F.greatest(
         *[F.struct(z.alias("score"), F.lit(name).alias("signal")) for name, z in concerns.items()]
     )
-    calendar = {
-        "weekday": weekday,
-        "is_weekend": weekday >= 5,
-        "hour_of_day": F.hour(clock.market_time("hour_start")),
-    }
-    norms = {
-        "expected_ticks": norm(F.sqrt(n_ticks), F.lit(1)) ** 2,
-        "expected_zero_share": norm(n_zeros, n_ticks),
-        "expected_pause_ms": norm(pause, F.lit(1)),
-    }
+    hours = hourly_activity(ticks).withColumn("zero_share", F.try_divide("n_zeros", n_ticks))
     return (
-        hourly_activity(ticks)
-        .withColumns({"zero_share": F.try_divide(n_zeros, n_ticks), **calendar})
-        .withColumns(norms)
+        _with_norms(hours)
         .withColumns(scores)
         .withColumns({"score": worst["score"], "signal": worst["signal"]})
-        .drop("n_zeros", *calendar)
+        .drop("n_zeros")
     )

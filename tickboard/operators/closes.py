@@ -108,6 +108,7 @@ def restatements(ticks: DataFrame, market: Market = NEW_YORK) -> DataFrame:
     # A time beyond the calendar is still after every close.
     beyond = F.when(F.col("event_time") > 0, F.expr("DATE '9999-12-31'"))
     day = F.coalesce(clock.trading_day("event_time", market), beyond).alias("close_date")
+    # This window holds one row per date.
     later_days = Window.orderBy(F.desc("close_date")).rowsBetween(Window.unboundedPreceding, -1)
     cuts = (
         ticks.groupBy(day)

@@ -33,7 +33,7 @@ def _string_fields(schema: StructType, prefix: str = "") -> Iterator[str]:
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Measure ``lookup`` and mark it for broadcast if it fits. A larger one is shuffled as usual."""
+    """Measure ``lookup`` and mark it for broadcast if it fits. A larger one gets shuffled."""
     return F.broadcast(lookup) if _is_small(lookup) else lookup
 
 

@@ -66,6 +66,7 @@ def _last_before_messages(ticks: DataFrame, published: DataFrame) -> DataFrame:
 
     keys = ["currency_pair", "minute"]
     busy = with_minute(published, "sent_time").select(*keys, F.lit(True).alias("has_message"))
-    marked = lookup_join(with_minute(usable(ticks), "event_time"), checkpointed(busy.distinct()), keys)
+    quotes = with_minute(usable(ticks), "event_time")
+    marked = lookup_join(quotes, checkpointed(busy.distinct()), keys)
     step = F.when(F.col("has_message"), F.col("event_time")).otherwise(F.col("minute"))
     return newest_per_pair(marked, step=step).drop("step")

@@ -51,11 +51,12 @@ def decode(records: DataFrame) -> DataFrame:
         "pieces": F.when(is_plain, F.split(text, '"')),
         "parsed": F.when(~is_plain, json_fields.parse_sealed(text, RATE_MESSAGE)),
     }
+    plain_values = json_fields.plain_values(F.col("pieces"), RATE_MESSAGE)
     values = [
         F.when(is_plain, plain)
         .otherwise(json_fields.typed_value(F.col("object")[field.name], field.dataType))
         .alias(field.name)
-        for field, plain in zip(RATE_MESSAGE, json_fields.plain_values(F.col("pieces"), RATE_MESSAGE))
+        for field, plain in zip(RATE_MESSAGE, plain_values)
     ]
     is_valid = reduce(operator.and_, [F.col(name).isNotNull() for name in RATE_MESSAGE.names])
     outcome = (

@@ -72,18 +72,33 @@ def time_weighted_rates(ticks: DataFrame, hold_ms: int = ACTIVE_MS) -> DataFrame
 def trailing_stats(ticks: DataFrame, span_ms: int = ACTIVE_MS) -> DataFrame:
     """For every tick: count, range and mean of its pair's rates over the last ``span_ms``.
 
-    A sliding frame would add up each tick's whole window again. Here time is cut into blocks as
-    long as the window, so a window is the start of one block and the end of the block before, and
-    both are running aggregates. Ticks are first merged per millisecond, which limits a block to
-    ``span_ms`` rows however dense the feed is.
+    Ticks are first merged per millisecond, so a window has a bounded number of rows however dense
+    the feed is.
     """
-    counted = positive(ticks)
-    instants = counted.groupBy("currency_pair", "event_time").agg(
+    counted, instant = positive(ticks), ["currency_pair", "event_time"]
+    instants = counted.groupBy(*instant).agg(
         F.count("*").alias("n"),
         F.min("rate").alias("low"),
         F.max("rate").alias("high"),
         F.sum(F.col("rate").cast("double")).alias("total"),
     )
+    return salted_join(counted.drop("rate"), _slide(instants, span_ms), instant, "inner").select(
+        "event_id",
+        "currency_pair",
+        "n_ticks",
+        "low_rate",
+        "high_rate",
+        (F.col("total") / F.col("n_ticks")).alias("mean_rate"),
+    )
+
+
+def _slide(instants: DataFrame, span_ms: int) -> DataFrame:
+    """Merge each instant with those of the ``span_ms`` before it, in linear time.
+
+    A sliding frame would add up the whole window again for every row. Here time is cut into blocks
+    as long as the window. A window is then the start of one block and the end of the block before,
+    and both are running aggregates.
+    """
     # Each instant appears in its own block and, moved by one span, in the next.
     doubled = instants.withColumn("shift", F.explode(F.lit([0, span_ms]))).withColumns(
         {
@@ -104,7 +119,7 @@ def trailing_stats(ticks: DataFrame, span_ms: int = ACTIVE_MS) -> DataFrame:
         this_block, block_before = halves(F.sum, name)
         return this_block + F.coalesce(block_before, F.lit(0))
 
-    stats = doubled.select(
+    return doubled.select(
         "currency_pair",
         "event_time",
         "shift",
@@ -113,14 +128,6 @@ def trailing_stats(ticks: DataFrame, span_ms: int = ACTIVE_MS) -> DataFrame:
         F.greatest(*halves(F.max, "high")).alias("high_rate"),
         window_sum("total").alias("total"),
     ).where(is_own)
-    return salted_join(counted.drop("rate"), stats, ["currency_pair", "event_time"], "inner").select(
-        "event_id",
-        "currency_pair",
-        "n_ticks",
-        "low_rate",
-        "high_rate",
-        (F.col("total") / F.col("n_ticks")).alias("mean_rate"),
-    )
 
 
 def smoothed_rates(ticks: DataFrame, half_life_ms: int = ACTIVE_MS) -> DataFrame:

@@ -25,6 +25,7 @@ SLICE = "_slice"
 # There are never more slices than this, which bounds whatever is handed between them.
 MAX_SLICES = 32_768
 _ROWS_PER_SLICE = 1_000_000
+_MIN_ROWS_TO_SLICE = 2_000
 _SAMPLES_PER_SLICE = 256
 _MAX_SAMPLES = 16 * MAX_SLICES
 
@@ -214,6 +215,8 @@ def _key_hash(keys: Iterable[Column]) -> Column:
 def _sample(positions: DataFrame, keys: Sequence[str]) -> tuple[list[Row], int]:
     """A sorted sample of bounded size, and how many of its points make one slice."""
     size = positions.count()
+    if size < _MIN_ROWS_TO_SLICE:
+        return [], 1
     cores = positions.sparkSession.sparkContext.defaultParallelism
     slices = min(MAX_SLICES, cores * (1 + size // (cores * _ROWS_PER_SLICE)))
     wanted = min(_MAX_SAMPLES, slices * _SAMPLES_PER_SLICE)

@@ -25,7 +25,8 @@ _HERE = Path(__file__).parent
 
 def all_plans() -> dict[str, Plan]:
     """The public functions of all subpackages, by name."""
-    areas = [importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__)]
+    found = pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+    areas = [importlib.import_module(each.name) for each in found]
     return {
         name: function
         for area in areas

@@ -13,7 +13,7 @@ from tickboard.settings import HOURLY
 from tickboard.sources import exports
 from tickboard.sources.boards import Board, read_board
 from tickboard.sources.dataset import read_table, stream_table
-from tickboard.sources.table import Log
+from tickboard.sources.log import Log
 from tickboard.sources.topics import FolderTopic
 from tickboard.streaming.publisher import BoardPublisher
 from tickboard.streaming.refresh import start_refresh

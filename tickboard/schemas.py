@@ -3,6 +3,8 @@
 Times in ``bigint`` columns are epoch milliseconds.
 """
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -46,3 +48,13 @@ REVIEW = _record(event_id=LongType(), is_bad=BooleanType())
 
 # A tick kept inside another table's row, which names its pair.
 QUOTE = "struct<event_time: bigint, event_id: bigint, rate: decimal(20,10)>"
+
+
+def as_struct(schema: StructType | str) -> StructType:
+    """A schema that may be given as DDL text."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Just the columns of ``schema``, in its order, spelling and types."""
+    return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])

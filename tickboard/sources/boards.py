@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickboard.errors import ConstraintViolation
 from tickboard.operators import board
-from tickboard.schemas import BOARD
+from tickboard.schemas import BOARD, conformed
 from tickboard.session import checkpointed
-from tickboard.sources.table import Log, Table
+from tickboard.sources.log import Log
+from tickboard.sources.table import Table
 
 _REFUSED = "ccy_couple string, rule_name string, rate decimal(16,5), change string"
 
@@ -65,5 +65,4 @@ def read_board(spark: SparkSession, path: str) -> DataFrame:
 
 def read_database_board(spark: SparkSession, url: str, table: str, **options: str) -> DataFrame:
     """A board held in a database table. ``options`` are those of Spark's JDBC source."""
-    rows = spark.read.jdbc(url, table, properties=options)
-    return rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in BOARD])
+    return conformed(spark.read.jdbc(url, table, properties=options), BOARD)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickboard import schemas
-from tickboard.sources.table import stream_parquet
+from tickboard.sources.log import stream_parquet
 
 TABLES = {
     "ticks": schemas.TICK,

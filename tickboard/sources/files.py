@@ -53,6 +53,10 @@ class SharedPath:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name.startswith(prefix))
 
+    def highest_number(self, prefix: str) -> int:
+        """The highest number that follows ``prefix`` in a name in this folder, or 0."""
+        return max((int(name.removeprefix(prefix)) for name in self.names(prefix)), default=0)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._files.open(self._path)) as stream:

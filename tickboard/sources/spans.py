@@ -36,7 +36,7 @@ class TimeSpans:
 
     @classmethod
     def of(cls, rows: DataFrame, time: str) -> TimeSpans:
-        """The range of ``time`` in each partition that ``rows`` fall into."""
+        """The range of ``time`` in each partition that ``rows`` fall into: one per date at most."""
         found = rows.groupBy(partition_date(time)).agg(
             F.min(time).alias("first"), F.max(time).alias("last"), F.bool_or(F.isnull(time))
         )

@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickboard.errors import ConcurrentWrite
+from tickboard.schemas import as_struct, conformed
 from tickboard.session import checkpointed, no_rows
 from tickboard.sources.files import Draft, SharedPath
 from tickboard.sources.spans import TimeSpans, partition_date
@@ -30,18 +30,6 @@ _MANIFEST = "_manifest.json"
 KEPT_VERSIONS = 20
 
 
-def _as_struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    return rows.select([F.col(field.name).cast(field.dataType) for field in schema])
-
-
-def _highest_number(folder: SharedPath, prefix: str) -> int:
-    return max((int(name.removeprefix(prefix)) for name in folder.names(prefix)), default=0)
-
-
 class Table:
     """A table as it was when it was opened, plus the changes made through this object.
 
@@ -66,13 +54,14 @@ class Table:
         time_column: str | None = None,
         id_column: str | None = None,
     ):
-        self.spark, self.schema = spark, _as_struct(schema)
+        self.spark, self.schema = spark, as_struct(schema)
         self.time_column, self._id_column = time_column, id_column
         self._root = SharedPath(spark, path)
-        self.version = _highest_number(self._root, _VERSION)
+        self.version = self._root.highest_number(_VERSION)
         manifest = {"folders": [], "notes": {}}
         if self.exists:
-            manifest = json.loads((self._root / self._name(self.version) / _MANIFEST).read_text())
+            newest = self._root / _version_name(self.version)
+            manifest = json.loads((newest / _MANIFEST).read_text())
         self._folders, self.notes = manifest["folders"], manifest["notes"]
         self._written: dict[str, Draft] = {}
         self._recently_needed: deque[set[str]] = deque(maxlen=KEPT_VERSIONS + 1)
@@ -93,7 +82,7 @@ class Table:
         return set(map(_partition, self._folders))
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether this or a later micro-batch was committed, with its id as the note ``batch_id``."""
+        """Whether this or a later micro-batch was committed, going by the note ``batch_id``."""
         return self.notes.get("batch_id", -1) >= batch_id
 
     def touched_by(self, rows: DataFrame, time: str) -> TimeSpans:
@@ -102,7 +91,7 @@ class Table:
 
     def read(self, spans: TimeSpans | None = None) -> DataFrame:
         """All rows, or all rows of the partitions that ``spans`` touch."""
-        paths = [f"{self._root}/{name}" for name in self._folders if self._touched(name, spans)]
+        paths = [f"{self._root}/{name}" for name in self._folders if _is_touched(name, spans)]
         reader = self.spark.read.schema(self.schema)
         return reader.parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
@@ -131,23 +120,23 @@ class Table:
 
     def replace(self, rows: DataFrame, spans: TimeSpans | None = None, **notes) -> None:
         """Put ``rows`` in place of the whole table, or of what ``read(spans)`` gives."""
-        if not self.exists and any(".parquet" in name or "=" in name for name in self._root.names()):
+        if not self.exists and any(map(_is_data, self._root.names())):
             raise ValueError(f"{self._root} holds other data, which a new table there would hide")
-        name, notes = self._name(self.version + 1), {**self.notes, **notes}
-        kept = [folder for folder in self._folders if not self._touched(folder, spans)]
+        name, notes = _version_name(self.version + 1), {**self.notes, **notes}
+        kept = [folder for folder in self._folders if not _is_touched(folder, spans)]
         if kept != self._folders:
             notes["rewritten"] = True
         with self._root.staging() as draft:
             folders = kept + [name + part for part in self._write(rows, draft)]
             (draft / _MANIFEST).create_text(json.dumps({"folders": folders, "notes": notes}))
-            if _highest_number(self._root, _VERSION) != self.version:
+            if self._root.highest_number(_VERSION) != self.version:
                 raise ConcurrentWrite(f"{self._root} is no longer at version {self.version}")
             self._written[name] = draft.publish(self._root / name)
         self.version, self._folders, self.notes = self.version + 1, folders, notes
         self._discard_own_outdated_versions()
 
     def _write(self, rows: DataFrame, folder: SharedPath) -> list[str]:
-        rows = _conformed(rows, self.schema)
+        rows = conformed(rows, self.schema)
         if self.time_column is None:
             rows.write.parquet(str(folder))
             return [""]
@@ -160,88 +149,25 @@ class Table:
         in_order.write.partitionBy(_DAY).parquet(str(folder))
         return [f"/{name}" for name in folder.names(f"{_DAY}=")]
 
-    def _touched(self, folder: str, spans: TimeSpans | None) -> bool:
-        return spans is None or spans.touch(_partition(folder))
-
     def _discard_own_outdated_versions(self) -> None:
         self._recently_needed.append({folder.partition("/")[0] for folder in self._folders})
         for name in set(self._written).difference(*self._recently_needed):
-            if name < self._name(self.version - KEPT_VERSIONS):
+            if name < _version_name(self.version - KEPT_VERSIONS):
                 self._written.pop(name).discard()
 
-    @staticmethod
-    def _name(version: int) -> str:
-        return f"{_VERSION}{max(version, 0):010d}"
 
+def _version_name(version: int) -> str:
+    return f"{_VERSION}{max(version, 0):010d}"
 
-def _partition(folder: str) -> date | None:
-    value = folder.partition(f"/{_DAY}=")[2]
-    return None if value in ("", _UNDATED) else date.fromisoformat(value)
 
+def _is_data(name: str) -> bool:
+    return ".parquet" in name or "=" in name
 
-class Log:
-    """An append-only Parquet folder of numbered segments, readable and streamable as it is.
 
-    Each segment appears whole and at most once, so appending a micro-batch under its batch id is
-    safe to repeat.
-    """
-
-    _SEGMENT = "segment="
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark, self.schema = spark, _as_struct(schema)
-        self._root = SharedPath(spark, path)
-        self._last_seen: int | None = None
-
-    def last_segment(self) -> int:
-        """The highest number in a log without gaps, 0 if it is empty. It is listed only once."""
-        if self._last_seen is None:
-            self._last_seen = _highest_number(self._root, self._SEGMENT)
-        while self._folder(self._last_seen + 1).exists():
-            self._last_seen += 1
-        return self._last_seen
-
-    def append(self, rows: DataFrame, segment: int) -> None:
-        """Store ``rows`` as the given segment, unless the log has it already."""
-        if not self._folder(segment).exists():
-            self._write(rows, segment)
-
-    def extend(self, rows: DataFrame) -> None:
-        """Store ``rows`` as the next segment. Fails if another writer takes that number first."""
-        self._write(rows, self.last_segment() + 1)
-
-    def read(self, segment: int | None = None) -> DataFrame:
-        """The rows of one segment, or of all."""
-        if segment is None:
-            return self.read_numbered().drop("segment")
-        return self.spark.read.schema(self.schema).parquet(str(self._folder(segment)))
-
-    def read_numbered(self) -> DataFrame:
-        """All rows, each with the number of its ``segment``."""
-        schema = StructType(list(self.schema)).add("segment", "integer")
-        if not self._root.exists():
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(str(self._root))
-
-    def stream(self) -> DataFrame:
-        """The rows as a stream, from the first segment on."""
-        self._root.make_folder()
-        return stream_parquet(self.spark, str(self._root), self.schema)
-
-    def _write(self, rows: DataFrame, segment: int) -> None:
-        with self._root.staging() as draft:
-            _conformed(rows, self.schema).write.parquet(str(draft))
-            draft.publish(self._folder(segment))
+def _is_touched(folder: str, spans: TimeSpans | None) -> bool:
+    return spans is None or spans.touch(_partition(folder))
 
-    def _folder(self, segment: int) -> SharedPath:
-        return self._root / f"{self._SEGMENT}{segment:010d}"
 
-
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream a Parquet file, or a folder that only ever gains files."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path, recursiveFileLookup=True)
+def _partition(folder: str) -> date | None:
+    value = folder.partition(f"/{_DAY}=")[2]
+    return None if value in ("", _UNDATED) else date.fromisoformat(value)

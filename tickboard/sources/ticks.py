@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickboard.functions import clock
 from tickboard.schemas import TICK
 from tickboard.settings import ReportSpec
+from tickboard.sources.log import stream_parquet
 from tickboard.sources.spans import TimeSpans, day_start
-from tickboard.sources.table import Table, stream_parquet
+from tickboard.sources.table import Table
 
 
 def tick_table(spark: SparkSession, path: str) -> Table:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickboard.schemas import TOPIC_RECORD
 from tickboard.settings import TOPIC_NAME
 from tickboard.sources.files import SharedPath
-from tickboard.sources.table import Log
+from tickboard.sources.log import Log
 
 
 class Topic(Protocol):

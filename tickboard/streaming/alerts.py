@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickboard.operators import gate, messages
-from tickboard.sources.table import Log, Table
+from tickboard.sources.log import Log
+from tickboard.sources.table import Table
 from tickboard.streaming.runner import StreamJob
 
 _ALERT = "msg_offset bigint, ccy_couple string, change string, band string, previous_band string"
@@ -26,9 +27,9 @@ class MoveAlerts(StreamJob):
         """Store the batch's alerts, then move each pair to the band of its last stored alert."""
         valid, bands = messages.decode_valid(batch), self._bands.read()
         self._alerts.append(gate.band_alerts(valid, bands, self._limit_percent), batch_id)
-        last = [F.max("msg_offset").alias("msg_offset"), F.max_by("band", "msg_offset").alias("band")]
-        raised = self._alerts.read(batch_id).select(*bands.columns)
-        self._bands.replace(bands.union(raised).groupBy("ccy_couple").agg(*last))
+        known = bands.union(self._alerts.read(batch_id).select(*bands.columns))
+        last = F.max(F.struct("msg_offset", "band")).alias("last")
+        self._bands.replace(known.groupBy("ccy_couple").agg(last).select("ccy_couple", "last.*"))
 
     def read(self) -> DataFrame:
         """All alerts so far."""

@@ -20,7 +20,7 @@ class CleanQuotes(StreamJob):
         self._quotes = tick_table(spark, f"{folder}/quotes")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Append what is new. A repeat has its original's time, so only those times are searched."""
+        """Append what is new. A repeat has its original's time, so only those times are read."""
         arrived = usable(batch).groupBy(*_QUOTE).agg(F.min("event_id").alias("event_id"))
         known = self._quotes.read_around(self._quotes.touched_by(usable(batch), "event_time"))
         self._quotes.append(arrived.join(known, _QUOTE, "left_anti"))

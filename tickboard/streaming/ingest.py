@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickboard.operators import deliveries
 from tickboard.sources.csv_lines import CsvFolder
-from tickboard.sources.table import Log
+from tickboard.sources.log import Log
 from tickboard.sources.ticks import tick_table
 from tickboard.streaming.runner import StreamJob
 

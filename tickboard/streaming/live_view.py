@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickboard.operators import gate, messages
 from tickboard.session import checkpointed
 from tickboard.sources.exports import export_view
-from tickboard.sources.table import Log, Table
+from tickboard.sources.log import Log
+from tickboard.sources.table import Table
 from tickboard.streaming.runner import StreamJob
 
 

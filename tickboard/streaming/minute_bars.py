@@ -27,7 +27,8 @@ class MinuteBars(StreamJob):
         """Merge the batch's bars into those stored for the same days, once."""
         if self._bars.has_batch(batch_id):
             return
-        arrived = build_bars(batch, clock.floor_to("event_time", clock.MINUTE_MS).alias("bar_start"))
+        minute = clock.floor_to("event_time", clock.MINUTE_MS)
+        arrived = build_bars(batch, minute.alias("bar_start"))
         spans = self._bars.touched_by(batch, "event_time")
         merged = merge_bars(self._bars.read(spans).unionByName(arrived), "bar_start")
         self._bars.replace(merged, spans, batch_id=batch_id)
