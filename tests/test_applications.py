@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, csv_line, deliver, tick, wait_until, write_csv
+from tests.support import DAY, assert_same_rows, csv_line, deliver, tick, wait_until, write_csv
 from tickboard import cli
 from tickboard.jobs.applications import LiveService, Workspace
 from tickboard.jobs.reports import start_scheduled_report
@@ -102,6 +102,22 @@ def test_tracked_and_derived_tables_and_named_queries(spark, small_dir, tmp_path
     assert spark.read.parquet(str(tmp_path / "report")).count() > 0
 
 
+def test_a_rolling_report_on_monday_morning_compares_with_friday(tmp_path, run):
+    later = [tick(7, 3 * DAY, "AAABBB", 4), tick(8, 6 * DAY - 1, "AAABBB", 5)]
+    write_csv(tmp_path / "inbox" / "later.csv", map(csv_line, later))
+    run("load @inbox @ticks @quarantine")
+    run("hourly-csv @ticks @out --once --rolling")
+    assert (tmp_path / "out" / HOURLY.report_file).read_text().endswith(",5.00000,25.000%\n")
+
+
+def test_a_saved_model_scores_other_ticks(spark, small_dir, tmp_path, run):
+    deliver(tmp_path / "new", [tick(n, n, "A", 2 if n == 9 else 1) for n in range(20)])
+    run(f"train-screen {small_dir}/ticks.parquet {small_dir}/tick_reviews.parquet @model.json")
+    run("score-ticks @new @model.json @scores")
+    suspects = spark.read.parquet(str(tmp_path / "scores")).where("score > 0.5")
+    assert_same_rows(suspects.select("event_id"), [(9,)])
+
+
 def test_a_scheduled_report_sees_ticks_stored_since_its_last_run(spark, tmp_path):
     deliver(tmp_path / "ticks", TICKS)
     target = CsvReport(spark, str(tmp_path), HOURLY)

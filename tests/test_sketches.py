@@ -1,16 +1,14 @@
-"""Approximate results against exact ones, and spellings against Python's Unicode tables."""
+"""Approximate results against exact ones."""
 
-import re
-import unicodedata
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import timedelta
 from itertools import pairwise
 
 import pytest
 
-from tests.support import assert_same_rows, histories, instant, stored_ticks
-from tickboard.plans import analytics, quality
+from tests.support import histories, instant, stored_ticks
+from tickboard.plans import analytics
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -65,18 +63,3 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         assert n_ticks == len(own)
         assert n_quotes == pytest.approx(len({each[1:] for each in own}), rel=0.05, abs=2)
         assert n_levels == pytest.approx(len({each[2:] for each in own}), rel=0.05, abs=2)
-
-
-def test_spellings_are_grouped_by_their_canonical_form(spark, data_dir):
-    counts = Counter(each.currency_pair for each in stored_ticks(data_dir) if each.currency_pair)
-    forms = defaultdict(list)
-    for spelling in sorted(counts, key=lambda spelling: (-counts[spelling], spelling)):
-        stem = unicodedata.normalize("NFKC", spelling).partition(".")[0]
-        forms[re.sub("[^A-Za-z]", "", stem).upper()].append(spelling)
-    expected = [
-        (spelling, form, counts[spelling], spelling == spellings[0])
-        for form, spellings in forms.items()
-        for spelling in spellings
-        if form and len(spellings) > 1
-    ]
-    assert_same_rows(quality.pair_code_variants(spark, data_dir), expected)

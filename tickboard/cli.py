@@ -14,8 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tickboard.errors import ConstraintViolation
 from tickboard.functions.clock import DAY_MS
 from tickboard.jobs import applications, derived_tables, reports, tick_table
+from tickboard.models import bad_ticks
+from tickboard.models.linear import LinearModel
 from tickboard.plans import all_plans
-from tickboard.schemas import LOOKUP
+from tickboard.schemas import LOOKUP, REVIEW
 from tickboard.session import build_session
 from tickboard.settings import EVERY_MINUTE, HOURLY, POLL_INTERVAL, ReportSpec
 from tickboard.sources.boards import Board, read_board, read_database_board
@@ -57,6 +59,8 @@ _LOCATIONS = {
     "ticks": "tick table, or Parquet files of ticks",
     "quarantine": "table for rejected lines",
     "lookups": "Parquet files of conversion requests",
+    "reviews": "Parquet files of verdicts on ticks",
+    "model": "JSON file of the trained model",
     "board": "folder of a board; where it is only read, also Parquet files or a JDBC URL",
     "topic": "kafka://host:port/name, or a folder that stands in for it",
     "output": "folder for the results and the job's state",
@@ -88,6 +92,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     spec, database = _spec_options(), _database_options()
     strict = _option("--strict", action="store_true", help="fail instead of setting rows aside")
+    rolling = _option("--rolling", action="store_true", help="use the latest weekday's close")
     newest = _option("--from-newest", action="store_true", help="skip the backlog on first start")
     hourly, minutely = _timing(HOURLY.interval), _timing(EVERY_MINUTE.interval)
     polling, eager = _timing(POLL_INTERVAL), _timing(CONTINUOUSLY)
@@ -98,9 +103,9 @@ def build_parser() -> argparse.ArgumentParser:
     thin = add(_thin, "ticks")
     thin.add_argument("--target", help="write another table instead of thinning in place")
     thin.add_argument("--keep-days", type=int, default=7, help="days kept whole (default: 7)")
-    add(_hourly_csv, "ticks output", spec, hourly)
+    add(_hourly_csv, "ticks output", spec, rolling, hourly)
     add(_minute_csv, "ticks output", spec, minutely)
-    add(_hourly_board, "ticks board", spec, hourly, strict)
+    add(_hourly_board, "ticks board", spec, rolling, hourly, strict)
     add(_minute_board, "ticks board", spec, minutely, strict)
     add(_show_board, "board", database)
     add(_publish, "board topic", database, polling)
@@ -116,6 +121,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(_monitor, "topic output", _option("what", choices=TOPIC_STREAMS), newest, eager)
     add(_price_requests, "lookups ticks output", eager)
     add(_derive, "ticks output", _option("what", choices=DERIVED_TABLES))
+    add(_train_screen, "ticks reviews model")
+    add(_score_ticks, "ticks model output")
     plan = _option("name", choices=sorted(all_plans()), metavar="name", help="one of %(choices)s")
     add(_query, "data_dir", plan).add_argument("--output", help="new folder for Parquet files")
     return parser
@@ -165,10 +172,11 @@ def _wait_for(query: StreamingQuery) -> None:
 
 
 def _from_stored_ticks(spark: SparkSession, args: Namespace, target: ReportTarget) -> None:
+    job = spark, args.ticks, target, _spec(args), args.rolling
     if args.every is None:
-        reports.deliver_report(spark, args.ticks, target, _spec(args))
+        reports.deliver_report(*job)
     else:
-        _wait_for(reports.start_scheduled_report(spark, args.ticks, target, _spec(args), args.every))
+        _wait_for(reports.start_scheduled_report(*job, every=args.every))
 
 
 def _from_arriving_ticks(
@@ -299,6 +307,19 @@ def _derive(spark: SparkSession, args: Namespace) -> None:
     DERIVED_TABLES[args.what](read_ticks(spark, args.ticks), args.output)
 
 
+def _train_screen(spark: SparkSession, args: Namespace) -> None:
+    """Learn from reviewed ticks what a wrong price looks like, and save the model."""
+    features = bad_ticks.tick_features(read_ticks(spark, args.ticks))
+    reviews = spark.read.schema(REVIEW).parquet(args.reviews)
+    bad_ticks.train(features, reviews).save(spark, args.model)
+
+
+def _score_ticks(spark: SparkSession, args: Namespace) -> None:
+    """Score ticks as wrong prices with a saved model, into a new folder of Parquet files."""
+    features = bad_ticks.tick_features(read_ticks(spark, args.ticks))
+    bad_ticks.score(features, LinearModel.load(spark, args.model)).write.parquet(args.output)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a dataset, and store its result or print the first rows."""
     result = all_plans()[args.name](spark, args.data_dir)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickboard.operators.report import rate_change_report
+from tickboard.operators.report import at_latest_close, rate_change_report
 from tickboard.settings import HOURLY, ReportSpec
 from tickboard.sources.ticks import read_ticks
 from tickboard.streaming.refresh import ReportTarget
@@ -13,9 +15,18 @@ from tickboard.streaming.runner import start_clock
 
 
 def deliver_report(
-    spark: SparkSession, ticks_path: str, target: ReportTarget, spec: ReportSpec = ReportSpec()
+    spark: SparkSession,
+    ticks_path: str,
+    target: ReportTarget,
+    spec: ReportSpec = ReportSpec(),
+    rolling: bool = False,
 ) -> None:
-    """Compute the report from the ticks stored now, and deliver it to a CSV file or a board."""
+    """Compute the report from the ticks stored now, and deliver it to a CSV file or a board.
+
+    If ``rolling``, the close keeps its time of day but moves to the latest weekday that has had it.
+    """
+    if rolling:
+        spec = at_latest_close(read_ticks(spark, ticks_path, spec), spec)
     target.deliver(rate_change_report(read_ticks(spark, ticks_path, spec), spec))
 
 
@@ -24,10 +35,12 @@ def start_scheduled_report(
     ticks_path: str,
     target: ReportTarget,
     spec: ReportSpec = ReportSpec(),
+    rolling: bool = False,
     every: str = HOURLY.interval,
 ) -> StreamingQuery:
     """Deliver the report at start and then at the interval ``every``.
 
     Each run opens the table afresh, so it also sees corrections, which a stream would not.
     """
-    return start_clock(spark, lambda: deliver_report(spark, ticks_path, target, spec), every)
+    run = partial(deliver_report, spark, ticks_path, target, spec, rolling)
+    return start_clock(spark, run, every)

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickboard.functions.clock import EARLIEST_MS, LATEST_MS
 from tickboard.models.linear import LinearModel, fit_classifier
-from tickboard.operators.audits import lower_median, with_neighbour_rates
+from tickboard.operators.screening import lower_median, with_neighbour_rates
 from tickboard.operators.ticks import usable
 
 FEATURES = ("off_median", "far_off_median", "off_adjacent", "off_nearest", "spread", "is_negative")
@@ -55,13 +56,13 @@ def verdicts(reviews: DataFrame) -> DataFrame:
     return given.groupBy("event_id").agg(F.max("is_bad").alias("is_bad"))
 
 
-def train(features: DataFrame, reviews: DataFrame, before_ms: int) -> LinearModel:
+def train(features: DataFrame, reviews: DataFrame, before_ms: int = LATEST_MS) -> LinearModel:
     """Fit the model to the reviewed ticks made before ``before_ms``."""
     labelled = features.where(F.col("event_time") < before_ms).join(verdicts(reviews), "event_id")
     return fit_classifier(labelled, FEATURES, "is_bad")
 
 
-def score(features: DataFrame, model: LinearModel, from_ms: int) -> DataFrame:
+def score(features: DataFrame, model: LinearModel, from_ms: int = EARLIEST_MS) -> DataFrame:
     """A ``score`` from 0 to 1 for each tick made from ``from_ms`` on; higher is likelier wrong."""
     return features.where(F.col("event_time") >= from_ms).select(
         "event_id", "currency_pair", model.probability().alias("score")

@@ -1,8 +1,7 @@
-"""Checks on the feed: what is missing, late, contradictory or implausible."""
+"""Checks on the feed: what is missing, late, repeated or contradictory."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +9,8 @@ from tickboard.functions import clock
 from tickboard.functions.rates import has_price, is_placed, quote
 from tickboard.operators.series import Series, max_before
 from tickboard.operators.ticks import anchor_time, by_pair, is_active, usable
-from tickboard.schemas import TICK
-from tickboard.settings import ACTIVE_MS, ReportSpec
+from tickboard.session import checkpointed
+from tickboard.settings import ACTIVE_MS, NEW_YORK, Market, ReportSpec
 
 
 def report_coverage(
@@ -137,62 +136,48 @@ def tied_quotes(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _nfkc(text: pd.Series) -> pd.Series:
-    return text.str.normalize("NFKC")
-
-
-def pair_spellings(ticks: DataFrame) -> DataFrame:
-    """Spellings that stand for the same pair, of which the most used ``is_main``.
+def feed_outages(
+    ticks: DataFrame, limit_ms: int = 5 * clock.MINUTE_MS, market: Market = NEW_YORK
+) -> DataFrame:
+    """Silences of the whole feed longer than ``limit_ms``, and whether each ``misses_close``.
 
-    Spark cannot normalise Unicode, so Python does. Declaring that non-deterministic keeps it above
-    the aggregate, where it runs once per spelling instead of once per tick.
+    Reports cannot show these: while no tick comes the anchor stands still, and every pair that was
+    active stays so. A silence that covers a weekday's close window leaves all without a baseline.
     """
-    normalised = F.pandas_udf(_nfkc, "string").asNondeterministic()
-    unsuffixed = F.substring_index(normalised("spelling"), ".", 1)
-    spellings = (
-        ticks.where(F.col("currency_pair").isNotNull())
-        .groupBy(F.col("currency_pair").alias("spelling"))
-        .agg(F.count("*").alias("n_ticks"))
-        .withColumn("canonical", F.upper(F.regexp_replace(unsuffixed, "[^A-Za-z]", "")))
-        .where(F.col("canonical") != "")
+    # No silence that long fits inside one step.
+    steps = checkpointed(
+        ticks.where(F.col("event_time").isNotNull())
+        .groupBy(clock.floor_to("event_time", limit_ms))
+        .agg(F.min("event_time").alias("end_time"), F.max("event_time").alias("last_time"))
+        .select("end_time", "last_time")
     )
-    most_used = F.min(F.struct(-F.col("n_ticks"), "spelling"))["spelling"]
-    shared = (
-        spellings.groupBy("canonical")
-        .agg(F.count("*").alias("n_spellings"), most_used.alias("main"))
-        .where("n_spellings > 1")
-    )
-    return spellings.join(shared, "canonical").select(
-        "spelling", "canonical", "n_ticks", (F.col("spelling") == F.col("main")).alias("is_main")
+    close = clock.close_time(clock.last_weekday_close("end_time", market), market)
+    return (
+        Series(steps, [], ["end_time"])
+        .with_previous(start_time="last_time")
+        .select("start_time", "end_time")
+        .withColumn("silent_ms", clock.elapsed("start_time", "end_time"))
+        .where(F.col("silent_ms") > limit_ms)
+        .withColumn("misses_close", F.col("start_time") < close - market.lookback_ms)
     )
 
 
-def with_neighbour_rates(ticks: DataFrame, reach: int = 5) -> DataFrame:
-    """Add ``neighbours``: the rates of the pair's ``reach`` ticks on either side, in time order.
+def topic_deliveries(records: DataFrame) -> DataFrame:
+    """Per UTC hour: messages, extra deliveries, and how the publisher's clock moved between them.
 
-    Where the pair's history ends first, the array holds nulls.
+    A clock jump is a message sent at an earlier time than the one before it in the log.
     """
-    series = by_pair(ticks)
-    steps = [step for step in range(-reach, reach + 1) if step]
-    around = F.array(*[F.lead("rate", step).over(series.window()) for step in steps])
-    surrounded = series.with_neighbours({"neighbours": around}, before=reach, after=reach)
-    return surrounded.select(*ticks.columns, "neighbours")
-
-
-def lower_median(values: Column) -> Column:
-    """The ``ceil(n / 2)``-th smallest of the ``n`` values of an array that holds no nulls."""
-    return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))
-
-
-def rate_spikes(
-    ticks: DataFrame, limit_percent: int = 1, reach: int = 5, min_neighbours: int = 4
-) -> DataFrame:
-    """Usable ticks more than ``limit_percent`` away from the lower median of their neighbours."""
-    usual = F.col("neighbour_rate")
+    sent = records.select("msg_offset", F.unix_millis("sent_at").alias("sent_time"))
+    once = sent.groupBy(*sent.columns).agg(F.count("*").alias("deliveries"))
+    step = clock.elapsed("previous_time", "sent_time")
     return (
-        with_neighbour_rates(usable(ticks), reach)
-        .withColumn("neighbours", F.array_compact("neighbours"))
-        .where(F.size("neighbours") >= min_neighbours)
-        .select(*TICK.names, lower_median(F.col("neighbours")).alias("neighbour_rate"))
-        .where(F.abs(F.col("rate") - usual) * 100 > F.abs(usual) * limit_percent)
+        Series(once, [], ["msg_offset"], source=sent)
+        .with_previous(previous_time="sent_time")
+        .groupBy(clock.floor_to("sent_time", clock.HOUR_MS).alias("hour_start"))
+        .agg(
+            F.count("*").alias("n_messages"),
+            F.sum(F.col("deliveries") - 1).alias("n_redeliveries"),
+            F.count_if(step < 0).alias("n_clock_jumps"),
+            F.max(step).alias("longest_wait_ms"),
+        )
     )

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +19,7 @@ from tickboard.functions import clock
 from tickboard.functions.rates import change_label, is_usable, percent_move, quote, round_rate
 from tickboard.operators.ticks import (
     active_window,
+    anchor,
     anchor_time,
     close_window,
     is_active,
@@ -109,6 +112,12 @@ def with_baselines(current: DataFrame, baselines: DataFrame, how: str = "inner")
     return current.join(baselines, "currency_pair", how)
 
 
+def report_windows(ticks: DataFrame, spec: ReportSpec = ReportSpec()) -> DataFrame:
+    """The usable ticks of the active window, marked ``is_current``, and of the close window."""
+    current = active_window(ticks, spec.active_ms).withColumn("is_current", F.lit(True))
+    return usable(current.union(close_window(ticks, spec).withColumn("is_current", F.lit(False))))
+
+
 def register_staged_views(ticks: DataFrame, spec: ReportSpec = ReportSpec()) -> list[str]:
     """Offer the ranked ticks of both windows to SQL, and return the names of the views.
 
@@ -173,6 +182,13 @@ def rolling_report(
     return reports.where("has_baseline").select("ccy_couple", "rate", "change", "close_date")
 
 
+def at_latest_close(ticks: DataFrame, spec: ReportSpec) -> ReportSpec:
+    """``spec`` with its close moved to the latest weekday that had it before the anchor."""
+    market = Market("report", spec.zone, spec.local_close.time())
+    date = anchor(ticks).select(clock.last_weekday_close("anchor_time", market)).first()[0]
+    return replace(spec, close=datetime.combine(date, market.close)) if date else spec
+
+
 def horizon_changes(
     ticks: DataFrame, horizons_ms: Sequence[int] = HORIZONS_MS, active_ms: int = ACTIVE_MS
 ) -> DataFrame:

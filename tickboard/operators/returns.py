@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickboard.functions import clock
-from tickboard.operators.series import Series, sum_before, sum_overall
+from tickboard.operators.series import lower_medians
 from tickboard.operators.ticks import positive
 from tickboard.session import checkpointed
 
@@ -18,23 +18,14 @@ _PAIRS_PER_BLOCK = 64
 
 
 def levels(ticks: DataFrame, period_ms: int) -> DataFrame:
-    """Each pair's ``level``, the exact lower median of its ``n_ticks`` rates, per ``period_start``.
-
-    The median is read off running counts of the distinct rates, so no task gathers a period.
-    """
+    """Each pair's ``level``, the lower median of its ``n_ticks`` rates, per ``period_start``."""
     rates = positive(ticks).select(
         clock.floor_to("event_time", period_ms).alias("period_start"),
         "currency_pair",
         F.col("rate").cast("double").alias("level"),
     )
-    counts = rates.groupBy(*rates.columns).agg(F.count("*").alias("copies"))
-    copies, below, size = F.col("copies"), F.col("below"), F.col("n_ticks")
-    return (
-        Series(counts, ["period_start", "currency_pair"], ["level"], source=rates)
-        .aggregate(below=sum_before(copies), n_ticks=sum_overall(copies))
-        .where((below * 2 < size) & ((below + copies) * 2 >= size))
-        .select("currency_pair", "period_start", "level", "n_ticks")
-    )
+    medians = lower_medians(rates, ["period_start", "currency_pair"], "level")
+    return medians.withColumnRenamed("n", "n_ticks")
 
 
 def hourly_returns(ticks: DataFrame) -> DataFrame:

@@ -208,6 +208,22 @@ class Series:
         return rows
 
 
+def lower_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key: the ``ceil(n / 2)``-th smallest of its ``n`` non-null values, exactly, and ``n``.
+
+    It is read off running counts of the distinct values, so no task gathers a key's values.
+    """
+    values = rows.select(*keys, value).where(F.col(value).isNotNull())
+    counts = values.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+    copies, below, n = F.col("copies"), F.col("below"), F.col("n")
+    return (
+        Series(counts, keys, [value], source=values)
+        .aggregate(below=sum_before(copies), n=sum_overall(copies))
+        .where((below * 2 < n) & ((below + copies) * 2 >= n))
+        .select(*keys, value, "n")
+    )
+
+
 def _key_hash(keys: Iterable[Column]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickboard.jobs.tick_table import merge_corrections, thin_ticks
-from tickboard.operators import audits, deliveries
+from tickboard.operators import audits, deliveries, screening
 from tickboard.operators.joins import broadcast_if_small
 from tickboard.session import scratch_folder
 from tickboard.sources.dataset import read_table, table_path
@@ -59,9 +59,29 @@ def tied_quote_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_code_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different spellings of one pair, which split its quotes over several report rows."""
-    return audits.pair_spellings(read_table(spark, data_dir, "ticks"))
+    return screening.pair_spellings(read_table(spark, data_dir, "ticks"))
 
 
 def rate_spike_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes that lie more than 1% from their neighbours."""
-    return audits.rate_spikes(read_table(spark, data_dir, "ticks"))
+    return screening.rate_spikes(read_table(spark, data_dir, "ticks"))
+
+
+def screened_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report beside what it would say without spikes, to find rows that rest on one."""
+    return screening.screened_report(read_table(spark, data_dir, "ticks"))
+
+
+def merged_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report with all spellings of a pair counted as one."""
+    return screening.merged_spelling_report(read_table(spark, data_dir, "ticks"))
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silences of the whole feed, during which reports go on showing old rates as current."""
+    return audits.feed_outages(read_table(spark, data_dir, "ticks"))
+
+
+def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redeliveries, clock jumps and publisher pauses on the topic, hour by hour."""
+    return audits.topic_deliveries(read_table(spark, data_dir, "rate_messages"))

@@ -55,11 +55,16 @@ class ReportSpec:
         if self.active_ms < 0 or self.lookback_ms < 0:
             raise ValueError("window lengths must not be negative")
 
+    @property
+    def local_close(self) -> datetime:
+        """The close in the market's zone."""
+        zone = ZoneInfo(self.zone)
+        return self.close.astimezone(zone) if self.close.tzinfo else self.close.replace(tzinfo=zone)
+
     @property
     def close_window(self) -> tuple[int, int]:
         """First and last epoch millisecond from which a closing rate may come."""
-        close = self.close if self.close.tzinfo else self.close.replace(tzinfo=ZoneInfo(self.zone))
-        end = (close - _EPOCH) // timedelta(milliseconds=1)
+        end = (self.local_close - _EPOCH) // timedelta(milliseconds=1)
         return end - self.lookback_ms, end
 
 
