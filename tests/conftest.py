@@ -1,12 +1,14 @@
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.odd_feed import write_odd_dataset
 from tests.support import write_dataset
-from tickboard.operators import series
 from tickboard.session import build_session
+from tickboard.sources.files import SharedPath
 
 
 @pytest.fixture(scope="session")
@@ -27,12 +29,6 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(autouse=True)
-def slice_even_small_inputs(monkeypatch):
-    """Let a few dozen rows cross slice boundaries, as large tables do."""
-    monkeypatch.setattr(series, "_MIN_ROWS_TO_SLICE", 10)
-
-
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -61,3 +57,30 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(params=["small_dir", "odd_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def despite_crashes(monkeypatch):
+    """Run a job that is killed right after its first write, then its second, until it finishes."""
+    rename = SharedPath.rename
+
+    def run(job):
+        for fatal_write in count(1):
+            writes = count(1)
+
+            def rename_and_maybe_crash(*args, writes=writes, fatal_write=fatal_write, **options):
+                rename(*args, **options)
+                if next(writes) == fatal_write:
+                    raise OSError("simulated crash")
+
+            with monkeypatch.context() as patch:
+                patch.setattr(SharedPath, "rename", rename_and_maybe_crash)
+                try:
+                    result = job()
+                except (OSError, StreamingQueryException) as error:
+                    assert "simulated crash" in str(error)
+                else:
+                    assert fatal_write > 1, "the job wrote nothing"
+                    return result
+
+    return run

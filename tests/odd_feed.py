@@ -112,10 +112,11 @@ def odd_lines(rng: random.Random, ticks: list[Tick]) -> list[tuple]:
     texts = [*map(csv_line, resent + corrected + new), *ODD_LINES, *ODD_LINES]
     rng.shuffle(texts)
     files = {"a.csv": texts[:100], "a 2.csv": texts[100:700], "b.csv": [], "ü+%.csv": texts[700:]}
+    headers = {"a.csv": "7,7,LOOKSGOOD,7"}
     return [
         (name, line_no, line)
         for name, lines in files.items()
-        for line_no, line in enumerate(["7,7,HEADER,7", *lines], start=1)
+        for line_no, line in enumerate([headers.get(name, "id,time,pair,rate"), *lines], start=1)
     ]
 
 

@@ -1,15 +1,25 @@
 """The entry points, from files to files."""
 
 import json
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
-from tests.support import DAY, assert_same_rows, csv_line, deliver, tick, wait_until, write_csv
+from tests.support import (
+    DAY,
+    assert_same_rows,
+    csv_line,
+    deliver,
+    frame,
+    tick,
+    wait_until,
+    write_csv,
+)
 from tickboard import cli
 from tickboard.jobs.applications import LiveService, Workspace
 from tickboard.jobs.reports import start_scheduled_report
-from tickboard.schemas import LOOKUP
+from tickboard.schemas import BOARD, LOOKUP
 from tickboard.settings import EVERY_MINUTE, HOURLY
 from tickboard.sources.boards import read_board
 from tickboard.sources.exports import CsvReport
@@ -72,20 +82,23 @@ def test_ingest_then_the_minute_jobs_and_the_topic(spark, tmp_path, run):
         assert exported(tmp_path / "together" / "live_view.json") == VIEW
 
 
-def test_the_batch_application_can_be_rerun(spark, tmp_path, run):
+def test_the_batch_application_survives_a_stop_at_any_stage(spark, tmp_path, run, despite_crashes):
+    despite_crashes(lambda: run("batch @inbox @out"))
     workspace = Workspace(spark, str(tmp_path / "out"))
-    for _ in range(2):
-        run("batch @inbox @out")
-        for cadence in (HOURLY, EVERY_MINUTE):
-            header = f"{cadence.pair_header},rate,change\n"
-            assert Path(workspace.report(cadence).path).read_text() == header + LINE
-            assert_same_rows(workspace.board(cadence).read(), workspace.report(cadence).read())
+    assert_same_rows(read_ticks(spark, workspace.ticks_path), TICKS)
+    for cadence in (HOURLY, EVERY_MINUTE):
+        header = f"{cadence.pair_header},rate,change\n"
+        assert Path(workspace.report(cadence).path).read_text() == header + LINE
+        assert_same_rows(workspace.board(cadence).read(), workspace.report(cadence).read())
 
 
-def test_the_whole_chain_can_be_rerun(spark, tmp_path, run):
-    for _ in range(2):
-        run("files-to-view @inbox @out")
-        assert exported(Workspace(spark, str(tmp_path / "out")).view().export_path) == VIEW
+def test_the_whole_chain_survives_a_stop_at_any_stage(spark, tmp_path, run, despite_crashes):
+    workspace = Workspace(spark, str(tmp_path / "out"))
+    old_rows = [("AAABBB", Decimal(1), "1.000%"), ("QUIET", Decimal(7), "N/A")]
+    workspace.board(EVERY_MINUTE).seed(frame(spark, old_rows, BOARD))
+    despite_crashes(lambda: run("files-to-view @inbox @out"))
+    quiet = {"ccy_couple": "QUIET", "rate": 7.0, "change": "N/A"}
+    assert exported(workspace.view().export_path) == [quiet, *VIEW]
 
 
 def test_tracked_and_derived_tables_and_named_queries(spark, small_dir, tmp_path, run):

@@ -2,11 +2,9 @@
 
 import json
 import random
-from contextlib import suppress
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.support import (
     assert_same_rows,
@@ -27,7 +25,6 @@ from tickboard.settings import EVERY_MINUTE, ReportSpec
 from tickboard.sources.boards import Board
 from tickboard.sources.csv_lines import CsvFolder
 from tickboard.sources.exports import CsvReport
-from tickboard.sources.files import SharedPath
 from tickboard.sources.log import stream_parquet
 from tickboard.sources.ticks import stream_ticks
 from tickboard.sources.topics import FolderTopic
@@ -43,30 +40,6 @@ from tickboard.streaming.sessions import ActiveSessions
 from tickboard.streaming.topic_health import TopicHealth
 
 
-@pytest.fixture
-def despite_crashes(monkeypatch):
-    """Run a job that is killed right after its first write, then its second, until it finishes."""
-    rename = SharedPath.rename
-
-    def run(job):
-        for writes_allowed in range(1, 10):
-            writes = iter(range(writes_allowed - 1))
-
-            def rename_and_maybe_crash(*args, writes=writes, **options):
-                rename(*args, **options)
-                if next(writes, None) is None:
-                    raise OSError("simulated crash")
-
-            with monkeypatch.context() as patch, suppress(StreamingQueryException):
-                patch.setattr(SharedPath, "rename", rename_and_maybe_crash)
-                result = job()
-                assert writes_allowed > 1, "the job wrote nothing"
-                return result
-        return job()
-
-    return run
-
-
 def thirds(rows):
     return [rows[len(rows) * n // 3 : len(rows) * (n + 1) // 3] for n in range(3)]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickboard.functions.clock import EARLIEST_MS, LATEST_MS
 from tickboard.models.linear import LinearModel, fit_classifier
-from tickboard.operators.screening import lower_median, with_neighbour_rates
+from tickboard.operators.screening import neighbour_quantile, with_neighbour_rates
 from tickboard.operators.ticks import usable
 
 FEATURES = ("off_median", "far_off_median", "off_adjacent", "off_nearest", "spread", "is_negative")
@@ -20,7 +20,7 @@ _REACH = 5
 
 def tick_features(ticks: DataFrame) -> DataFrame:
     """Every usable tick with its ``FEATURES``."""
-    rate, neighbours, known = F.col("rate"), F.col("neighbours"), F.col("known")
+    rate, neighbours = F.col("rate"), F.col("neighbours")
 
     def apart(one: Column, other: Column) -> Column:
         return F.abs(one - other) / F.greatest(F.abs(one), F.abs(other))
@@ -28,14 +28,12 @@ def tick_features(ticks: DataFrame) -> DataFrame:
     def magnitude(share: Column, least: float = 1e-4, greatest: float = 3e-2) -> Column:
         return F.log10(F.least(F.greatest(share, F.lit(least)), F.lit(greatest)))
 
-    quarter = F.shiftright(F.size(known), 2)
-    quartiles = F.get(known, quarter), F.get(known, F.size(known) - 1 - quarter)
+    quartiles = neighbour_quantile(0.25), neighbour_quantile(0.75)
     adjacent = F.least(*[apart(rate, F.get(neighbours, n)) for n in (_REACH - 1, _REACH)])
     nearest = F.least(*[apart(rate, F.get(neighbours, n)) for n in range(2 * _REACH)])
     return (
         with_neighbour_rates(usable(ticks).withColumn("rate", rate.cast("double")), _REACH)
-        .withColumn("known", F.sort_array(F.array_compact(neighbours)))
-        .withColumn("deviation", apart(rate, lower_median(known)))
+        .withColumn("deviation", apart(rate, neighbour_quantile(0.5)))
         .select(
             "event_id",
             "event_time",

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickboard.functions.rules import broken_rules
+from tickboard.functions.rows import broken_rules
 from tickboard.schemas import BOARD, CHANGE_WIDTH, PAIR_WIDTH
 
 

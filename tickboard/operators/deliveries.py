@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickboard.functions.csv_fields import field_text, split_fields, typed_value
-from tickboard.functions.rules import broken_rules
+from tickboard.functions.rows import broken_rules, computed_once
 from tickboard.operators.joins import broadcast_if_small, lookup_join
 from tickboard.schemas import CSV_LINE, PAIR_WIDTH, TICK
 from tickboard.session import checkpointed
@@ -56,13 +56,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     rules = F.when(F.size(fields) == len(TICK), broken_rules(field_rules)).otherwise(
         F.array(F.lit("field_count"))
     )
-    # Filters do not move through a generator, so later ones cannot repeat the parsing.
-    parsed = F.inline(F.array(F.struct(*TICK.names, rules.alias("rules"))))
     return (
         lines.select("*", split_fields(F.col("line_text")).alias("fields"))
         .select("*", F.struct(*texts).alias("text"))
         .select("*", *values)
-        .select(*lines.columns, parsed)
+        .select(*lines.columns, computed_once(*TICK.names, rules.alias("rules")))
     )
 
 
@@ -105,8 +103,8 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def violations(lines: DataFrame) -> DataFrame:
     """One row for each line and ``rule_name`` that would keep it out of the tick table."""
     parsed = checkpointed(parse_lines(lines).select("file_name", "line_no", "event_id", "rules"))
-    checked = mark_repeats(parsed)
-    return checked.select("file_name", "line_no", F.explode("rules").alias("rule_name"))
+    failed = mark_repeats(parsed).where(_fails())
+    return failed.select("file_name", "line_no", F.explode("rules").alias("rule_name"))
 
 
 def ledger(checked: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def salted_join(
     suspects = rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
     cores = rows.sparkSession.sparkContext.defaultParallelism
     salts = F.when(key_hash.isin(suspects), _SALTS_PER_CORE * cores).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    salted = rows.withColumn("_salt", F.zeroifnull(F.pmod(F.hash(*rows.columns), salts)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 

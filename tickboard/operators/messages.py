@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from tickboard.functions import json_fields
+from tickboard.functions.rows import computed_once
 from tickboard.schemas import RATE_MESSAGE, TOPIC_RECORD
 from tickboard.session import checkpointed
 
@@ -63,8 +64,6 @@ def decode(records: DataFrame) -> DataFrame:
         F.when(is_valid, "ok").when(F.col("object").isNull(), "bad_json").otherwise("bad_fields")
     )
     fields = [F.when(is_valid, F.col(name)).alias(name) for name in RATE_MESSAGE.names]
-    # Filters do not move through a generator, so later ones cannot repeat the parsing.
-    decoded = F.inline(F.array(F.struct(outcome.alias("outcome"), *fields)))
     return (
         records.select(*TOPIC_RECORD.names)
         .distinct()
@@ -73,7 +72,7 @@ def decode(records: DataFrame) -> DataFrame:
         .withColumns(readings)
         .withColumn("object", json_fields.sole_object(F.col("parsed"), text))
         .select("*", *values)
-        .select(*TOPIC_RECORD.names, decoded)
+        .select(*TOPIC_RECORD.names, computed_once(outcome.alias("outcome"), *fields))
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickboard.functions.rates import change_label, quote, round_rate
+from tickboard.functions.rows import computed_once
 from tickboard.operators.joins import lookup_join
 from tickboard.operators.report import report_columns, report_windows
 from tickboard.operators.series import lower_medians
@@ -26,20 +27,26 @@ def _is_far_from(usual: Column, limit_percent: int) -> Column:
 
 
 def with_neighbour_rates(ticks: DataFrame, reach: int = 5) -> DataFrame:
-    """Add ``neighbours``: the rates of the pair's ``reach`` ticks on either side, in time order.
+    """Add the rates of the pair's up to ``reach`` ticks on either side.
 
-    Where the pair's history ends first, the array holds nulls.
+    ``neighbours`` has them in time order, with nulls where the pair's history ends first.
+    ``ranked`` has them from the greatest down, then those nulls, and ``n_neighbours`` counts them.
     """
     series = by_pair(ticks)
     steps = [step for step in range(-reach, reach + 1) if step]
-    around = F.array(*[F.lead("rate", step).over(series.window()) for step in steps])
-    surrounded = series.with_neighbours({"neighbours": around}, before=reach, after=reach)
-    return surrounded.select(*ticks.columns, "neighbours")
+    rates = {f"_{n}": F.lead("rate", step).over(series.window()) for n, step in enumerate(steps)}
+    return series.with_neighbours(rates, before=reach, after=reach).select(
+        *ticks.columns,
+        F.array(*rates).alias("neighbours"),
+        F.sort_array(F.array(*rates), asc=False).alias("ranked"),
+        sum(F.isnotnull(name).cast("int") for name in rates).alias("n_neighbours"),
+    )
 
 
-def lower_median(values: Column) -> Column:
-    """The ``ceil(n / 2)``-th smallest of the ``n`` values of an array that holds no nulls."""
-    return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))
+def neighbour_quantile(share: float) -> Column:
+    """The ``ceil(share * n)``-th smallest of a tick's ``n`` neighbouring rates."""
+    n = F.col("n_neighbours")
+    return F.get("ranked", n - F.ceil(n * share).cast("int"))
 
 
 def rate_spikes(
@@ -48,9 +55,8 @@ def rate_spikes(
     """Usable ticks more than ``limit_percent`` away from the lower median of their neighbours."""
     return (
         with_neighbour_rates(usable(ticks), reach)
-        .withColumn("neighbours", F.array_compact("neighbours"))
-        .where(F.size("neighbours") >= min_neighbours)
-        .select(*TICK.names, lower_median(F.col("neighbours")).alias("neighbour_rate"))
+        .where(F.col("n_neighbours") >= min_neighbours)
+        .select(*TICK.names, computed_once(neighbour_quantile(0.5).alias("neighbour_rate")))
         .where(_is_far_from(F.col("neighbour_rate"), limit_percent))
     )
 

@@ -25,7 +25,6 @@ SLICE = "_slice"
 # There are never more slices than this, which bounds whatever is handed between them.
 MAX_SLICES = 32_768
 _ROWS_PER_SLICE = 1_000_000
-_MIN_ROWS_TO_SLICE = 2_000
 _SAMPLES_PER_SLICE = 256
 _MAX_SAMPLES = 16 * MAX_SLICES
 
@@ -125,6 +124,7 @@ class Series:
 
     def aggregate(self, descending: bool = False, **aggregates: Running) -> DataFrame:
         """Add a column for each running aggregate. ``descending`` reverses what is earlier."""
+        # This window holds one row per slice.
         slices = Window.partitionBy(*self.keys).orderBy(F.desc(SLICE) if descending else SLICE)
         totals = self.split_rows.groupBy(*self.keys, SLICE).agg(
             *[each.aggregate(each.value).alias(f"_{name}") for name, each in aggregates.items()]
@@ -231,8 +231,6 @@ def _key_hash(keys: Iterable[Column]) -> Column:
 def _sample(positions: DataFrame, keys: Sequence[str]) -> tuple[list[Row], int]:
     """A sorted sample of bounded size, and how many of its points make one slice."""
     size = positions.count()
-    if size < _MIN_ROWS_TO_SLICE:
-        return [], 1
     cores = positions.sparkSession.sparkContext.defaultParallelism
     slices = min(MAX_SLICES, cores * (1 + size // (cores * _ROWS_PER_SLICE)))
     wanted = min(_MAX_SAMPLES, slices * _SAMPLES_PER_SLICE)
