@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tickboard.functions import clock
 from tickboard.functions.rates import is_placed
-from tickboard.operators.ticks import by_pair
+
+_STEP_MS = 10_000
 
 # How many hours of evidence a broader norm counts for when a narrower one is estimated.
 _PRIOR_HOURS = 2
@@ -16,32 +17,47 @@ _PRIOR_HOURS = 2
 _LEAST_SPREAD = {"volume": 0.5, "zeros": 0.5, "pause": 0.05}
 
 
+def _quoted_hours(ticks: DataFrame) -> DataFrame:
+    """Ticks are merged in short steps before the shuffle, so pauses within a step go unseen."""
+    hour = F.col("hour_start")
+    in_hour = Window.partitionBy("hour_start", "currency_pair").orderBy("step")
+    until_end = clock.elapsed(F.max("last_time"), clock.shifted(hour, clock.HOUR_MS))
+    return (
+        ticks.where(is_placed())
+        .groupBy(clock.floor_to("event_time", _STEP_MS).alias("step"), "currency_pair")
+        .agg(
+            F.count("*").alias("n_ticks"),
+            F.count_if(F.col("rate") == 0).alias("n_zeros"),
+            F.min("event_time").alias("first_time"),
+            F.max("event_time").alias("last_time"),
+        )
+        .withColumn("hour_start", clock.floor_to("step", clock.HOUR_MS))
+        .withColumn("quiet_since", F.coalesce(F.lag("last_time").over(in_hour), hour))
+        .groupBy("currency_pair", "hour_start")
+        .agg(
+            F.sum("n_ticks").alias("n_ticks"),
+            F.sum("n_zeros").alias("n_zeros"),
+            F.greatest(F.max(clock.elapsed("quiet_since", "first_time")), until_end).alias(
+                "longest_pause_ms"
+            ),
+        )
+    )
+
+
 def hourly_activity(ticks: DataFrame) -> DataFrame:
     """Per pair and hour: ``n_ticks``, ``n_zeros`` and ``longest_pause_ms`` within the hour.
 
     Silent hours get rows too, unless the silence lasts over a week: the pair is then taken to have
     been withdrawn.
     """
-    hour, time = F.col("hour_start"), F.col("event_time")
-    hour_end = clock.shifted(hour, clock.HOUR_MS)
-    pause = F.greatest(F.max(time - F.greatest("previous_time", hour)), hour_end - F.max(time))
-    quoted = (
-        by_pair(ticks.where(is_placed()).withColumn("is_zero", F.col("rate") == 0))
-        .with_previous(previous_time="event_time")
-        .withColumn("hour_start", clock.floor_to(time, clock.HOUR_MS))
-        .groupBy("currency_pair", "hour_start")
-        .agg(
-            F.count("*").alias("n_ticks"),
-            F.count_if("is_zero").alias("n_zeros"),
-            pause.alias("longest_pause_ms"),
-        )
-    )
+    hour = F.col("hour_start")
     next_hour = F.lead(hour).over(Window.partitionBy("currency_pair").orderBy(hour))
     gap, step = F.col("gap"), F.lit(clock.HOUR_MS)
     silence = F.when(gap <= clock.WEEK_MS, gap - step).otherwise(0)
     when_silent = {"n_ticks": 0, "n_zeros": 0, "longest_pause_ms": clock.HOUR_MS}
     return (
-        quoted.withColumn("gap", clock.elapsed(hour, next_hour))
+        _quoted_hours(ticks)
+        .withColumn("gap", clock.elapsed(hour, next_hour))
         .withColumn("later", F.explode(F.sequence(F.lit(0), silence, step)))
         .select(
             "currency_pair",
