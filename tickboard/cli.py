@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import signal
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -69,12 +70,19 @@ _LOCATIONS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command in ``argv``."""
+    """Run the command in ``argv``. An interrupt or a termination signal stops its streams."""
     args = build_parser().parse_args(argv)
+    spark = build_session(f"tickboard {args.command}")
+    for stop in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(stop, signal.default_int_handler)
     try:
-        args.run(build_session(f"tickboard {args.command}"), args)
+        args.run(spark, args)
     except ConstraintViolation as violation:
         raise SystemExit(f"refused: {violation}") from violation
+    except KeyboardInterrupt:
+        raise SystemExit("stopped; the same command will carry on from here") from None
+    finally:
+        spark.stop()
 
 
 def build_parser() -> argparse.ArgumentParser:

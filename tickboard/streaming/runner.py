@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -48,8 +49,9 @@ def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
 
 def await_any(queries: Sequence[StreamingQuery]) -> None:
     """Wait until one of ``queries`` ends, and raise its error if it failed."""
-    while not any(query.awaitTermination(1) for query in queries):
-        continue
+    # Waiting in Python rather than in the JVM lets an interrupt through cleanly.
+    while not any(query.awaitTermination(0.001) for query in queries):
+        time.sleep(0.25)
 
 
 class StreamJob(ABC):
