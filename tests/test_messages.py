@@ -107,6 +107,7 @@ def test_polling_goes_on_after_a_failure(spark, tmp_path):
 
 
 def test_kafka_offsets_of_several_partitions_stay_apart_and_in_order(spark):
+    # A made-up address; nothing connects to it.
     topic = open_topic(spark, "kafka://broker.invalid:9092/rates?partitions=3")
     assert isinstance(topic, KafkaTopic)
     schema = "value binary, partition int, offset bigint, timestamp timestamp"
