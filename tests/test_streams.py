@@ -136,6 +136,12 @@ def test_only_a_new_label_changes_the_view(spark, tmp_path):
     )
 
 
+def test_the_view_of_a_silent_topic_is_an_empty_array(spark, tmp_path):
+    view = LiveView(spark, str(tmp_path / "view"))
+    view.drain(FolderTopic(spark, str(tmp_path / "topic")).subscribe(view.folder))
+    assert json.loads(Path(view.export_path).read_bytes()) == []
+
+
 def test_a_consumer_skips_the_backlog_only_on_its_first_start(spark, tmp_path):
     log = FolderTopic(spark, str(tmp_path / "topic"))
 
@@ -217,9 +223,9 @@ def test_each_refresh_reports_on_all_ticks_so_far(spark, odd_dir, tmp_path, desp
         refresh()
         assert_same_rows(target.read(), rate_change_report(frame(spark, seen)))
 
-    narrow = ReportSpec(lookback_ms=0)
-    refresh(narrow)
-    assert_same_rows(target.read(), rate_change_report(frame(spark, seen), narrow))
+    for other in (ReportSpec(lookback_ms=0), ReportSpec(active_ms=0)):
+        refresh(other)
+        assert_same_rows(target.read(), rate_change_report(frame(spark, seen), other))
 
 
 def test_a_pair_that_goes_quiet_keeps_its_last_row_on_the_board(spark, tmp_path):

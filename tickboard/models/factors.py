@@ -35,17 +35,17 @@ def return_factors(ticks: DataFrame, n_factors: int = 3, min_moves: int = 3) ->
         return no_rows(spark, _SCHEMA)
 
     scaled = F.struct("place", F.col("log_return") / F.col("length"))
-    vector = F.transform(
-        F.sequence(F.lit(1), F.lit(n_pairs)),
-        lambda place: F.col("sign") * F.coalesce(F.col("scaled")[place], F.lit(0.0)),
-    )
+    places = F.sequence(F.lit(1), F.lit(n_pairs))
+    dense = F.transform(places, lambda place: F.coalesce(F.col("scaled")[place], F.lit(0.0)))
+    both_signs = F.array("dense", F.transform("dense", lambda value: -value))
     # PCA centres its input. Giving it every hour with both signs makes the mean zero already.
     hours = (
         returns.join(pairs, "currency_pair")
         .groupBy("hour_start")
         .agg(F.map_from_entries(F.collect_list(scaled)).alias("scaled"))
-        .withColumn("sign", F.explode(F.lit([1.0, -1.0])))
-        .select(array_to_vector(vector).alias("returns"))
+        .select(dense.alias("dense"))
+        .select(F.explode(both_signs).alias("signed"))
+        .select(array_to_vector(F.col("signed")).alias("returns"))
     )
     model = PCA(k=min(n_factors, n_pairs), inputCol="returns").fit(checkpointed(hours))
 

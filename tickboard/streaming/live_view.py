@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tickboard.operators import gate, messages
 from tickboard.session import checkpointed
 from tickboard.sources.exports import export_view
 from tickboard.sources.log import Log
 from tickboard.sources.table import Table
-from tickboard.streaming.runner import StreamJob
+from tickboard.streaming.runner import CONTINUOUSLY, StreamJob
 
 
 class LiveView(StreamJob):
@@ -25,6 +26,11 @@ class LiveView(StreamJob):
         self._view = Table(spark, f"{folder}/view", gate.VIEW_SCHEMA)
         self._quarantine = Log(spark, f"{folder}/quarantine", messages.INVALID_SCHEMA)
 
+    def start(self, source: DataFrame, every: str | None = CONTINUOUSLY) -> StreamingQuery:
+        """Export the view as it stands, so readers find it before any message, and start."""
+        export_view(self.read(), self.export_path)
+        return super().start(source, every)
+
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Fold the batch into the view. Entries hold their offsets, so a replay changes nothing."""
         decoded = checkpointed(messages.decode(batch))

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickboard.operators.report import pair_marks, report_from_marks
-from tickboard.schemas import REPORT
-from tickboard.session import checkpointed, no_rows
 from tickboard.settings import EVERY_MINUTE, ReportSpec
+from tickboard.sources.table import Table
 from tickboard.streaming.runner import start_stream
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -41,17 +40,23 @@ def start_refresh(
     Each refresh reads only the new ticks. The state is one row per pair and counts a tick however
     late it is. It depends on the close, so a new close gets new state and reads the stream afresh.
     """
-    spark = ticks.sparkSession
-    if not target.exists:
-        target.deliver(no_rows(spark, REPORT))
+    spark, marks = ticks.sparkSession, pair_marks(ticks, spec)
+    opens, closes = spec.close_window
+    folder = f"{state_folder}/close-{opens}-{closes}"
+    saved = Table(spark, f"{folder}/marks", marks.schema)
 
-    def refresh(marks: DataFrame, _batch_id: int) -> None:
-        target.deliver(report_from_marks(checkpointed(marks), spec))
+    def deliver() -> None:
+        target.deliver(report_from_marks(saved.read(), spec))
 
-    opens, closes = spec.close_window
-    checkpoint = f"{state_folder}/close-{opens}-{closes}"
+    def refresh(batch: DataFrame, _batch_id: int) -> None:
+        saved.replace(batch)
+        deliver()
+
+    # A stream runs no batch until a tick arrives, so the first delivery is from the saved marks.
+    if saved.exists or not target.exists:
+        deliver()
     with _one_partition_per_core(spark):
-        return start_stream(pair_marks(ticks, spec), refresh, checkpoint, every, "complete")
+        return start_stream(marks, refresh, f"{folder}/checkpoint", every, "complete")
 
 
 @contextmanager
