@@ -160,5 +160,13 @@ def test_a_report_opens_only_the_days_that_matter(spark, tmp_path):
     ticks = [tick(day, day * DAY, "A", day + 1) for day in range(10)]
     tick_table(spark, str(tmp_path)).replace(frame(spark, ticks))
     needed = read_ticks(spark, str(tmp_path), ReportSpec())
-    assert len(needed.inputFiles()) == 3
+    assert len(needed.inputFiles()) == 2
     assert_same_rows(report.rate_change_report(needed), [("A", Decimal(10), "900.000%")])
+
+
+def test_narrowing_is_safe_when_the_last_file_holds_only_late_ticks(spark, tmp_path):
+    table = tick_table(spark, str(tmp_path))
+    table.append(frame(spark, ON_THE_EDGES))
+    table.append(frame(spark, [tick(23, -600_000, "LATE", 1)]))
+    needed = read_ticks(spark, str(tmp_path), ReportSpec())
+    assert_same_rows(report.rate_change_report(needed), EDGE_REPORT)

@@ -59,7 +59,7 @@ def topic_subscribe_latest(
     data_dir: str,
     joins_at: datetime = datetime(2024, 3, 1, tzinfo=timezone.utc),
 ) -> DataFrame:
-    """The view of a consumer that subscribed at the newest offset when the time was `joins_at`."""
+    """The view of a consumer that joined at the newest offset, by default on 1 March 2024."""
     workspace = Workspace(spark, scratch_folder(spark, "late-consumer"))
     log, offset = read_table(spark, data_dir, "rate_messages"), F.col("msg_offset")
     newest = log.where(F.col("sent_at") < joins_at).agg(F.max(offset)).first()[0]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickboard.functions import clock
 from tickboard.schemas import TICK
@@ -20,8 +23,8 @@ def tick_table(spark: SparkSession, path: str) -> Table:
 def read_ticks(spark: SparkSession, path: str, report: ReportSpec | None = None) -> DataFrame:
     """Read a tick table, or plain Parquet files of ticks.
 
-    Given a ``report``, the days of a tick table that cannot affect it are not even listed, so a
-    refresh costs the same however long the history is.
+    Given a ``report``, a tick table is narrowed to about its two windows. Other days are not even
+    listed, so a refresh costs the same however long the history is.
     """
     table = tick_table(spark, path)
     if not table.exists:
@@ -29,8 +32,17 @@ def read_ticks(spark: SparkSession, path: str, report: ReportSpec | None = None)
     dates = table.partitions - {None}
     if report is None or not dates:
         return table.read()
-    maybe_active = day_start(max(dates)) - report.active_ms, clock.LATEST_MS
-    return table.read(TimeSpans((report.close_window, maybe_active)))
+    maybe_active = _a_late_time(table, max(dates)) - report.active_ms, clock.LATEST_MS
+    return table.read_around(TimeSpans((report.close_window, maybe_active)))
+
+
+def _a_late_time(table: Table, day: date) -> int:
+    """The newest time in the day's last file. The anchor is no earlier, and usually the same."""
+    start = day_start(day)
+    ticks = table.read(TimeSpans(((start, start),)))
+    last_file = max(ticks.inputFiles()).rpartition("/")[2]
+    in_last_file = ticks.where(F.col("_metadata.file_name") == last_file)
+    return in_last_file.agg(F.max("event_time")).first()[0]
 
 
 def stream_ticks(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
