@@ -49,12 +49,14 @@ def deadband_updates(ticks: DataFrame, threshold: Fraction = Fraction(1, 10_000)
         raise ValueError("threshold must be above 0 and at most 1/4")
     band = Band(Fraction(threshold))
     series = by_pair(usable(ticks).select(*TICK.names))
-    entries = (
+    outcomes = (
         series.distribute(series.split_rows)
         .sortWithinPartitions(*_PART, *series.order)
         .mapInArrow(partial(_describe_slices, band=band), from_arrow_schema(_OUTCOMES))
-        .groupBy("currency_pair")
-        .applyInArrow(lambda slices: _chain_slices(slices, band), from_arrow_schema(_ENTRIES))
+    )
+    # A pair's group holds one row per slice, not its ticks.
+    entries = outcomes.groupBy("currency_pair").applyInArrow(
+        lambda slices: _chain_slices(slices, band), from_arrow_schema(_ENTRIES)
     )
     in_order = series.hand_over(entries).sortWithinPartitions(*_PART, *series.order)
     return in_order.mapInArrow(partial(_thin, band=band), _UPDATES)
@@ -67,6 +69,7 @@ class Band:
         self._numerator, self._denominator = threshold.as_integer_ratio()
 
     def width(self, shown: int) -> int:
+        """The least distance from ``shown`` at which a tick is kept."""
         return -(-abs(shown) * self._numerator // self._denominator)
 
     def edges(self, shown: int | None) -> tuple[int, int]:
@@ -81,7 +84,7 @@ class _Course:
     """One way the thinning may go. Courses that keep the same tick are alike from then on."""
 
     def __init__(self) -> None:
-        self.kept = 0
+        self.kept = self.shown = self.low = self.high = 0
         self.continues_as: _Course | None = None
 
     def keep(self, rate: int, band: Band) -> None:
@@ -140,6 +143,7 @@ def _describe_slices(batches: Iterator[pa.RecordBatch], band: Band) -> Iterator[
 
 
 def _chain_slices(slices: pa.Table, band: Band) -> pa.Table:
+    """Follow a pair through its slices to find what each of them begins with."""
     entries, shown, kept = [], None, 0
     for part in slices.sort_by(SLICE).to_pylist():
         entries.append({**part, "shown": shown, "kept_before": kept})
@@ -151,6 +155,7 @@ def _chain_slices(slices: pa.Table, band: Band) -> pa.Table:
 
 
 def _thin(batches: Iterator[pa.RecordBatch], band: Band) -> Iterator[pa.RecordBatch]:
+    """Thin each slice of each pair, going on from the rate and count handed over to it."""
     for part, pieces in _parts(batches, _ENTRIES.names):
         low, high = band.edges(None if part["shown"] is None else int(part["shown"]))
         count = part["kept_before"] or 0
