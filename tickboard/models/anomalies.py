@@ -55,8 +55,10 @@ def hourly_activity(ticks: DataFrame) -> DataFrame:
     gap, step = F.col("gap"), F.lit(clock.HOUR_MS)
     silence = F.when(gap <= clock.WEEK_MS, gap - step).otherwise(0)
     when_silent = {"n_ticks": 0, "n_zeros": 0, "longest_pause_ms": clock.HOUR_MS}
+    # Few bytes go in and much work follows, so the pairs are spread by cores and not by size.
     return (
         _quoted_hours(ticks)
+        .repartition(ticks.sparkSession.sparkContext.defaultParallelism, "currency_pair")
         .withColumn("gap", clock.elapsed(hour, next_hour))
         .withColumn("later", F.explode(F.sequence(F.lit(0), silence, step)))
         .select(
