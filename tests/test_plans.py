@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import CLOSE, assert_same_rows, run_sql, tick, write_dataset
+from tickboard.functions.clock import EARLIEST_MS, LATEST_MS
 from tickboard.plans import all_plans, plain_sql
 
 PLANS = all_plans()
@@ -21,3 +22,22 @@ def test_plan_gives_what_its_sql_says(spark, request, name, dataset):
 @pytest.mark.parametrize("name", sorted(set(PLANS) - set(WITH_SQL)))
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert PLANS[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "multi_market_close_report",
+        "hourly_report_backfill",
+        "rate_bars",
+        "time_weighted_rates",
+        "feed_outages",
+        "stream_active_sessions",
+        "pair_dropout_forecast",
+        "feed_anomaly_scores",
+    ],
+)
+def test_times_at_the_ends_of_the_range_fail_no_job(spark, tmp_path, name):
+    times = [EARLIEST_MS, EARLIEST_MS + 4_000_000, CLOSE, LATEST_MS - 4_000_000, LATEST_MS]
+    ticks = [tick(n, time - CLOSE, "AAABBB", n + 1) for n, time in enumerate(times)]
+    assert PLANS[name](spark, write_dataset(tmp_path, ticks=ticks)).toArrow().num_columns > 0

@@ -80,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     except ConstraintViolation as violation:
         raise SystemExit(f"refused: {violation}") from violation
     except KeyboardInterrupt:
-        raise SystemExit("stopped; the same command will carry on from here") from None
+        raise SystemExit("stopped") from None
     finally:
         spark.stop()
 
