@@ -34,6 +34,11 @@ class SharedPath:
         """The folder that holds this path."""
         return SharedPath(self._spark, self._files.makeQualified(self._path).getParent().toString())
 
+    @property
+    def qualified(self) -> str:
+        """This path with its scheme, so that it means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     @property
     def depth(self) -> int:
         """How many names the absolute form of this path has."""
