@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickboard.functions import clock
@@ -39,19 +39,23 @@ class TopicHealth(StreamJob):
         self._seen.append(arrived.join(self._seen.read_around(spans), "msg_offset", "left_anti"))
 
         nearby = self._seen.read_around(spans.widened(self._reach_ms, self._reach_ms))
-        affected = spans.widened(before_ms=self._reach_ms).may_hold("window_start")
-        self._windows.upsert(self._count(nearby).where(affected), ["window_start"])
+        affected = arrived.select("minute").distinct().select(self._window_starts())
+        recounted = self._count(nearby).join(affected, "window_start", "left_semi")
+        self._windows.upsert(recounted, ["window_start"])
 
     def read(self) -> DataFrame:
         """The windows that hold a message."""
         return self._windows.read()
 
-    def _count(self, seen: DataFrame) -> DataFrame:
+    def _window_starts(self) -> Column:
         starts = F.sequence(F.col("minute") - self._reach_ms, "minute", F.lit(clock.MINUTE_MS))
+        return F.explode(starts).alias("window_start")
+
+    def _count(self, seen: DataFrame) -> DataFrame:
         return (
             seen.groupBy("minute", "ccy_couple")
             .agg(F.count("*").alias("n"), F.sum("payload_bytes").alias("payload_bytes"))
-            .withColumn("window_start", F.explode(starts))
+            .select("*", self._window_starts())
             .groupBy("window_start")
             .agg(
                 F.sum("n").alias("n_messages"),
