@@ -24,6 +24,12 @@ LATEST_MS = 2**63 - 1
 _CALENDAR_START_MS = -2_208_988_800_000
 _CALENDAR_END_MS = 253_370_764_799_999
 
+# Dates and weekdays repeat after 400 years.
+_CYCLE_MS = 146_097 * DAY_MS
+
+# From 1973 through 2099. Times of those years in seconds lie below, and in microseconds above.
+_PLAUSIBLE_MS = (10**11, 4_102_444_799_999)
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -97,6 +103,25 @@ def close_time(date: Column | str, market: Market = NEW_YORK) -> Column:
     return F.unix_millis(F.to_utc_timestamp(F.timestamp_millis(wall_clock), market.zone))
 
 
+def next_close(ms: Column | str, market: Market = NEW_YORK) -> Column:
+    """Epoch milliseconds of the first close at or after ``ms``, even outside the market calendar.
+
+    Later times follow its 400-year cycle. Earlier ones keep the clock of its first days.
+    """
+    ms, first_day = _column(ms), _CALENDAR_START_MS + 2 * DAY_MS
+    twin = (
+        F.when(ms > _CALENDAR_END_MS, _CYCLE_MS + F.pmod(ms, F.lit(_CYCLE_MS)))
+        .when(ms < _CALENDAR_START_MS, first_day + F.pmod(ms, F.lit(DAY_MS)))
+        .otherwise(ms)
+    )
+    return F.try_add(ms, close_time(trading_day(twin, market), market) - twin)
+
+
+def is_plausible(ms: Column | str) -> Column:
+    """Whether ``ms`` can be the time of a real quote, and not one given in another unit."""
+    return _column(ms).between(*_PLAUSIBLE_MS)
+
+
 def last_weekday_close(ms: Column | str, market: Market = NEW_YORK) -> Column:
     """The date of the latest Monday-to-Friday close strictly before ``ms``."""
     previous = F.date_sub(trading_day(ms, market), 1)

@@ -22,6 +22,7 @@ def _table_for(rows: DataFrame, path: str, time_column: str | None = None) -> Ta
 
 def write_closes(ticks: DataFrame, path: str, market: Market = NEW_YORK) -> DataFrame:
     """Each pair's close for every date. Changes are taken across old and new dates alike."""
+    ticks = closes.near_closes(ticks, market)
     fresh = closes.close_rates(ticks, market)
     table = _table_for(closes.with_previous_close(fresh), path)
     kept = table.read().join(closes.close_dates(ticks, market), "close_date", "left_anti")
@@ -31,6 +32,7 @@ def write_closes(ticks: DataFrame, path: str, market: Market = NEW_YORK) -> Data
 
 def write_hourly_reports(ticks: DataFrame, path: str, market: Market = NEW_YORK) -> DataFrame:
     """The report of every hour. ``ticks`` must reach back to the close before the first hour."""
+    ticks = checkpointed(history.deciding_ticks(ticks, market))
     reports = history.hourly_reports(ticks, market)
     table = _table_for(reports, path, "run_time")
     table.upsert(reports, ["run_time"], scope=history.runs(ticks, clock.HOUR_MS))

@@ -9,7 +9,6 @@ from tickboard.functions import clock
 from tickboard.functions.rates import has_price, is_placed, quote
 from tickboard.operators.series import Series, max_before
 from tickboard.operators.ticks import anchor_time, by_pair, is_active, usable
-from tickboard.session import checkpointed
 from tickboard.settings import ACTIVE_MS, NEW_YORK, Market, ReportSpec
 
 
@@ -143,19 +142,16 @@ def feed_outages(
 
     Reports cannot show these: while no tick comes the anchor stands still, and every pair that was
     active stays so. A silence that covers a weekday's close window leaves all without a baseline.
+
+    A silence is a jump of the anchor as ticks arrive, in id order. A late tick therefore neither
+    ends nor splits one. Times in the wrong unit are left out, as they say nothing about the feed.
     """
-    # No silence that long fits inside one step.
-    steps = checkpointed(
-        ticks.where(F.col("event_time").isNotNull())
-        .groupBy(clock.floor_to("event_time", limit_ms))
-        .agg(F.min("event_time").alias("end_time"), F.max("event_time").alias("last_time"))
-        .select("end_time", "last_time")
-    )
+    timed = ticks.where(clock.is_plausible("event_time")).select("event_id", "event_time")
     close = clock.close_time(clock.last_weekday_close("end_time", market), market)
     return (
-        Series(steps, [], ["end_time"])
-        .with_previous(start_time="last_time")
-        .select("start_time", "end_time")
+        Series(timed, [], ["event_id"])
+        .aggregate(start_time=max_before(F.col("event_time")))
+        .select("start_time", F.col("event_time").alias("end_time"))
         .withColumn("silent_ms", clock.elapsed("start_time", "end_time"))
         .where(F.col("silent_ms") > limit_ms)
         .withColumn("misses_close", F.col("start_time") < close - market.lookback_ms)

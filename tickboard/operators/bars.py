@@ -52,14 +52,36 @@ def bar_values() -> list[Column]:
     ]
 
 
+def minute_bars(ticks: DataFrame) -> DataFrame:
+    """Each pair's bar for every UTC minute, from its ``bar_start``."""
+    minute = clock.floor_to("event_time", clock.MINUTE_MS).alias("bar_start")
+    return build_bars(ticks, minute).select("currency_pair", "bar_start", *bar_values())
+
+
+def restated_bars(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The minute bars that were ``added``, ``changed`` or ``removed``, with their new values."""
+    keys = ["currency_pair", "bar_start"]
+    values = F.struct(*after.drop(*keys).columns)
+    old, new = before.select(*keys, values.alias("old")), after.select(*keys, values.alias("new"))
+    outcome = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
+    differing = old.join(new, keys, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    return differing.select(
+        *keys,
+        outcome.alias("outcome"),
+        "new.*",
+        F.col("old.close_rate").alias("old_close_rate"),
+        F.col("old.n_ticks").alias("old_n_ticks"),
+    )
+
+
 def hour_and_day_bars(ticks: DataFrame, market: Market = NEW_YORK) -> DataFrame:
     """Bars of ``grain`` ``hour`` and ``day``, each including its ``bar_end``.
 
     Days end at the market's close, which must fall on a whole UTC hour: they are rolled up from
-    the hours, so the ticks are read once.
+    the hours, so the ticks are read once. Only a bar whose end fits no bigint is left out.
     """
     hours = build_bars(ticks, clock.ceil_to("event_time", clock.HOUR_MS).alias("hour_end"))
-    day_end = clock.close_time(clock.trading_day("hour_end", market), market)
+    day_end = clock.next_close("hour_end", market)
     ends = F.create_map(F.lit("hour"), F.col("hour_end"), F.lit("day"), day_end)
     parts = hours.select("*", F.explode(ends).alias("grain", "bar_end"))
     return merge_bars(parts.where(F.col("bar_end").isNotNull()), "bar_end", "grain").select(

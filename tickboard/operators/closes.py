@@ -6,7 +6,7 @@ the number of ticks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickboard.functions import clock
@@ -15,6 +15,20 @@ from tickboard.operators.joins import lookup_join
 from tickboard.operators.ticks import newest_per_pair, usable
 from tickboard.session import checkpointed
 from tickboard.settings import NEW_YORK, Market
+from tickboard.sources.spans import UNDATED_TIMES, TimeSpans, partition_date
+
+
+def near_closes(ticks: DataFrame, market: Market = NEW_YORK) -> DataFrame:
+    """At least the ticks of all close windows, picked by time bounds that reach the file scan.
+
+    A test of each tick's local time cannot skip any data. This finds the dates that hold ticks
+    from the time column alone, and converts their closes instead.
+    """
+    days = ticks.select(partition_date("event_time").alias("day")).distinct().dropna()
+    nearby = days.select(F.explode(F.array(*(F.date_add("day", n) for n in range(-1, 3)))))
+    closes = {row[0] for row in nearby.select(clock.close_time("col", market)).collect()}
+    windows = TimeSpans(tuple((close - market.lookback_ms, close) for close in closes))
+    return (windows | UNDATED_TIMES).rows_within(ticks, "event_time")
 
 
 def _closing_ticks(ticks: DataFrame, market: Market) -> DataFrame:
@@ -22,6 +36,12 @@ def _closing_ticks(ticks: DataFrame, market: Market) -> DataFrame:
     return at_close.withColumn("close_date", clock.trading_day("event_time", market))
 
 
+def _day_or_last(market: Market) -> Column:
+    """A tick's trading day. A time beyond the calendar is still after every close."""
+    beyond = F.when(F.col("event_time") > 0, F.expr("DATE '9999-12-31'"))
+    return F.coalesce(clock.trading_day("event_time", market), beyond)
+
+
 def _by_date() -> WindowSpec:
     return Window.partitionBy("currency_pair").orderBy("close_date")
 
@@ -72,7 +92,7 @@ def change_since_close(ticks: DataFrame, market: Market = NEW_YORK) -> DataFrame
 
     All ticks of a pair's trading day share one baseline, so this is a lookup and not a range join.
     """
-    dated = usable(ticks).withColumn("day", clock.trading_day("event_time", market))
+    dated = usable(ticks).withColumn("day", _day_or_last(market))
     earlier_days = (
         Window.partitionBy("currency_pair")
         .orderBy("day")
@@ -105,9 +125,7 @@ def restatements(ticks: DataFrame, market: Market = NEW_YORK) -> DataFrame:
     Ticks arrive in id order. A date's cut is the first tick of any later trading day;
     ``first_rate`` is the close as it stood at the cut and ``final_rate`` is what it became.
     """
-    # A time beyond the calendar is still after every close.
-    beyond = F.when(F.col("event_time") > 0, F.expr("DATE '9999-12-31'"))
-    day = F.coalesce(clock.trading_day("event_time", market), beyond).alias("close_date")
+    day = _day_or_last(market).alias("close_date")
     # This window holds one row per date.
     later_days = Window.orderBy(F.desc("close_date")).rowsBetween(Window.unboundedPreceding, -1)
     cuts = (

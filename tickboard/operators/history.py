@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickboard.functions import clock
+from tickboard.functions.rates import is_usable
 from tickboard.operators.closes import close_rates
 from tickboard.operators.report import baseline_rates, report_columns
 from tickboard.operators.ticks import is_active, newest_per_pair, usable
+from tickboard.schemas import TICK
 from tickboard.settings import ACTIVE_MS, NEW_YORK, Market, ReportSpec
 
 
@@ -24,6 +26,22 @@ def runs(ticks: DataFrame, period_ms: int) -> DataFrame:
     )
 
 
+def deciding_ticks(ticks: DataFrame, market: Market = NEW_YORK) -> DataFrame:
+    """The few ticks from which all hourly reports follow, found in one scan.
+
+    Of each pair and hour, they are the newest usable tick, the newest in a close window, and the
+    newest unusable one, which may still be the hour's anchor.
+    """
+    at_close = clock.in_close_window("event_time", market)
+    newest = newest_per_pair(
+        ticks,
+        run_time=_run_time(clock.HOUR_MS),
+        is_usable=is_usable(),
+        close_date=F.when(at_close, clock.trading_day("event_time", market)),
+    )
+    return newest.select(*TICK.names)
+
+
 def hourly_reports(
     ticks: DataFrame, market: Market = NEW_YORK, active_ms: int = ACTIVE_MS
 ) -> DataFrame:

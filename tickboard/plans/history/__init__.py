@@ -18,7 +18,8 @@ def daily_close_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each date's ten biggest risers and fallers from close to close."""
-    return closes.top_movers(closes.close_rates(read_table(spark, data_dir, "ticks")))
+    ticks = closes.near_closes(read_table(spark, data_dir, "ticks"))
+    return closes.top_movers(closes.close_rates(ticks))
 
 
 def close_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

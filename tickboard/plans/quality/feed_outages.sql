@@ -1,7 +1,9 @@
 WITH silences AS (
-    SELECT lag(event_time) OVER (ORDER BY event_time) AS start_time, event_time AS end_time,
-        end_time - start_time AS silent_ms
+    SELECT max(event_time) OVER (ORDER BY event_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            AS start_time,
+        event_time AS end_time, end_time - start_time AS silent_ms
     FROM ticks
+    WHERE event_time BETWEEN 100000000000 AND 4102444799999
     QUALIFY silent_ms > 300000
 ), days_before AS (
     SELECT *, epoch_ms(end_time)::DATE - unnest(range(7))::INT AS day,

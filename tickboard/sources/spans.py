@@ -44,6 +44,12 @@ class TimeSpans:
         ranges = sorted((first, last) for _, first, last, _ in partitions if first is not None)
         return cls(tuple(ranges), any(has_null for *_, has_null in partitions))
 
+    @classmethod
+    def touching(cls, partitions: set[date | None]) -> TimeSpans:
+        """Spans that touch just these partitions."""
+        starts = sorted(map(day_start, partitions - {None}))
+        return cls(tuple((start, start + clock.DAY_MS - 1) for start in starts), None in partitions)
+
     def __bool__(self) -> bool:
         return bool(self.ranges) or self.has_null
 
@@ -69,10 +75,28 @@ class TimeSpans:
     def may_hold(self, start: str, end: str | None = None) -> Column:
         """A filter for the file scan that passes at least the rows that meet one of the ranges.
 
-        A row is an instant, or an interval from ``start`` to ``end``.
+        A row is an instant, or an interval from ``start`` to ``end``. The filter may pass other
+        rows too, so it only serves to skip data and must never decide a result.
         """
         ranges = self.ranges
         if len(ranges) > _MAX_RANGES_IN_A_FILTER:
             ranges = [(min(first for first, _ in ranges), max(last for _, last in ranges))]
         meets = [(F.col(end or start) >= first) & (F.col(start) <= last) for first, last in ranges]
         return reduce(operator.or_, meets, F.isnull(start) if self.has_null else F.lit(False))
+
+    def rows_within(self, rows: DataFrame, time: str) -> DataFrame:
+        """Exactly the rows within the ranges, of which there must be some.
+
+        Many ranges are shared among several scans, so that each one's filter stays exact.
+        """
+        apart: list[tuple[int, int]] = []
+        for first, last in sorted(self.ranges):
+            if apart and first <= apart[-1][1]:
+                first, last = apart[-1][0], max(last, apart.pop()[1])
+            apart.append((first, last))
+        step = _MAX_RANGES_IN_A_FILTER
+        shares = (TimeSpans(tuple(apart[at : at + step])) for at in range(0, len(apart), step))
+        return reduce(lambda a, b: a.union(b), (rows.where(each.may_hold(time)) for each in shares))
+
+
+UNDATED_TIMES = TimeSpans(((clock.EARLIEST_MS, -1), (_LAST_DATED_MS + 1, clock.LATEST_MS)))
