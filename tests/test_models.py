@@ -210,3 +210,27 @@ def test_anomaly_scores_cover_every_placed_tick(spark, odd_dir):
     assert sum(row.n_ticks for row in rows) == len(placed)
     assert len({row[:2] for row in rows}) == len(rows)
     assert all(0 <= row.score < math.inf for row in rows)
+
+
+def test_long_and_final_silences_are_scored(spark):
+    hours = {"STEADY": range(700), "PAUSED": [*range(300), *range(492, 700)], "DEAD": range(650)}
+    quoted = [(pair, hour) for pair, own in hours.items() for hour in own for _ in range(6)]
+    ticks = [tick(n, h * HOUR + n % 6 * 10 * MINUTE, pair, 1) for n, (pair, h) in enumerate(quoted)]
+    ticks.append(tick(-1, CLOSE // 1000 - CLOSE, "STEADY", 1))
+    rows = anomalies.score_hours(frame(spark, ticks)).collect()
+    silent = [row for row in rows if row.n_ticks == 0]
+    assert len(rows) == 3 * 700 + 1 and sum(row.is_mistimed for row in rows) == 1
+    assert len(silent) == 192 + 50 and min(row.score for row in silent) > 1
+
+
+def test_pauses_are_exact_in_a_busy_hour(spark):
+    times = sorted(random.Random(0).sample(range(HOUR), 9_000))
+    ticks = [tick(n, time, "A", 1) for n, time in enumerate(times)]
+    (row,) = anomalies.hourly_activity(frame(spark, ticks)).collect()
+    assert row.longest_pause_ms == np.diff([0, *times, HOUR]).max()
+
+
+def test_the_solver_settles_after_restarts_on_crowded_eigenvalues():
+    diagonal = np.linspace(1, 0, 1_500)
+    values, vectors = factors.leading_eigenvectors(lambda v: diagonal[:, None] * v, 1_500, 3)
+    assert values == pytest.approx(diagonal[:3]) and np.allclose(abs(vectors[:3]), np.eye(3))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tickboard.functions import clock
 from tickboard.functions.rates import is_placed
-
-_STEP_MS = 10_000
+from tickboard.operators.ticks import anchor_time, by_pair
 
 # How many hours of evidence a broader norm counts for when a narrower one is estimated.
 _PRIOR_HOURS = 2
@@ -17,29 +16,24 @@ _PRIOR_HOURS = 2
 _LEAST_SPREAD = {"volume": 0.5, "zeros": 0.5, "pause": 0.05}
 
 
+def _of_pair(*alike: str) -> WindowSpec:
+    """A pair's hours that are ``alike``. Mistimed ones stay apart, so that they set no norm."""
+    return Window.partitionBy("currency_pair", "is_mistimed", *alike)
+
+
 def _quoted_hours(ticks: DataFrame) -> DataFrame:
-    """Ticks are merged in short steps before the shuffle, so pauses within a step go unseen."""
     hour = F.col("hour_start")
-    in_hour = Window.partitionBy("hour_start", "currency_pair").orderBy("step")
-    until_end = clock.elapsed(F.max("last_time"), clock.shifted(hour, clock.HOUR_MS))
+    pause = clock.elapsed(F.greatest("previous_time", hour), "event_time")
+    until_end = clock.elapsed(F.max("event_time"), clock.shifted(hour, clock.HOUR_MS))
     return (
-        ticks.where(is_placed())
-        .groupBy(clock.floor_to("event_time", _STEP_MS).alias("step"), "currency_pair")
+        by_pair(ticks.where(is_placed()))
+        .with_previous(previous_time="event_time")
+        .withColumn("hour_start", clock.floor_to("event_time", clock.HOUR_MS))
+        .groupBy("currency_pair", "hour_start")
         .agg(
             F.count("*").alias("n_ticks"),
             F.count_if(F.col("rate") == 0).alias("n_zeros"),
-            F.min("event_time").alias("first_time"),
-            F.max("event_time").alias("last_time"),
-        )
-        .withColumn("hour_start", clock.floor_to("step", clock.HOUR_MS))
-        .withColumn("quiet_since", F.coalesce(F.lag("last_time").over(in_hour), hour))
-        .groupBy("currency_pair", "hour_start")
-        .agg(
-            F.sum("n_ticks").alias("n_ticks"),
-            F.sum("n_zeros").alias("n_zeros"),
-            F.greatest(F.max(clock.elapsed("quiet_since", "first_time")), until_end).alias(
-                "longest_pause_ms"
-            ),
+            F.greatest(F.max(pause), until_end).alias("longest_pause_ms"),
         )
     )
 
@@ -47,20 +41,21 @@ def _quoted_hours(ticks: DataFrame) -> DataFrame:
 def hourly_activity(ticks: DataFrame) -> DataFrame:
     """Per pair and hour: ``n_ticks``, ``n_zeros`` and ``longest_pause_ms`` within the hour.
 
-    Silent hours get rows too, unless the silence lasts over a week: the pair is then taken to have
-    been withdrawn.
+    A pair has a row for every hour from its first through the feed's newest, however long it is
+    silent. Ticks timed in the wrong unit get rows marked ``is_mistimed``, and begin no silence.
     """
-    hour = F.col("hour_start")
-    next_hour = F.lead(hour).over(Window.partitionBy("currency_pair").orderBy(hour))
-    gap, step = F.col("gap"), F.lit(clock.HOUR_MS)
-    silence = F.when(gap <= clock.WEEK_MS, gap - step).otherwise(0)
+    hour, step = F.col("hour_start"), F.lit(clock.HOUR_MS)
+    newest = anchor_time(ticks.where(clock.is_plausible("event_time")))
+    last_silent = F.coalesce(F.lead(hour).over(_of_pair().orderBy(hour)) - step, newest)
+    silence = F.when(F.col("is_mistimed"), 0).otherwise(last_silent - hour)
     when_silent = {"n_ticks": 0, "n_zeros": 0, "longest_pause_ms": clock.HOUR_MS}
     # Few bytes go in and much work follows, so the pairs are spread by cores and not by size.
     return (
         _quoted_hours(ticks)
         .repartition(ticks.sparkSession.sparkContext.defaultParallelism, "currency_pair")
-        .withColumn("gap", clock.elapsed(hour, next_hour))
-        .withColumn("later", F.explode(F.sequence(F.lit(0), silence, step)))
+        .withColumn("is_mistimed", ~clock.is_plausible(hour).eqNullSafe(True))
+        .withColumn("silence", silence)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "silence", step)))
         .select(
             "currency_pair",
             (hour + F.col("later")).alias("hour_start"),
@@ -68,6 +63,7 @@ def hourly_activity(ticks: DataFrame) -> DataFrame:
                 F.when(F.col("later") == 0, F.col(name)).otherwise(value).alias(name)
                 for name, value in when_silent.items()
             ],
+            "is_mistimed",
         )
     )
 
@@ -78,9 +74,8 @@ def _norm(value: Column, weight: Column) -> Column:
     It is that of the same time of week. While there are few weeks, it leans on the same time of
     day, which in turn leans on all hours. The windows hold one row per pair and hour.
     """
-    pair = Window.partitionBy("currency_pair")
-    time_of_day = Window.partitionBy("currency_pair", "is_weekend", "hour_of_day")
-    time_of_week = Window.partitionBy("currency_pair", "is_weekend", "hour_of_day", "weekday")
+    pair, time_of_day = _of_pair(), _of_pair("is_weekend", "hour_of_day")
+    time_of_week = _of_pair("is_weekend", "hour_of_day", "weekday")
 
     def others(of: Column, peers: WindowSpec) -> Column:
         return F.sum(of).over(peers) - of
@@ -113,7 +108,7 @@ def score_hours(ticks: DataFrame) -> DataFrame:
     ``score`` is the largest departure and ``signal`` names it. Volume counts in both directions,
     zeros and pauses only when there is too much of them.
     """
-    n_ticks, pair = F.col("n_ticks"), Window.partitionBy("currency_pair")
+    n_ticks, pair = F.col("n_ticks"), _of_pair()
     # Square roots give counts the same spread in quiet and in busy hours.
     departures = {
         "volume": F.sqrt(n_ticks) - F.sqrt("expected_ticks"),

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +16,19 @@ from tickboard.session import checkpointed, no_rows
 
 _SCHEMA = "factor_no int, currency_pair string, eigenvalue double, loading double"
 
+# Vectors beyond those wanted widen the gap to the rest, which saves passes over the returns.
+_SPARE_VECTORS = 29
+_BLOCKS_BEFORE_RESTART = 12
+_MAX_PASSES = 500
+_TOLERANCE = 1e-11
+
 
 def return_factors(ticks: DataFrame, n_factors: int = 3, min_moves: int = 3) -> DataFrame:
     """The leading eigenvectors of the pairs' products of returns, as a ``loading`` for each pair.
 
     Pairs with at least ``min_moves`` non-zero returns take part. Each one's returns are scaled to
-    unit length and are not centred; a missing return counts as 0.
+    unit length and are not centred; a missing return counts as 0. The matrix of products is never
+    formed: Spark multiplies a few vectors by the sparse returns, and only those vectors leave it.
     """
     spark = ticks.sparkSession
     returns = checkpointed(hourly_returns(ticks).where("log_return != 0"))
@@ -34,25 +42,10 @@ def return_factors(ticks: DataFrame, n_factors: int = 3, min_moves: int = 3) ->
     if n_pairs == 0:
         return no_rows(spark, _SCHEMA)
 
-    scaled = F.struct("place", F.col("log_return") / F.col("length"))
-    places = F.sequence(F.lit(1), F.lit(n_pairs))
-    dense = F.transform(places, lambda place: F.coalesce(F.col("scaled")[place], F.lit(0.0)))
-    both_signs = F.array("dense", F.transform("dense", lambda value: -value))
-    # PCA centres its input. Giving it every hour with both signs makes the mean zero already.
-    hours = (
-        returns.join(pairs, "currency_pair")
-        .groupBy("hour_start")
-        .agg(F.map_from_entries(F.collect_list(scaled)).alias("scaled"))
-        .select(dense.alias("dense"))
-        .select(F.explode(both_signs).alias("signed"))
-        .select(array_to_vector(F.col("signed")).alias("returns"))
-    )
-    model = PCA(k=min(n_factors, n_pairs), inputCol="returns").fit(checkpointed(hours))
-
-    loadings = model.pc.toArray()
+    value = (F.col("log_return") / F.col("length")).alias("value")
+    scaled = checkpointed(returns.join(pairs, "currency_pair").select("hour_start", "place", value))
+    eigenvalues, loadings = leading_eigenvectors(partial(_times, scaled), n_pairs, n_factors)
     place, factor = (index.ravel() for index in np.indices(loadings.shape))
-    # Every pair has unit length, so the eigenvalues add up to the number of pairs.
-    eigenvalues = model.explainedVariance.toArray() * n_pairs
     fitted = pa.table(
         {
             "place": place + 1,
@@ -63,3 +56,34 @@ def return_factors(ticks: DataFrame, n_factors: int = 3, min_moves: int = 3) ->
     )
     named = pairs.join(spark.createDataFrame(fitted), "place")
     return named.select("factor_no", "currency_pair", "eigenvalue", "loading")
+
+
+def leading_eigenvectors(
+    times: Callable[[np.ndarray], np.ndarray], size: int, wanted: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Block Lanczos with restarts, for a symmetric matrix known only by what it does to vectors."""
+    width = min(wanted + _SPARE_VECTORS, size)
+    basis = images = np.empty((size, 0))
+    directions = np.random.default_rng(0).normal(size=(size, width))
+    for _ in range(_MAX_PASSES):
+        block = np.linalg.qr(np.hstack([basis, directions]))[0][:, basis.shape[1] :]
+        basis, images = np.hstack([basis, block]), np.hstack([images, times(block)])
+        values, mixes = (each[..., ::-1] for each in np.linalg.eigh(basis.T @ images))
+        basis, images = basis @ mixes, images @ mixes
+        directions = (images - basis * values)[:, :width]
+        if np.linalg.norm(directions[:, :wanted]) <= _TOLERANCE * values[0]:
+            return values[:wanted], basis[:, :wanted]
+        if basis.shape[1] >= _BLOCKS_BEFORE_RESTART * width:
+            basis, images = basis[:, : 2 * width], images[:, : 2 * width]
+    raise ArithmeticError(f"the factors did not settle in {_MAX_PASSES} passes")
+
+
+def _times(scaled: DataFrame, block: np.ndarray) -> np.ndarray:
+    """The products of returns times ``block``: from pairs to hours and back, by two joins."""
+    columns = {f"v{number}": column for number, column in enumerate(block.T)}
+    sums = [F.expr(f"sum(value * {name}) AS {name}") for name in columns]
+    by_pair = pa.table({"place": np.arange(len(block)) + 1, **columns})
+    weighted = scaled.join(scaled.sparkSession.createDataFrame(by_pair), "place")
+    by_hour = weighted.groupBy("hour_start").agg(*sums)
+    result = scaled.join(by_hour, "hour_start").groupBy("place").agg(*sums).toArrow()
+    return np.column_stack(result.sort_by("place").drop_columns("place").columns)
