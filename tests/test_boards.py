@@ -81,3 +81,10 @@ def test_any_pair_survives_the_report_file(spark, tmp_path):
     target = CsvReport(spark, str(tmp_path), HOURLY)
     target.deliver(frame(spark, rows, REPORT))
     assert_same_rows(target.read(), rows)
+
+
+def test_the_same_refusal_is_stored_once(spark, tmp_path):
+    report = spark.sql("SELECT 'A' AS ccy_couple, 100000.00000 AS rate, '0.000%' AS change")
+    for _ in range(2):
+        Board(spark, str(tmp_path)).deliver(report)
+    assert len(list((tmp_path / "refused").iterdir())) == 1

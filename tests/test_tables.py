@@ -7,10 +7,12 @@ from tests.support import CLOSE, DAY, assert_same_rows, deliver, frame, tick
 from tickboard.errors import ConcurrentWrite
 from tickboard.schemas import TICK
 from tickboard.sources import table as tables
+from tickboard.sources.files import SharedPath
 from tickboard.sources.log import Log
 from tickboard.sources.spans import TimeSpans
 from tickboard.sources.table import Table
 from tickboard.sources.ticks import stream_ticks, tick_table
+from tickboard.streaming.minute_bars import MinuteBars
 
 TICKS = [
     tick(1, 0, "A", 1),
@@ -70,12 +72,39 @@ def test_a_writer_discards_only_outdated_versions_of_its_own(spark, tmp_path, mo
     writer = Table(spark, str(tmp_path), TICK)
     for _ in range(4):
         writer.replace(rows)
-    assert sorted(int(path.name[-2:]) for path in tmp_path.iterdir()) == [1, 4, 5]
+    assert sorted(int(path.name[-2:]) for path in tmp_path.iterdir()) == [1, 2, 4, 5]
     for _ in range(3):
         writer.append(rows)
     assert writer.read().count() == 4
 
 
+def test_later_commits_notice_a_rival_without_listing_versions(spark, tmp_path, table, monkeypatch):
+    monkeypatch.setattr(tables, "KEPT_VERSIONS", 0)
+    rival, rows = tick_table(spark, str(tmp_path)), frame(spark, TICKS[:1])
+    rival.replace(rows)
+    monkeypatch.delattr(SharedPath, "highest_number")
+    for _ in range(2):
+        rival.replace(rows)
+    with pytest.raises(ConcurrentWrite):
+        table.append(rows)
+
+
+def test_superseded_folders_are_named(spark, tmp_path, table):
+    table.replace(frame(spark, TICKS[:1]), TimeSpans(((CLOSE, CLOSE),)))
+    assert table.superseded_folders() == [f"{tmp_path}/version=0000000001/day=2024-02-20"]
+
+
+def test_a_rewrite_under_a_stream_fails_it_before_a_tick_counts_twice(spark, tmp_path):
+    ticks, job = tick_table(spark, f"{tmp_path}/ticks"), MinuteBars(spark, f"{tmp_path}/bars")
+    ticks.append(frame(spark, TICKS[:1]))
+    arriving = stream_ticks(spark, f"{tmp_path}/ticks")
+    job.drain(arriving)
+    ticks.replace(frame(spark, TICKS[:1]))
+    with pytest.raises(Exception, match="has been rewritten"):
+        job.drain(arriving)
+    assert [bar.n_ticks for bar in job.read().collect()] == [1]
+
+
 def test_a_log_takes_each_segment_once(spark, tmp_path):
     log = Log(spark, str(tmp_path / "log"), TICK)
     assert log.read().collect() == []

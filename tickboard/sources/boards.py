@@ -52,10 +52,13 @@ class Board:
         example = misfits.first()
         if example and self._strict:
             raise ConstraintViolation(f"{example.ccy_couple!r} breaks rule {example.rule_name}")
-        if example:
-            self._refused.extend(misfits)
+        if example and not (unrecorded := self._unrecorded(misfits)).isEmpty():
+            self._refused.extend(unrecorded)
         self._rows.replace(board.upsert(self.read(), report))
 
+    def _unrecorded(self, misfits: DataFrame) -> DataFrame:
+        return conformed(misfits, self._refused.schema).subtract(self._refused.read())
+
 
 def read_board(spark: SparkSession, path: str) -> DataFrame:
     """The present content of a :class:`Board`, or of plain Parquet files with its columns."""

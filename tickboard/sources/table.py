@@ -25,6 +25,10 @@ _VERSION = "version="
 _DAY = "day"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _MANIFEST = "_manifest.json"
+_REWRITTEN = "rewritten"
+
+# Matches the path of a file that replaced others, and so repeats rows that a stream has had.
+REWRITTEN_FILE = rf"/{_VERSION}\d+/{_REWRITTEN}/"
 
 # A version stays readable for this many further commits.
 KEPT_VERSIONS = 20
@@ -63,6 +67,7 @@ class Table:
             newest = self._root / _version_name(self.version)
             manifest = json.loads((newest / _MANIFEST).read_text())
         self._folders, self.notes = manifest["folders"], manifest["notes"]
+        self._first_own = _version_name(self.version + 1)
         self._written: dict[str, Draft] = {}
         self._recently_needed: deque[set[str]] = deque(maxlen=KEPT_VERSIONS + 1)
 
@@ -74,13 +79,24 @@ class Table:
     @property
     def is_append_only(self) -> bool:
         """Whether no row was ever replaced, so that its files hold each row once."""
-        return "rewritten" not in self.notes
+        return _REWRITTEN not in self.notes
 
     @property
     def partitions(self) -> set[date | None]:
         """The dates that hold rows, with ``None`` for rows that have no date."""
         return set(map(_partition, self._folders))
 
+    def partitions_written_after(self, version: int) -> set[date | None]:
+        """The :attr:`partitions` that have gained files since ``version``."""
+        return {_partition(name) for name in self._folders if name >= _version_name(version + 1)}
+
+    def superseded_folders(self) -> list[str]:
+        """The day folders that only older versions need. Deleting them frees their space."""
+        versions = self._root.names(_VERSION)
+        homes = [*versions, *(f"{version}/{_REWRITTEN}" for version in versions)]
+        days = {f"{home}/{day}" for home in homes for day in (self._root / home).names(f"{_DAY}=")}
+        return [f"{self._root}/{name}" for name in sorted(days.difference(self._folders))]
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether this or a later micro-batch was committed, going by the note ``batch_id``."""
         return self.notes.get("batch_id", -1) >= batch_id
@@ -124,19 +140,29 @@ class Table:
             raise ValueError(f"{self._root} holds other data, which a new table there would hide")
         name, notes = _version_name(self.version + 1), {**self.notes, **notes}
         kept = [folder for folder in self._folders if not _is_touched(folder, spans)]
+        inner = ""
         if kept != self._folders:
-            notes["rewritten"] = True
+            notes[_REWRITTEN], inner = True, f"/{_REWRITTEN}"
         with self._root.staging() as draft:
-            folders = kept + [name + part for part in self._write(rows, draft)]
+            folders = kept + [name + inner + part for part in self._write(rows, f"{draft}{inner}")]
             (draft / _MANIFEST).create_text(json.dumps({"folders": folders, "notes": notes}))
-            if self._root.highest_number(_VERSION) != self.version:
+            if self._has_moved_on():
                 raise ConcurrentWrite(f"{self._root} is no longer at version {self.version}")
             self._written[name] = draft.publish(self._root / name)
         self.version, self._folders, self.notes = self.version + 1, folders, notes
         self._discard_own_outdated_versions()
 
-    def _write(self, rows: DataFrame, folder: SharedPath) -> list[str]:
-        rows = conformed(rows, self.schema)
+    def _has_moved_on(self) -> bool:
+        """Only a writer's first commit lists the versions.
+
+        Any rival after that begins with the very next one, and nobody discards their first.
+        """
+        if not self._written:
+            return self._root.highest_number(_VERSION) != self.version
+        return (self._root / _version_name(self.version + 1)).exists()
+
+    def _write(self, rows: DataFrame, path: str) -> list[str]:
+        rows, folder = conformed(rows, self.schema), SharedPath(self.spark, path)
         if self.time_column is None:
             rows.write.parquet(str(folder))
             return [""]
@@ -152,7 +178,7 @@ class Table:
     def _discard_own_outdated_versions(self) -> None:
         self._recently_needed.append({folder.partition("/")[0] for folder in self._folders})
         for name in set(self._written).difference(*self._recently_needed):
-            if name < _version_name(self.version - KEPT_VERSIONS):
+            if self._first_own < name < _version_name(self.version - KEPT_VERSIONS):
                 self._written.pop(name).discard()
 
 

@@ -12,7 +12,7 @@ from tickboard.schemas import TICK
 from tickboard.settings import ReportSpec
 from tickboard.sources.log import stream_parquet
 from tickboard.sources.spans import TimeSpans, day_start
-from tickboard.sources.table import Table
+from tickboard.sources.table import REWRITTEN_FILE, Table
 
 
 def tick_table(spark: SparkSession, path: str) -> Table:
@@ -46,7 +46,13 @@ def _a_late_time(table: Table, day: date) -> int:
 
 
 def stream_ticks(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream ticks from Parquet files, or from a tick table that is only appended to."""
+    """Stream ticks from Parquet files, or from a tick table that is only appended to.
+
+    If the table is rewritten while the stream runs, the stream fails rather than repeat a tick.
+    """
+    complaint = f"{path} has been rewritten, so a stream would get replaced ticks too"
     if not tick_table(spark, path).is_append_only:
-        raise ValueError(f"{path} has been rewritten, so a stream would get replaced ticks too")
-    return stream_parquet(spark, path, TICK, files_per_batch)
+        raise ValueError(complaint)
+    is_original = ~F.col("_metadata.file_path").rlike(REWRITTEN_FILE)
+    ticks = stream_parquet(spark, path, TICK, files_per_batch)
+    return ticks.where(F.assert_true(is_original, complaint).isNull())
