@@ -8,12 +8,13 @@ import pytest
 from tests.odd_feed import ODD_LINES
 from tests.support import CLOSE, DAY, assert_same_rows, frame, rows_of, tick, write_csv
 from tickboard.errors import ConstraintViolation
+from tickboard.jobs.bar_restatement import BarRestatement
 from tickboard.jobs.tick_table import load_ticks, merge_corrections, quarantine_table, thin_ticks
 from tickboard.operators.closes import close_rates
 from tickboard.schemas import CSV_LINE
 from tickboard.sources.csv_lines import CsvFolder
 from tickboard.sources.dataset import read_table, table_path
-from tickboard.sources.ticks import read_ticks, tick_table
+from tickboard.sources.ticks import read_ticks, stream_ticks, tick_table
 
 
 @pytest.fixture
@@ -107,3 +108,28 @@ def test_thinning_in_place_keeps_every_close_and_then_removes_no_more(spark, odd
 def test_plain_files_are_never_thinned_in_place(spark, odd_dir):
     with pytest.raises(ValueError, match="separate target"):
         thin_ticks(spark, table_path(odd_dir, "ticks"))
+
+
+def test_loading_again_keeps_the_table_open_to_streams(spark, tmp_path, places):
+    for name, line in [("a", "1,1,A,1"), ("a", "1,1,A,1"), ("b", "2,\\N,A,2")]:
+        write_csv(tmp_path / "inbox" / f"{name}.csv", [line])
+        loaded = load_ticks(spark, *places)
+    assert loaded.count() == tick_table(spark, places[1]).version == 2
+    assert stream_ticks(spark, places[1]).isStreaming
+
+
+def test_bars_are_restated_once_despite_crashes(spark, tmp_path, places, despite_crashes):
+    inbox, ticks_path, folder = places
+    stored = [tick(1, 0, "A", 1), tick(2, 1, "A", 2), tick(3, DAY, "A", 3), tick(4, 9 * DAY, "A", 4)]
+    tick_table(spark, ticks_path).replace(frame(spark, stored))
+    write_csv(tmp_path / "inbox" / "a.csv", [f"2,{CLOSE + 1},A,0", f"3,{CLOSE},B,3", "oops"])
+    expected = [
+        ("A", CLOSE, "changed", 1, 2),
+        ("B", CLOSE, "added", 1, None),
+        ("A", CLOSE + DAY, "removed", None, 1),
+    ]
+    despite_crashes(lambda: BarRestatement(spark, ticks_path, folder).run(inbox))
+    job = BarRestatement(spark, ticks_path, folder)
+    listed = job.run(inbox).select("currency_pair", "bar_start", "outcome", "n_ticks", "old_n_ticks")
+    assert_same_rows(listed, expected)
+    assert job.bars.version == 2 and job.bars.read().count() == 3

@@ -29,7 +29,8 @@ def load_ticks(
     """Make the tick table hold what the CSV files in ``inbox`` hold, and return it.
 
     Of the good lines with one id the first is loaded. Every other line goes to the quarantine or,
-    if ``strict``, fails the load before anything is written.
+    if ``strict``, fails the load before anything is written. Loading again changes nothing, and
+    loading more files only appends, so streams can go on reading the table.
     """
     table, files = tick_table(spark, ticks_path), CsvFolder(spark, inbox)
     checked = deliveries.mark_repeats(files.numbered(deliveries.parse_lines(files.scan())))
@@ -37,7 +38,11 @@ def load_ticks(
     if strict and (line := rejected.first()):
         raise ConstraintViolation(f"{line.file_name}, line {line.line_no}: {', '.join(line.rules)}")
     quarantine_table(spark, quarantine_path).replace(rejected)
-    table.replace(deliveries.accepted_ticks(checked))
+    ticks = deliveries.accepted_ticks(checked)
+    if not table.exists or not table.read().exceptAll(ticks).isEmpty():
+        table.replace(ticks)
+    elif ticks.count() > table.read().count():
+        table.append(ticks.join(table.read(), "event_id", "left_anti"))
     return table.read()
 
 
