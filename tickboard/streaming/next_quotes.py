@@ -16,6 +16,7 @@ from tickboard.sources.ticks import tick_table
 from tickboard.streaming.runner import StreamJob
 
 _REQUEST = ["lookup_id", "lookup_time", "currency_pair"]
+_MATCH = ["event_time", "event_id", "rate", "wait_ms"]
 _RESULT = (
     "lookup_id bigint, lookup_time bigint, currency_pair string,"
     " event_id bigint, event_time bigint, rate decimal(20,10), wait_ms bigint"
@@ -43,7 +44,8 @@ class NextQuotes(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Match new requests with all quotes, and stored requests with new quotes.
 
-        Matching twice changes nothing, so only the last step, storing the quotes, notes the batch.
+        Only results that are new or better are written, and none is ever rewritten. Matching twice
+        finds nothing better, so only the last step, storing the quotes, notes the batch.
         """
         if self._quotes.has_batch(batch_id):
             return
@@ -53,16 +55,26 @@ class NextQuotes(StreamJob):
         reach = self._tolerance_ms
         asked = TimeSpans.of(requests, "lookup_time")
         spans = asked | self._results.touched_by(quotes, "event_time").widened(before_ms=reach)
-        stored = self._results.read(spans)
+        stored = _best(self._results.read_around(spans))
+        stored = checkpointed(stored) if self._results.exists else stored
         # A stored request's match stands for all the earlier quotes that it has beaten.
         earlier = self._quotes.read_around(asked.widened(after_ms=reach))
         earlier = earlier.union(stored.select(*TICK.names)).distinct()
         candidates = earlier.join(quotes, "event_id", "left_anti").unionByName(quotes)
 
-        pending = stored.select(*_REQUEST).union(requests)
-        self._results.replace(checkpointed(next_quotes(pending, candidates, reach)), spans)
+        matched = next_quotes(stored.select(*_REQUEST).union(requests), candidates, reach)
+        outcome = F.struct("lookup_id", "event_id").alias("outcome")
+        better = matched.select("*", outcome).join(stored.select(outcome), "outcome", "left_anti")
+        if not (better := checkpointed(better)).isEmpty():
+            self._results.append(better)
         self._quotes.append(quotes, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """Each request's best match so far, with nulls while it has none."""
-        return self._results.read().select("lookup_id", "event_id", "rate", "wait_ms")
+        return _best(self._results.read()).select("lookup_id", "event_id", "rate", "wait_ms")
+
+
+def _best(results: DataFrame) -> DataFrame:
+    """Of each request's stored results, the one with the first quote."""
+    match = F.when(F.col("event_id").isNotNull(), F.struct(*_MATCH))
+    return results.groupBy(*_REQUEST).agg(F.min(match).alias("best")).select(*_REQUEST, "best.*")
