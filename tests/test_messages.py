@@ -3,6 +3,7 @@
 import json
 import random
 from decimal import Decimal
+from unittest.mock import Mock, call, patch
 
 import pytest
 
@@ -116,3 +117,35 @@ def test_kafka_offsets_of_several_partitions_stay_apart_and_in_order(spark):
     assert_same_rows(topic.as_records(rows), [(n, instant(0), b"x") for n in (15, 17, 18)])
     with pytest.raises(Exception, match="more than 1 partitions"):
         KafkaTopic(spark, "broker.invalid:9092").as_records(rows).collect()
+
+
+def test_what_is_handed_to_the_kafka_connector(spark):
+    # A made-up address; the connector is replaced, so nothing connects to it.
+    topic = open_topic(spark, "kafka://broker.invalid:9092/rates?kafka.security.protocol=SSL")
+    options = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.security.protocol": "SSL"}
+    sent, writer, reader = messages.encode(frame(spark, [], BOARD), "ccy_couple"), Mock(), Mock()
+    with patch.object(type(sent), "write", property(lambda rows: writer(rows.dtypes))):
+        topic.publish(sent)
+    written = call([("key", "string"), ("value", "binary")]).format("kafka")
+    assert writer.mock_calls == written.options(**options, topic="rates").save().call_list()
+
+    with patch.object(type(spark), "readStream", reader):
+        for from_newest, start in ((True, "latest"), (False, "earliest")):
+            topic.subscribe("unused", from_newest)
+            source = call.format("kafka").options(**options)
+            reader.assert_has_calls(source.load(subscribe="rates", startingOffsets=start).call_list())
+
+
+def test_a_stop_in_the_middle_of_a_poll_is_no_failure(spark, tmp_path, caplog):
+    polls = []
+
+    def board_that_is_cut_short():
+        polls.append(1)
+        wait_until(lambda: not query.isActive)
+        raise InterruptedError
+
+    publisher = BoardPublisher(spark, board_that_is_cut_short, FolderTopic(spark, str(tmp_path)))
+    query = publisher.start("100 milliseconds")
+    wait_until(lambda: polls)
+    query.stop()
+    assert "poll failed" not in caplog.text

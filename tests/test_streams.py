@@ -2,11 +2,14 @@
 
 import json
 import random
+import time
 from pathlib import Path
 
 import pytest
 
 from tests.support import (
+    CLOSE,
+    DAY,
     assert_same_rows,
     deliver,
     frame,
@@ -27,7 +30,7 @@ from tickboard.sources.csv_lines import CsvFolder
 from tickboard.sources.exports import CsvReport
 from tickboard.sources.log import stream_parquet
 from tickboard.sources.ticks import stream_ticks
-from tickboard.sources.topics import FolderTopic
+from tickboard.sources.topics import FolderTopic, KafkaTopic
 from tickboard.streaming.alerts import MoveAlerts
 from tickboard.streaming.clean_quotes import CleanQuotes
 from tickboard.streaming.ingest import TickIngest
@@ -36,6 +39,7 @@ from tickboard.streaming.minute_bars import MinuteBars
 from tickboard.streaming.next_quotes import NextQuotes, requests_and_ticks
 from tickboard.streaming.refresh import start_refresh
 from tickboard.streaming.rolling_board import RollingBoard
+from tickboard.streaming.runner import await_absorbed, running, start_clock
 from tickboard.streaming.sessions import ActiveSessions
 from tickboard.streaming.topic_health import TopicHealth
 
@@ -99,6 +103,7 @@ def test_each_quote_is_stored_once(spark, odd_dir, tmp_path, despite_crashes):
     ("job_type", "plan", "arrival"),
     [
         (MoveAlerts, streams.stream_move_alerts, list),
+        (MoveAlerts, streams.stream_move_alerts, shuffled),
         (TopicHealth, streams.stream_topic_health, shuffled),
     ],
 )
@@ -108,8 +113,59 @@ def test_topic_streams(spark, odd_dir, tmp_path, despite_crashes, job_type, plan
     assert_same_rows(result, run_sql(odd_dir, plain_sql(plan)))
 
 
-def test_the_live_view_its_export_and_its_quarantine(spark, odd_dir, tmp_path, despite_crashes):
-    parts = thirds(stored_rows(odd_dir, "rate_messages"))
+def test_a_late_message_withdraws_an_alert_and_repeats_none(spark, tmp_path):
+    log = [message(n, "A", 1, change) for n, change in enumerate(["0.600%", "0.700%", "0.000%"])]
+    job = MoveAlerts(spark, str(tmp_path))
+    for batch_id, batch in enumerate([log[1:], log]):
+        job.absorb(frame(spark, batch, TOPIC_RECORD), batch_id)
+    assert_same_rows(job.read().select("msg_offset", "band"), [(0, "up"), (2, "flat")])
+    stored = spark.read.parquet(f"{tmp_path}/alerts").select("segment", "msg_offset", "is_withdrawn")
+    assert_same_rows(stored, [(0, 1, False), (0, 2, False), (1, 0, False), (1, 1, True)])
+
+
+@pytest.mark.parametrize("n_dates", [64, 65, 200])
+def test_a_batch_over_many_dates_leaves_a_midnight_window_alone(spark, tmp_path, n_dates):
+    midnight, job = 20_000 * DAY, TopicHealth(spark, str(tmp_path))
+    around = [(0, instant(midnight - 1), b""), (1, instant(midnight), b"")]
+    noons = [(9 + n, instant(midnight + n * DAY + DAY // 2), b"") for n in (-1, *range(1, n_dates))]
+    for batch_id, batch in enumerate([around, noons]):
+        job.absorb(frame(spark, batch, TOPIC_RECORD), batch_id)
+    assert job.read().where(f"window_start = {midnight - 60_000}").first().n_messages == 2
+
+
+def test_an_unrelated_tick_writes_no_result(spark, tmp_path):
+    job = NextQuotes(spark, str(tmp_path))
+    batches = [([(1, CLOSE, "A", None)], [tick(1, 9, "A", 1)]), ([], [tick(2, 5, "B", 2)])]
+    for batch_id, (lookups, ticks) in enumerate(batches):
+        job.absorb(requests_and_ticks(frame(spark, lookups, LOOKUP), frame(spark, ticks)), batch_id)
+    assert [path.name for path in (tmp_path / "results").iterdir()] == ["version=0000000001"]
+
+
+def test_several_partitions_are_exported_by_time(spark, tmp_path):
+    # A made-up address; nothing connects to it.
+    kafka = KafkaTopic(spark, "broker.invalid:9092", partitions=2)
+    places = {"OLDER": (0, 900, instant(1)), "NEWER": (1, 3, instant(2))}
+    rows = [(message(0, pair, 1, "")[2], *place) for pair, place in places.items()]
+    schema = "value binary, partition int, offset bigint, timestamp timestamp"
+    view = LiveView(spark, str(tmp_path), kafka.order)
+    view.absorb(kafka.as_records(spark.createDataFrame(rows, schema)), 0)
+    exported = json.loads(Path(view.export_path).read_bytes())
+    assert [entry["ccy_couple"] for entry in exported] == ["OLDER", "NEWER"]
+
+
+def test_waiting_for_a_stream_ends_even_if_it_is_never_idle(spark):
+    begun = []
+    with running(start_clock(spark, lambda: begun.append(time.time()), "0 seconds")) as query:
+        asked = time.time()
+        await_absorbed(query)
+        assert max(begun) > asked
+
+
+@pytest.mark.parametrize("arrival", [list, shuffled])
+def test_the_live_view_its_export_and_its_quarantine(
+    spark, odd_dir, tmp_path, despite_crashes, arrival
+):
+    parts = thirds(arrival(stored_rows(odd_dir, "rate_messages")))
     result = feed(spark, tmp_path, LiveView, parts, TOPIC_RECORD, despite_crashes)
     expected = run_sql(odd_dir, plain_sql(topic.live_view_job))
     assert_same_rows(in_view_order(result), expected)

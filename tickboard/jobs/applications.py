@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -18,11 +18,11 @@ from tickboard.settings import EVERY_MINUTE, HOURLY, POLL_INTERVAL, TOPIC_NAME,
 from tickboard.sources.boards import Board, read_board
 from tickboard.sources.exports import CsvReport
 from tickboard.sources.ticks import read_ticks
-from tickboard.sources.topics import FolderTopic, Topic
+from tickboard.sources.topics import BY_OFFSET, FolderTopic, Topic
 from tickboard.streaming.live_view import LiveView
 from tickboard.streaming.publisher import BoardPublisher
 from tickboard.streaming.refresh import start_refresh
-from tickboard.streaming.runner import running
+from tickboard.streaming.runner import await_absorbed, running
 
 
 @dataclass(frozen=True)
@@ -54,9 +54,9 @@ class Workspace:
         """The folder that stands in for a broker's topic."""
         return FolderTopic(self.spark, f"{self.folder}/{TOPIC_NAME}")
 
-    def view(self) -> LiveView:
+    def view(self, order: Sequence[str] = BY_OFFSET) -> LiveView:
         """The live view, as it is now."""
-        return LiveView(self.spark, f"{self.folder}/live_view")
+        return LiveView(self.spark, f"{self.folder}/live_view", order)
 
 
 def run_batch(
@@ -118,7 +118,7 @@ class LiveBoard:
         """While running: poll at once, wait for the consumer, and return the view."""
         for _ in range(polls):
             self._publisher.poll()
-        self._consumer.processAllAvailable()
+        await_absorbed(self._consumer)
         return self.view.read()
 
 
@@ -137,7 +137,8 @@ class LiveService:
         self._start_refresh = partial(
             start_refresh, ticks, board, f"{workspace.folder}/refresh_state", spec
         )
-        self._live_board = LiveBoard(current_board, topic or workspace.topic(), workspace.view())
+        topic = topic or workspace.topic()
+        self._live_board = LiveBoard(current_board, topic, workspace.view(topic.order))
         self._refresher: StreamingQuery | None = None
 
     @contextmanager
@@ -151,5 +152,5 @@ class LiveService:
 
     def catch_up(self) -> DataFrame:
         """While running: wait until all ticks so far have reached the view, and return it."""
-        self._refresher.processAllAvailable()
+        await_absorbed(self._refresher)
         return self._live_board.catch_up()

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from tickboard.functions.rates import label_percent
 from tickboard.operators.joins import lookup_join
 from tickboard.operators.series import Series, max_before
+from tickboard.schemas import as_struct
 from tickboard.session import checkpointed
 
 VIEW_SCHEMA = (
     "ccy_couple string, rate double, change string, msg_offset bigint,"
-    " first_offset bigint, updates bigint"
+    " first_offset bigint, updates bigint, sent_at timestamp"
 )
 ALERT_PERCENT = 0.5
 FLAT = "flat"
@@ -36,17 +37,14 @@ def transitions(
     """The messages whose ``label`` differs from the one before, added as ``previous_<label>``.
 
     Args:
-        last: Each pair's last transition in earlier parts of the log. Messages up to it are old.
+        last: Each pair's last transition in the part of the log before all of its ``messages``.
         initial: The label that a pair has before its first message.
     """
     previous = f"previous_{label}"
     fresh, carried = messages, F.lit(initial)
     if last is not None:
-        known = last.select(
-            "ccy_couple", F.col("msg_offset").alias("_offset"), F.col(label).alias("_label")
-        )
-        is_new = F.col("_offset").isNull() | (F.col("msg_offset") > F.col("_offset"))
-        fresh = lookup_join(messages, known, ["ccy_couple"]).where(is_new)
+        known = last.select("ccy_couple", F.col(label).alias("_label"))
+        fresh = lookup_join(messages, known, ["ccy_couple"])
         carried = F.coalesce("_label", carried)
     return (
         _by_pair(fresh)
@@ -79,13 +77,12 @@ def fold_view(messages: DataFrame, view: DataFrame | None = None) -> DataFrame:
     return (
         entries.groupBy("ccy_couple")
         .agg(
-            F.max(F.struct("msg_offset", "rate", "change")).alias("last"),
+            F.max(F.struct("msg_offset", "rate", "change", "sent_at")).alias("last"),
             F.min("first_offset").alias("first_offset"),
             F.sum("updates").alias("updates"),
         )
-        .select(
-            "ccy_couple", "last.rate", "last.change", "last.msg_offset", "first_offset", "updates"
-        )
+        .select("*", "last.*")
+        .select(*as_struct(VIEW_SCHEMA).names)
     )
 
 

@@ -173,7 +173,8 @@ def topic_subscribe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_gated_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer's state after the whole topic, replayed in batch."""
-    return gate.fold_view(messages.decode_valid(read_table(spark, data_dir, "rate_messages")))
+    valid = messages.decode_valid(read_table(spark, data_dir, "rate_messages"))
+    return gate.fold_view(valid).drop("sent_at")
 
 
 def board_update_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,15 @@ one writer, which streams the lines; the finished file then takes the place of t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickboard.schemas import RATE_MESSAGE, REPORT
 from tickboard.settings import Cadence
 from tickboard.sources.files import SharedPath
+from tickboard.sources.topics import BY_OFFSET
 
 
 def report_lines(report: DataFrame, pair_header: str = "ccy_couple") -> DataFrame:
@@ -61,13 +64,12 @@ class CsvReport:
         return text.select(line.alias("line_text"), is_header.alias("is_header"))
 
 
-def export_view(view: DataFrame, path: str) -> None:
+def export_view(view: DataFrame, path: str, order: Sequence[str] = BY_OFFSET) -> None:
     """Write the live view as one JSON array of messages, least recently updated first."""
-    entries = view.select(
-        F.lit(1).alias("part"), "msg_offset", F.to_json(F.struct(*RATE_MESSAGE.names)).alias("text")
-    )
+    text = F.to_json(F.struct(*RATE_MESSAGE.names)).alias("text")
+    entries = view.select(F.lit(1).alias("part"), F.struct(*order).alias("place"), text)
     brackets = view.sparkSession.sql("VALUES (0, NULL, '['), (2, NULL, ']')")
-    in_order = entries.union(brackets).repartition(1).sortWithinPartitions("part", "msg_offset")
+    in_order = entries.union(brackets).repartition(1).sortWithinPartitions("part", "place")
     follows_an_entry = (F.col("part") == 1) & (F.col("line") > 1)
     lines = in_order.withColumn("line", F.monotonically_increasing_id()).select(
         F.concat(F.when(follows_an_entry, ",").otherwise(""), "text")

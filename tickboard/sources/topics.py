@@ -17,9 +17,19 @@ from tickboard.settings import TOPIC_NAME
 from tickboard.sources.files import SharedPath
 from tickboard.sources.log import Log
 
+# Offsets order the records of one partition. Across several, only the clock can.
+BY_OFFSET = ("msg_offset",)
+BY_TIME = ("sent_at", "msg_offset")
+
 
 class Topic(Protocol):
-    """What publishers and consumers need of a transport."""
+    """What publishers and consumers need of a transport.
+
+    Attributes:
+        order: The columns by which records of different keys sort from oldest to newest.
+    """
+
+    order: tuple[str, ...]
 
     def publish(self, messages: DataFrame) -> None:
         """Append messages after all that the topic holds."""
@@ -34,6 +44,8 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as Parquet files, a segment for each publish. It takes one publisher."""
 
+    order = BY_OFFSET
+
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._log = spark, Log(spark, path, TOPIC_RECORD)
 
@@ -88,6 +100,7 @@ class KafkaTopic:
     ):
         self._spark, self._name, self._partitions = spark, name, partitions
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
+        self.order = BY_OFFSET if partitions == 1 else BY_TIME
 
     def publish(self, messages: DataFrame) -> None:
         """Send messages by key, so that each key's messages go to one partition."""

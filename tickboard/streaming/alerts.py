@@ -6,31 +6,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickboard.operators import gate, messages
+from tickboard.session import checkpointed
 from tickboard.sources.log import Log
 from tickboard.sources.table import Table
+from tickboard.streaming.message_history import Arrival, MessageHistory
 from tickboard.streaming.runner import StreamJob
 
-_ALERT = "msg_offset bigint, ccy_couple string, change string, band string, previous_band string"
+_ENTRY = (
+    "msg_offset bigint, ccy_couple string, change string, band string, previous_band string,"
+    " is_withdrawn boolean"
+)
 _BAND = "ccy_couple string, msg_offset bigint, band string"
 
 
 class MoveAlerts(StreamJob):
-    """Appends each band change in a stream of topic records to ``<folder>/alerts``, once."""
+    """Appends each band change in a stream of topic records to ``<folder>/alerts``, once.
+
+    A late message can make an earlier alert wrong. Its readers may have acted on it by then, so it
+    is not erased: an entry marked ``is_withdrawn`` follows, together with what replaces it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, limit_percent: float = gate.ALERT_PERCENT):
         super().__init__(spark, folder)
         self._limit_percent = limit_percent
-        self._alerts = Log(spark, f"{folder}/alerts", _ALERT)
+        self._history = MessageHistory(spark, folder)
+        self._alerts = Log(spark, f"{folder}/alerts", _ENTRY)
         self._bands = Table(spark, f"{folder}/bands", _BAND)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the batch's alerts, then move each pair to the band of its last stored alert."""
-        valid, bands = messages.decode_valid(batch), self._bands.read()
-        self._alerts.append(gate.band_alerts(valid, bands, self._limit_percent), batch_id)
-        known = bands.union(self._alerts.read(batch_id).select(*bands.columns))
-        last = F.max(F.struct("msg_offset", "band")).alias("last")
-        self._bands.replace(known.groupBy("ccy_couple").agg(last).select("ccy_couple", "last.*"))
+        """Store the batch's alerts, then move each pair to the band of its last alert."""
+        with self._history.taking(messages.valid(messages.decode(batch)), batch_id) as arrival:
+            if not self._bands.has_batch(batch_id):
+                self._fold(arrival, batch_id)
 
     def read(self) -> DataFrame:
-        """All alerts so far."""
-        return self._alerts.read()
+        """All alerts that stand."""
+        entries = self._alerts.read()
+        balance = F.sum(F.when(F.col("is_withdrawn"), -1).otherwise(1)).alias("balance")
+        alerts = entries.groupBy(*entries.drop("is_withdrawn").columns).agg(balance)
+        return alerts.where("balance > 0").drop("balance")
+
+    def _fold(self, arrival: Arrival, batch_id: int) -> None:
+        bands = arrival.still_valid(self._bands.read())
+        alerts = checkpointed(gate.band_alerts(arrival.messages, bands, self._limit_percent))
+        entries = _marked(alerts, False)
+        if arrival.reopened is not None:
+            stood = self.read().join(arrival.reopened, "ccy_couple").select(*alerts.columns)
+            raised, withdrawn = alerts.subtract(stood), stood.subtract(alerts)
+            entries = _marked(raised, False).union(_marked(withdrawn, True))
+        self._alerts.append(entries, batch_id)
+
+        known = bands.union(alerts.select(*bands.columns)).groupBy("ccy_couple")
+        last = known.agg(F.max(F.struct("msg_offset", "band")).alias("last"))
+        self._bands.replace(last.select("ccy_couple", "last.*"), batch_id=batch_id)
+
+
+def _marked(alerts: DataFrame, is_withdrawn: bool) -> DataFrame:
+    return alerts.withColumn("is_withdrawn", F.lit(is_withdrawn))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,34 +12,43 @@ from tickboard.session import checkpointed
 from tickboard.sources.exports import export_view
 from tickboard.sources.log import Log
 from tickboard.sources.table import Table
+from tickboard.sources.topics import BY_OFFSET
+from tickboard.streaming.message_history import MessageHistory
 from tickboard.streaming.runner import CONTINUOUSLY, StreamJob
 
 
 class LiveView(StreamJob):
     """Keeps the view of a stream of topic records, and rewrites ``export_path`` after each batch.
 
-    A pair's messages must first appear in offset order, as a topic gives them. They may come again
-    at any time. Invalid records are quarantined and do not stop the stream.
+    Messages may arrive in any order and any number of times. Invalid records are quarantined and
+    do not stop the stream.
+
+    Args:
+        order: The columns by which the export is ordered: the topic's ``order``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, order: Sequence[str] = BY_OFFSET):
         super().__init__(spark, folder)
-        self.export_path = f"{folder}/live_view.json"
+        self.export_path, self._order = f"{folder}/live_view.json", order
+        self._history = MessageHistory(spark, folder)
         self._view = Table(spark, f"{folder}/view", gate.VIEW_SCHEMA)
         self._quarantine = Log(spark, f"{folder}/quarantine", messages.INVALID_SCHEMA)
 
     def start(self, source: DataFrame, every: str | None = CONTINUOUSLY) -> StreamingQuery:
         """Export the view as it stands, so readers find it before any message, and start."""
-        export_view(self.read(), self.export_path)
+        export_view(self.read(), self.export_path, self._order)
         return super().start(source, every)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold the batch into the view. Entries hold their offsets, so a replay changes nothing."""
+        """Fold the batch into the view. The view notes it, so a replay changes nothing."""
         decoded = checkpointed(messages.decode(batch))
         if not messages.invalid(decoded).isEmpty():
             self._quarantine.append(messages.invalid(decoded), batch_id)
-        self._view.replace(gate.fold_view(messages.valid(decoded), self.read()))
-        export_view(self.read(), self.export_path)
+        with self._history.taking(messages.valid(decoded), batch_id) as arrival:
+            if not self._view.has_batch(batch_id):
+                view = gate.fold_view(arrival.messages, arrival.still_valid(self.read()))
+                self._view.replace(view, batch_id=batch_id)
+        export_view(self.read(), self.export_path, self._order)
 
     def read(self) -> DataFrame:
         """Each pair's last accepted message, its ``first_offset`` and its number of ``updates``."""

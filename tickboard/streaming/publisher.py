@@ -27,6 +27,7 @@ class BoardPublisher:
     def __init__(self, spark: SparkSession, read_board: Callable[[], DataFrame], topic: Topic):
         self._spark, self._read_board, self._topic = spark, read_board, topic
         self._polling = threading.Lock()
+        self._clock: StreamingQuery | None = None
 
     def poll(self) -> None:
         """Publish the board once."""
@@ -35,10 +36,13 @@ class BoardPublisher:
 
     def start(self, every: str = POLL_INTERVAL) -> StreamingQuery:
         """Poll until stopped. A failed poll is only logged, since the next one sends it all."""
-        return start_clock(self._spark, self._poll_or_log, every)
+        self._clock = start_clock(self._spark, self._poll_or_log, every)
+        return self._clock
 
     def _poll_or_log(self) -> None:
         try:
             self.poll()
         except Exception:
-            log.exception("poll failed; trying again at the next interval")
+            # Stopping the clock cuts its last poll short, which is no failure.
+            if self._clock is None or self._clock.isActive:
+                log.exception("poll failed; trying again at the next interval")

@@ -34,11 +34,13 @@ def start_refresh(
     state_folder: str,
     spec: ReportSpec = ReportSpec(),
     every: str | None = EVERY_MINUTE.interval,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Deliver the report over all ticks so far, at start and then at the interval ``every``.
 
     Each refresh reads only the new ticks. The state is one row per pair and counts a tick however
     late it is. It depends on the close, so a new close gets new state and reads the stream afresh.
+    New state is cut into ``state_partitions`` for good, by default at most one per core.
     """
     spark, marks = ticks.sparkSession, pair_marks(ticks, spec)
     opens, closes = spec.close_window
@@ -55,15 +57,18 @@ def start_refresh(
     # A stream runs no batch until a tick arrives, so the first delivery is from the saved marks.
     if saved.exists or not target.exists:
         deliver()
-    with _one_partition_per_core(spark):
+    with _shuffle_partitions(spark, state_partitions):
         return start_stream(marks, refresh, f"{folder}/checkpoint", every, "complete")
 
 
 @contextmanager
-def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Every partition of a stream's state writes files in every batch, however little it holds."""
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Every partition of a stream's state writes files in every batch, however little it holds.
+
+    A stream copies the session's settings as it starts, so the change lasts only that long.
+    """
     configured = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+    spark.conf.set(_PARTITIONS, count or min(int(configured), spark.sparkContext.defaultParallelism))
     try:
         yield
     finally:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -54,6 +56,22 @@ def await_any(queries: Sequence[StreamingQuery]) -> None:
         time.sleep(0.25)
 
 
+def await_absorbed(query: StreamingQuery) -> None:
+    """Wait until ``query``, whose batches have no size limit, has taken in what is there now.
+
+    That is so once it is idle, or has finished a batch that began after this call. A stream that
+    is slower than its source is never idle.
+    """
+    asked_at = datetime.now(timezone.utc).isoformat(timespec="milliseconds").replace("+00:00", "Z")
+    waiter = ThreadPoolExecutor(1)
+    idle = waiter.submit(query.processAllAvailable)
+    waiter.shutdown(wait=False)
+    while wait([idle], timeout=0.1).not_done:
+        if (progress := query.lastProgress) and progress["timestamp"] > asked_at:
+            return
+    idle.result()
+
+
 class StreamJob(ABC):
     """A stream that keeps its tables and its checkpoint together in one folder."""
 
