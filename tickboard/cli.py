@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import argparse
+import json
 import signal
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,16 +17,18 @@ from pyspark.sql.streaming import StreamingQuery
 from tickboard.errors import ConstraintViolation
 from tickboard.functions.clock import DAY_MS
 from tickboard.jobs import applications, derived_tables, reports, tick_table
+from tickboard.jobs.bar_restatement import BarRestatement
 from tickboard.models import bad_ticks
 from tickboard.models.linear import LinearModel
 from tickboard.plans import all_plans
-from tickboard.schemas import LOOKUP, REVIEW
+from tickboard.schemas import LOOKUP, REVIEW, TICK
 from tickboard.session import build_session
 from tickboard.settings import EVERY_MINUTE, HOURLY, POLL_INTERVAL, ReportSpec
 from tickboard.sources.boards import Board, read_board, read_database_board
 from tickboard.sources.csv_lines import CsvFolder
 from tickboard.sources.exports import CsvReport
 from tickboard.sources.log import stream_parquet
+from tickboard.sources.table import Table
 from tickboard.sources.ticks import read_ticks, stream_ticks
 from tickboard.sources.topics import open_topic
 from tickboard.streaming.alerts import MoveAlerts
@@ -108,6 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(_load, "inbox ticks quarantine", strict)
     add(_ingest, "inbox output", eager)
     add(_merge, "inbox ticks quarantine")
+    add(_restate_bars, "inbox ticks output")
     thin = add(_thin, "ticks")
     thin.add_argument("--target", help="write another table instead of thinning in place")
     thin.add_argument("--keep-days", type=int, default=7, help="days kept whole (default: 7)")
@@ -161,7 +166,10 @@ def _spec_options() -> argparse.ArgumentParser:
 
 def _database_options() -> argparse.ArgumentParser:
     shown = "table to read if the board is a JDBC URL (default: %(default)s)"
-    return _option("--table", default=EVERY_MINUTE.board_name, help=shown)
+    parser = _option("--table", default=EVERY_MINUTE.board_name, help=shown)
+    login = "JSON file of JDBC options, such as user and password"
+    parser.add_argument("--database-options", type=Path, metavar="FILE", help=login)
+    return parser
 
 
 def _spec(args: Namespace) -> ReportSpec:
@@ -170,7 +178,9 @@ def _spec(args: Namespace) -> ReportSpec:
 
 def _board_reader(spark: SparkSession, args: Namespace) -> Callable[[], DataFrame]:
     if args.board.startswith("jdbc:"):
-        return partial(read_database_board, spark, args.board, args.table)
+        options = json.loads(args.database_options.read_text()) if args.database_options else {}
+        as_text = {name: str(value) for name, value in options.items()}
+        return partial(read_database_board, spark, args.board, args.table, **as_text)
     return partial(read_board, spark, args.board)
 
 
@@ -213,9 +223,17 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     outcomes.groupBy("outcome").count().show()
 
 
+def _restate_bars(spark: SparkSession, args: Namespace) -> None:
+    """Merge CSV files of corrections, restate the minute bars in OUTPUT, and list the changes."""
+    restated = BarRestatement(spark, args.ticks, args.output).run(args.inbox)
+    restated.groupBy("outcome").count().show()
+
+
 def _thin(spark: SparkSession, args: Namespace) -> None:
-    """Thin old ticks to one per pair and minute."""
+    """Thin old ticks to one per pair and minute, and print the folders that can now be deleted."""
     tick_table.thin_ticks(spark, args.ticks, args.target, args.keep_days * DAY_MS)
+    for folder in Table(spark, args.target or args.ticks, TICK).superseded_folders():
+        print(folder)
 
 
 def _hourly_csv(spark: SparkSession, args: Namespace) -> None:
@@ -239,8 +257,9 @@ def _minute_board(spark: SparkSession, args: Namespace) -> None:
 
 
 def _show_board(spark: SparkSession, args: Namespace) -> None:
-    """Print the first thousand pairs of a board."""
-    _board_reader(spark, args)().orderBy("ccy_couple").show(1_000, truncate=False)
+    """Print a whole board."""
+    board = _board_reader(spark, args)()
+    board.orderBy("ccy_couple").show(board.count(), truncate=False)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -254,13 +273,15 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Fold a topic into the live view and export it as OUTPUT/live_view.json."""
-    records = open_topic(spark, args.topic).subscribe(args.output, args.from_newest)
-    _wait_for(LiveView(spark, args.output).start(records, args.every))
+    topic = open_topic(spark, args.topic)
+    records = topic.subscribe(args.output, args.from_newest)
+    _wait_for(LiveView(spark, args.output, topic.order).start(records, args.every))
 
 
 def _live_board(spark: SparkSession, args: Namespace) -> None:
     """Run the publisher and the consumer together."""
-    topic, view = open_topic(spark, args.topic), LiveView(spark, args.output)
+    topic = open_topic(spark, args.topic)
+    view = LiveView(spark, args.output, topic.order)
     application = applications.LiveBoard(_board_reader(spark, args), topic, view, args.from_newest)
     with application.running(args.every) as queries:
         if args.every is None:
