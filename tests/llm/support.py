@@ -27,7 +27,8 @@ CLASHING = (
 def prose(seed: int, n_words: int = 80) -> str:
     chance = random.Random(seed)
     syllables = ["ka", "lo", "mi", "nu", "pé", "ro", "sti", "tu", "vo", "zü", "an", "el"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(n_words))
+    words = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(n_words))
+    return " ".join(words)
 
 
 ODD_ROWS = [
@@ -55,7 +56,8 @@ def documents(spark, rows, **columns):
     strings = {"text": texts, "source": ["site"] * len(rows)}
     strings |= {name: ["extra"] * len(rows) for name in CLASHING} | columns
     arrays = {name: pa.array(values, pa.string()) for name, values in strings.items()}
-    return spark.createDataFrame(pa.table({"doc_id": pa.array(ids, pa.int64()), **arrays})).repartition(3)
+    table = pa.table({"doc_id": pa.array(ids, pa.int64()), **arrays})
+    return spark.createDataFrame(table).repartition(3)
 
 
 def table_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
@@ -82,7 +84,8 @@ def plain_signals(text: str | None) -> tuple[int, ...]:
     lines = [line for line in (text or "").split("\n") if WORD.search(line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    covered = {at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(3)}
+    repeated = [at for at, window in enumerate(windows) if counts[window] > 1]
+    covered = {at + step for at in repeated for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -100,7 +103,8 @@ def plain_groups(fingerprints: list[int], radius: int = 4) -> list[set[int]]:
     while unvisited:
         group = [unvisited.pop()]
         for row in group:
-            near = {o for o in unvisited if (fingerprints[row] ^ fingerprints[o]).bit_count() <= radius}
+            own = fingerprints[row]
+            near = {at for at in unvisited if (own ^ fingerprints[at]).bit_count() <= radius}
             unvisited -= near
             group.extend(near)
         groups.append(set(group))
@@ -125,8 +129,12 @@ def plain_repeats(rows, length: int = 50) -> list[tuple]:
 
 def plain_secrets(text: str | None) -> list[tuple]:
     """The secrets that have no checksum, by running each pattern over the whole text."""
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    names = "password|passwd|secret|token|api_?key"
+    kinds = [
+        ("assign", rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
     spans = [
         (kind, *found.span(group))
         for kind, pattern, group, least in kinds

@@ -44,7 +44,8 @@ def test_the_leftmost_pair_of_the_lowest_rank_merges_first():
     words = [chance.choices([0, 0, 1], k=size) for size in [*range(70), 127, 128, 255, 256, 512]]
     symbols = np.array([symbol for word in words for symbol in word])
     merged, bounds = MergeTable(merges).merge(symbols, bounds_of(list(map(len, words))))
-    assert [each.tolist() for each in np.split(merged, bounds[1:-1])] == list(map(by_scanning, words))
+    found = [each.tolist() for each in np.split(merged, bounds[1:-1])]
+    assert found == list(map(by_scanning, words))
 
 
 @settings(deadline=None, max_examples=200)

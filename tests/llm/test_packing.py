@@ -76,6 +76,7 @@ def test_the_query_needs_little_padding(spark, small_dir):
     rows, pieces = stored_documents(small_dir), queries.packed_pieces(spark, small_dir).collect()
     ids = {doc_id: [*own, 1] for (doc_id, _), own in zip(rows, library_ids(rows))}
     for piece in pieces:
-        assert piece.ids_crc32 == zlib.crc32(packed(ids[piece.doc_id][piece.start :][: piece.length]))
+        own = ids[piece.doc_id][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == zlib.crc32(packed(own))
     n_tokens = sum(piece.length for piece in pieces)
     assert n_tokens == sum(map(len, ids.values())) > 0.98 * 2048 * len(sequences_of(pieces, 2048))

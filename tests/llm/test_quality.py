@@ -27,7 +27,8 @@ def test_windows_whose_hashes_collide_are_not_repeats(spark):
 
 def test_only_hosts_with_enough_failures_are_rejected(spark):
     clean_and_junk = {f"site{n}.example": (20, n % 4) for n in range(12)}
-    clean_and_junk |= {"https://www.Spam.example/x": (3, 80), "unlucky.example": (1, 2), None: (1, 50)}
+    clean_and_junk |= {"https://www.Spam.example/x": (3, 80), "unlucky.example": (1, 2)}
+    clean_and_junk[None] = 1, 50
     pages = [
         (host, text)
         for host, (n_clean, n_junk) in clean_and_junk.items()
@@ -42,14 +43,15 @@ def test_only_hosts_with_enough_failures_are_rejected(spark):
 
     kept = keep_quality_documents(corpus)
     assert kept.columns == corpus.columns
-    assert sorted(row.doc_id for row in kept.collect()) == sorted(r.doc_id for r in judged if r.kept)
+    assert_same_rows(kept.select("doc_id"), [(row.doc_id,) for row in judged if row.kept])
 
 
 def test_the_prior_recovers_the_distribution_of_true_rates(spark):
     chance = np.random.default_rng(3)
     sizes = chance.integers(2, 60, 4000)
     failed = chance.binomial(sizes, chance.beta(2, 8, len(sizes)))
-    counts = spark.createDataFrame(zip(sizes.tolist(), failed.tolist()), ["n_documents", "n_failed"])
+    hosts = zip(sizes.tolist(), failed.tolist())
+    counts = spark.createDataFrame(hosts, ["n_documents", "n_failed"])
     assert beta_prior(counts, 1000) == pytest.approx((0.2, 10), rel=0.1)
     assert beta_prior(counts.limit(1), 1000)[1] == 1000
 

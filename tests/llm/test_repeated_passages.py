@@ -18,8 +18,8 @@ from tickboard.llm.repeated_passages import (
 from tickboard.llm.suffix_routes import window_anchors
 from tickboard.llm.suffix_sort import sort_suffixes
 
-PIECES = st.sampled_from([b"\0", b"\xff", b"a", b"ab" * 9, b"a" * 30, b"a passage that repeats often"])
-REPETITIVE = st.lists(PIECES, min_size=1, max_size=60).map(b"".join)
+PIECES = [b"\0", b"\xff", b"a", b"ab" * 9, b"a" * 30, b"a passage that repeats often"]
+REPETITIVE = st.lists(st.sampled_from(PIECES), min_size=1, max_size=60).map(b"".join)
 
 
 def assert_matches_all_windows(spark, rows, spec):
@@ -33,19 +33,21 @@ def assert_matches_all_windows(spark, rows, spec):
 def test_suffixes_are_sorted_to_the_depth(text, depth, n_sets):
     text += bytes(depth)
     sets = np.array_split(np.arange(len(text) - depth + 1), n_sets)
-    sizes = np.array(list(map(len, sets)))
-    suffixes, alike = sort_suffixes(np.frombuffer(text, np.uint8), np.concatenate(sets), sizes, depth)
+    data, sizes = np.frombuffer(text, np.uint8), np.array(list(map(len, sets)))
+    suffixes, alike = sort_suffixes(data, np.concatenate(sets), sizes, depth)
     key = {at: (number, text[at : at + depth]) for number, own in enumerate(sets) for at in own}
     keys = [key[at] for at in suffixes]
     assert keys == sorted(key.values()) and sorted(suffixes) == list(key)
-    assert alike.tolist() == [0, *(n for n in range(1, len(keys)) if keys[n] != keys[n - 1]), len(keys)]
+    changes = [at for at in range(1, len(keys)) if keys[at] != keys[at - 1]]
+    assert alike.tolist() == [0, *changes, len(keys)]
 
 
 @settings(deadline=None)
 @given(REPETITIVE, st.integers(1, 70))
 def test_an_anchor_depends_on_its_window_alone(text, length):
     data = np.frombuffer(text[:150] + bytes(length), np.uint8)
-    alone = [window_anchors(data[at : at + length], length).item() for at in range(len(data) - length + 1)]
+    windows = np.lib.stride_tricks.sliding_window_view(data, length)
+    alone = [window_anchors(window, length).item() for window in windows]
     assert window_anchors(data, length).tolist() == alone
 
 
@@ -75,7 +77,8 @@ def test_popular_text_is_split_into_parts_without_losing_a_match(spark, length):
 
 def test_removal_leaves_whole_characters_and_all_columns(spark):
     shared = prose(1, 20)
-    rows = [(1, f"é{shared}é"), (2, f"x©{shared}èy"), (3, shared), (4, None), (5, ""), (None, shared)]
+    rows = [(1, f"é{shared}é"), (2, f"x©{shared}èy"), (3, shared)]
+    rows += [(4, None), (5, ""), (None, shared)]
     corpus = documents(spark, rows).withColumn("n_chars", F.lit(-1))
     left = remove_repeated_passages(corpus)
     assert left.dtypes == corpus.dtypes

@@ -56,7 +56,9 @@ def test_crowded_buckets_are_tiled_without_losing_a_link(spark, monkeypatch, sma
     chance = random.Random(2)
     fingerprints = [chance.getrandbits(20) << 7 for _ in range(150)]
     rows = list(enumerate(map(str, fingerprints)))
-    monkeypatch.setattr(simhash, "fingerprint", lambda text, _: text.cast("long").alias("fingerprint"))
+    monkeypatch.setattr(
+        simhash, "fingerprint", lambda text, _: text.cast("long").alias("fingerprint")
+    )
     found = near_duplicate_groups(documents(spark, rows), SimHashSpec(tile_size=1))
     assert 10 < len(plain_groups(fingerprints)) < 120
     assert_same_rows(unsigned(found), expected_groups(rows, fingerprints))

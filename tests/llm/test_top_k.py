@@ -36,7 +36,8 @@ def test_the_search_stops_at_the_threshold():
     matrix = np.random.default_rng(0).normal(0, 1000, (20_000, 3)).astype(int)
     lists = SortedLists(matrix, np.arange(len(matrix)))
     _, row, _ = lists.search(matrix[:10], 5)
-    assert row.tolist() == np.argsort(-matrix[:10] @ matrix.T, kind="stable")[:, :5].ravel().tolist()
+    best = np.argsort(-matrix[:10] @ matrix.T, kind="stable")[:, :5]
+    assert row.tolist() == best.ravel().tolist()
     assert lists.n_scored < 0.2 * 10 * len(matrix)
 
 

@@ -43,8 +43,9 @@ def expected_catalogue(pages):
 @pytest.mark.parametrize("stored_as", [bytes, zstandard.compress])
 def test_the_dictionary_comes_from_the_leading_frame(stored_as):
     dictionary = zstandard.train_dictionary(2000, [RECORD + prose(n).encode() for n in range(60)])
-    frame = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress(RECORD)
-    head, note = skippable(0x184D2A5D, stored_as(dictionary.as_bytes())), skippable(0x184D2A50, b"x")
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
+    head = skippable(0x184D2A5D, stored_as(dictionary.as_bytes()))
+    frame, note = compressor.compress(RECORD), skippable(0x184D2A50, b"x")
     records = read(head + frame + note + frame)
     assert [record.offset for record in records] == [len(head), len(head + frame + note)]
     assert [record.payload for record in records] == [b"ab\r\n\r\ncde"] * 2
@@ -112,5 +113,6 @@ def test_an_empty_table(spark, tmp_path):
 def test_the_query_writes_archives_with_dictionaries(spark, medium_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(queries, "scratch_folder", lambda *_: str(tmp_path))
     pages = table_rows(medium_dir, "pages", "page_id", "url", "html")
-    assert_same_rows(queries.warc_round_trip(spark, medium_dir).drop("url"), expected_catalogue(pages))
+    found = queries.warc_round_trip(spark, medium_dir)
+    assert_same_rows(found.drop("url"), expected_catalogue(pages))
     assert {file.read_bytes()[:4] for file in tmp_path.iterdir()} == {b"\x5d\x2a\x4d\x18"}

@@ -71,7 +71,8 @@ def fit_chain(
     times_inside = np.bincount(word_of, is_inside)
     n_bonds = np.sum(is_inside & np.roll(is_inside, 1) & follows)
     chains = np.append(np.flatnonzero(~follows), len(follows))
-    cuts = [slice(*chains[[cut.start, cut.stop]]) for cut in parts(np.diff(chains), _TOKENS_AT_ONCE)]
+    groups = parts(np.diff(chains), _TOKENS_AT_ONCE)
+    cuts = [slice(chains[group.start], chains[group.stop]) for group in groups]
     inside = np.empty(len(word_of))
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:

@@ -97,8 +97,11 @@ def _runs(rows: pa.RecordBatch, length: int, n_buckets: int) -> _Runs:
     n_sections = -(-n_windows // SECTION_WINDOWS)
     section_row = np.repeat(np.arange(len(rows)), n_sections)
     section_start = bounds[section_row] + ranges(0, n_sections) * SECTION_WINDOWS
-    section_end = np.minimum(section_start + SECTION_WINDOWS, (bounds[:-1] + n_windows)[section_row])
+    row_end = bounds[:-1] + n_windows
+    section_end = np.minimum(section_start + SECTION_WINDOWS, row_end[section_row])
 
+    # A run ends with its section or where the anchor changes. Hashing goes piece by piece, so that
+    # its arrays stay in the processor's cache.
     begins_run = np.zeros(len(data) + 1, bool)
     begins_run[section_start] = begins_run[section_end] = True
     anchors, last = [np.empty(0, np.uint64)], int(section_end.max(initial=0))
@@ -109,6 +112,7 @@ def _runs(rows: pa.RecordBatch, length: int, n_buckets: int) -> _Runs:
         begins_run[first + 1 : end] |= least[1:] != least[:-1]
         anchors.append(least[np.flatnonzero(begins_run[first:end])])
 
+    # Runs outside all sections would reach from one document into the next.
     cuts = np.flatnonzero(begins_run)
     first_run = np.searchsorted(cuts, section_start)
     n_runs = np.searchsorted(cuts, section_end) - first_run

@@ -176,5 +176,5 @@ def _check_digest(headers: dict[str, str], name: str, content: bytes) -> None:
     algorithm, _, stated = headers.get(name, "").lower().replace("-", "").partition(":")
     if algorithm in _DIGEST_ALGORITHMS:
         digest, stated = hashlib.new(algorithm, content).digest(), stated.rstrip("=")
-        if stated != digest.hex() and stated != base64.b32encode(digest).decode().lower().strip("="):
+        if stated not in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")):
             raise WarcError(f"{name} does not match")
