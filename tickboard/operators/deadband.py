@@ -54,9 +54,11 @@ def deadband_updates(ticks: DataFrame, threshold: Fraction = Fraction(1, 10_000)
         .sortWithinPartitions(*_PART, *series.order)
         .mapInArrow(partial(_describe_slices, band=band), from_arrow_schema(_OUTCOMES))
     )
-    # A pair's group holds one row per slice, not its ticks.
-    entries = outcomes.groupBy("currency_pair").applyInArrow(
-        lambda slices: _chain_slices(slices, band), from_arrow_schema(_ENTRIES)
+    # A slow ramp has an outcome for nearly every tick, so a pair's slices are never held together.
+    entries = (
+        outcomes.repartition("currency_pair")
+        .sortWithinPartitions(*_PART)
+        .mapInArrow(partial(_chain_slices, band=band), from_arrow_schema(_ENTRIES))
     )
     in_order = series.hand_over(entries).sortWithinPartitions(*_PART, *series.order)
     return in_order.mapInArrow(partial(_thin, band=band), _UPDATES)
@@ -142,16 +144,18 @@ def _describe_slices(batches: Iterator[pa.RecordBatch], band: Band) -> Iterator[
         yield pa.RecordBatch.from_pylist([{**part, "outcomes": outcomes}], _OUTCOMES)
 
 
-def _chain_slices(slices: pa.Table, band: Band) -> pa.Table:
-    """Follow a pair through its slices to find what each of them begins with."""
-    entries, shown, kept = [], None, 0
-    for part in slices.sort_by(SLICE).to_pylist():
-        entries.append({**part, "shown": shown, "kept_before": kept})
-        low, high = band.edges(shown)
-        outcome = next((each for each in part["outcomes"] if not low < each["first"] < high), None)
-        if outcome:
-            shown, kept = int(outcome["last"]), kept + outcome["kept"]
-    return pa.Table.from_pylist(entries, _ENTRIES)
+def _chain_slices(batches: Iterator[pa.RecordBatch], band: Band) -> Iterator[pa.RecordBatch]:
+    """Follow each pair through its slices, one at a time, to find what each of them begins with."""
+    slices = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+    for _, own_slices in groupby(slices, key=lambda part: part["currency_pair"]):
+        shown, kept = None, 0
+        for part in own_slices:
+            entry = {**part, "shown": shown, "kept_before": kept}
+            yield pa.RecordBatch.from_pylist([entry], _ENTRIES)
+            low, high = band.edges(shown)
+            crossings = (each for each in part["outcomes"] if not low < each["first"] < high)
+            if outcome := next(crossings, None):
+                shown, kept = int(outcome["last"]), kept + outcome["kept"]
 
 
 def _thin(batches: Iterator[pa.RecordBatch], band: Band) -> Iterator[pa.RecordBatch]:
