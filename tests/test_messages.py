@@ -133,7 +133,8 @@ def test_what_is_handed_to_the_kafka_connector(spark):
         for from_newest, start in ((True, "latest"), (False, "earliest")):
             topic.subscribe("unused", from_newest)
             source = call.format("kafka").options(**options)
-            reader.assert_has_calls(source.load(subscribe="rates", startingOffsets=start).call_list())
+            loaded = source.load(subscribe="rates", startingOffsets=start)
+            reader.assert_has_calls(loaded.call_list())
 
 
 def test_a_stop_in_the_middle_of_a_poll_is_no_failure(spark, tmp_path, caplog):

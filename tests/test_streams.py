@@ -119,8 +119,9 @@ def test_a_late_message_withdraws_an_alert_and_repeats_none(spark, tmp_path):
     for batch_id, batch in enumerate([log[1:], log]):
         job.absorb(frame(spark, batch, TOPIC_RECORD), batch_id)
     assert_same_rows(job.read().select("msg_offset", "band"), [(0, "up"), (2, "flat")])
-    stored = spark.read.parquet(f"{tmp_path}/alerts").select("segment", "msg_offset", "is_withdrawn")
-    assert_same_rows(stored, [(0, 1, False), (0, 2, False), (1, 0, False), (1, 1, True)])
+    stored = spark.read.parquet(f"{tmp_path}/alerts")
+    entries = [(0, 1, False), (0, 2, False), (1, 0, False), (1, 1, True)]
+    assert_same_rows(stored.select("segment", "msg_offset", "is_withdrawn"), entries)
 
 
 @pytest.mark.parametrize("n_dates", [64, 65, 200])

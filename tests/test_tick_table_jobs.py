@@ -120,7 +120,7 @@ def test_loading_again_keeps_the_table_open_to_streams(spark, tmp_path, places):
 
 def test_bars_are_restated_once_despite_crashes(spark, tmp_path, places, despite_crashes):
     inbox, ticks_path, folder = places
-    stored = [tick(1, 0, "A", 1), tick(2, 1, "A", 2), tick(3, DAY, "A", 3), tick(4, 9 * DAY, "A", 4)]
+    stored = [tick(n, time, "A", n) for n, time in enumerate([0, 1, DAY, 9 * DAY], start=1)]
     tick_table(spark, ticks_path).replace(frame(spark, stored))
     write_csv(tmp_path / "inbox" / "a.csv", [f"2,{CLOSE + 1},A,0", f"3,{CLOSE},B,3", "oops"])
     expected = [
@@ -130,6 +130,6 @@ def test_bars_are_restated_once_despite_crashes(spark, tmp_path, places, despite
     ]
     despite_crashes(lambda: BarRestatement(spark, ticks_path, folder).run(inbox))
     job = BarRestatement(spark, ticks_path, folder)
-    listed = job.run(inbox).select("currency_pair", "bar_start", "outcome", "n_ticks", "old_n_ticks")
-    assert_same_rows(listed, expected)
+    columns = ["currency_pair", "bar_start", "outcome", "n_ticks", "old_n_ticks"]
+    assert_same_rows(job.run(inbox).select(*columns), expected)
     assert job.bars.version == 2 and job.bars.read().count() == 3

@@ -50,7 +50,8 @@ class MessageHistory:
         self._highest.replace(offsets.groupBy("ccy_couple").agg(F.max("highest").alias("highest")))
 
     def _arrival(self, batch: DataFrame, batch_id: int) -> Arrival:
-        offset, marked = F.col("msg_offset"), lookup_join(batch, self._highest.read(), ["ccy_couple"])
+        offset = F.col("msg_offset")
+        marked = lookup_join(batch, self._highest.read(), ["ccy_couple"])
         is_behind = F.coalesce(offset <= F.col("highest"), F.lit(False))
         first, last = marked.where(is_behind).agg(F.min(offset), F.max(offset)).first()
         if first is None:

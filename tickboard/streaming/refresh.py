@@ -67,8 +67,8 @@ def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None
 
     A stream copies the session's settings as it starts, so the change lasts only that long.
     """
-    configured = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, count or min(int(configured), spark.sparkContext.defaultParallelism))
+    configured, cores = spark.conf.get(_PARTITIONS), spark.sparkContext.defaultParallelism
+    spark.conf.set(_PARTITIONS, count or min(int(configured), cores))
     try:
         yield
     finally:
