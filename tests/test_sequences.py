@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, frame, histories, rows_of, stored_ticks, tick
-from tickboard.operators import deadband
+from tickboard.operators import deadband, deadband_chain
 from tickboard.operators.resample import smoothed_rates
 
 SHAPES = {
@@ -42,11 +42,14 @@ def test_smoothing_follows_the_recurrence(spark, ticks):
     assert found == pytest.approx(expected, rel=1e-10, abs=0)
 
 
-def test_the_deadband_compares_with_the_last_kept_tick(spark, ticks):
-    expected = []
+def plain_updates(ticks):
     for history in histories(ticks).values():
         places = kept_places([Fraction(each.rate) for each in history], None, Fraction(1, 10_000))
-        expected += [(*history[place], n) for n, place in enumerate(places, start=1)]
+        yield from ((*history[place], n) for n, place in enumerate(places, start=1))
+
+
+def test_the_deadband_compares_with_the_last_kept_tick(spark, ticks):
+    expected = list(plain_updates(ticks))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
     try:
         assert_same_rows(deadband.deadband_updates(frame(spark, ticks)), expected)
@@ -54,6 +57,19 @@ def test_the_deadband_compares_with_the_last_kept_tick(spark, ticks):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_long_ramps_are_thinned_without_a_task_that_walks_a_whole_pair(spark, monkeypatch):
+    monkeypatch.setattr(deadband_chain, "MAX_OUTCOMES_PER_TASK", 500)
+    monkeypatch.delattr(deadband_chain, "_walk")
+    rates = {
+        "EXTREME": ["1e-10" if n % 9 else "9999999999" for n in range(900)],
+        "NEGATIVE": [-1 - n / 1e7 for n in range(1_500)],
+        "UPANDDOWN": [1 + min(n, 4_000 - n) / 1e6 for n in range(3_600)],
+    }
+    quotes = [(pair, rate) for pair, own in rates.items() for rate in own]
+    ticks = [tick(n, n, *quote) for n, quote in enumerate(quotes)]
+    assert_same_rows(deadband.deadband_updates(frame(spark, ticks)), list(plain_updates(ticks)))
+
+
 RATES = st.integers(80, 125) | st.integers(-50, 300).filter(bool)
 
 

@@ -5,8 +5,8 @@ Whatever rate is shown when a slice begins, the first tick that the slice keeps
 low within it, and everything after that follows from this tick alone. So:
 
 1. every slice works out how it would end for each of its few possible first ticks;
-2. these outcomes, one row per slice, are chained to find the rate each slice really begins with;
-3. every slice is thinned from that rate.
+2. :mod:`deadband_chain` links these outcomes to find the band each slice really begins with;
+3. every slice is thinned from that band.
 
 Rates are handled as integers in units of their last decimal place, so all comparisons are exact.
 """
@@ -27,16 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tickboard.operators.deadband_chain import ENTRY, OUTCOME, slice_entries
 from tickboard.operators.series import SLICE
 from tickboard.operators.ticks import by_pair, usable
 from tickboard.schemas import TICK
 
 _PART = ["currency_pair", SLICE]
 _UNITS = pa.decimal128(TICK["rate"].dataType.precision, 0)
-_PART_FIELDS = [(SLICE, pa.int32()), ("currency_pair", pa.string())]
-_OUTCOME = pa.struct([("first", _UNITS), ("last", _UNITS), ("kept", pa.int64())])
-_OUTCOMES = pa.schema([*_PART_FIELDS, ("outcomes", pa.list_(_OUTCOME))])
-_ENTRIES = pa.schema([*_PART_FIELDS, ("shown", _UNITS), ("kept_before", pa.int64())])
+_BITS_WITHIN_SLICE = 40
 _UPDATES = StructType([*TICK.fields, StructField("update_no", LongType())])
 
 
@@ -52,14 +50,9 @@ def deadband_updates(ticks: DataFrame, threshold: Fraction = Fraction(1, 10_000)
     outcomes = (
         series.distribute(series.split_rows)
         .sortWithinPartitions(*_PART, *series.order)
-        .mapInArrow(partial(_describe_slices, band=band), from_arrow_schema(_OUTCOMES))
-    )
-    # A slow ramp has an outcome for nearly every tick, so a pair's slices are never held together.
-    entries = (
-        outcomes.repartition("currency_pair")
-        .sortWithinPartitions(*_PART)
-        .mapInArrow(partial(_chain_slices, band=band), from_arrow_schema(_ENTRIES))
+        .mapInArrow(partial(_describe_slices, band=band), from_arrow_schema(OUTCOME))
     )
+    entries = slice_entries(outcomes)
     in_order = series.hand_over(entries).sortWithinPartitions(*_PART, *series.order)
     return in_order.mapInArrow(partial(_thin, band=band), _UPDATES)
 
@@ -74,10 +67,8 @@ class Band:
         """The least distance from ``shown`` at which a tick is kept."""
         return -(-abs(shown) * self._numerator // self._denominator)
 
-    def edges(self, shown: int | None) -> tuple[int, int]:
-        """The interval's ends. It is empty while nothing is shown."""
-        if shown is None:
-            return 0, 0
+    def edges(self, shown: int) -> tuple[int, int]:
+        """The interval's ends."""
         width = self.width(shown)
         return shown - width, shown + width
 
@@ -141,28 +132,17 @@ def slice_outcomes(rates: Iterable[int], band: Band) -> list[dict]:
 def _describe_slices(batches: Iterator[pa.RecordBatch], band: Band) -> Iterator[pa.RecordBatch]:
     for part, pieces in _parts(batches, _PART):
         outcomes = slice_outcomes(chain.from_iterable(map(_rate_units, pieces)), band)
-        yield pa.RecordBatch.from_pylist([{**part, "outcomes": outcomes}], _OUTCOMES)
-
-
-def _chain_slices(batches: Iterator[pa.RecordBatch], band: Band) -> Iterator[pa.RecordBatch]:
-    """Follow each pair through its slices, one at a time, to find what each of them begins with."""
-    slices = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
-    for _, own_slices in groupby(slices, key=lambda part: part["currency_pair"]):
-        shown, kept = None, 0
-        for part in own_slices:
-            entry = {**part, "shown": shown, "kept_before": kept}
-            yield pa.RecordBatch.from_pylist([entry], _ENTRIES)
-            low, high = band.edges(shown)
-            crossings = (each for each in part["outcomes"] if not low < each["first"] < high)
-            if outcome := next(crossings, None):
-                shown, kept = int(outcome["last"]), kept + outcome["kept"]
+        rows = []
+        for place, outcome in enumerate(outcomes, part[SLICE] << _BITS_WITHIN_SLICE):
+            low, high = band.edges(outcome["last"])
+            rows.append({**part, **outcome, "place": place, "low": low, "high": high})
+        yield pa.RecordBatch.from_pylist(rows, OUTCOME)
 
 
 def _thin(batches: Iterator[pa.RecordBatch], band: Band) -> Iterator[pa.RecordBatch]:
-    """Thin each slice of each pair, going on from the rate and count handed over to it."""
-    for part, pieces in _parts(batches, _ENTRIES.names):
-        low, high = band.edges(None if part["shown"] is None else int(part["shown"]))
-        count = part["kept_before"] or 0
+    """Thin each slice of each pair, going on from the band and count handed over to it, if any."""
+    for part, pieces in _parts(batches, ENTRY.names):
+        low, high, count = (int(part[name] or 0) for name in ("low", "high", "kept"))
         for piece in pieces:
             kept = []
             for place, rate in enumerate(_rate_units(piece)):
