@@ -51,6 +51,14 @@ def test_odd_rows_and_near_copies(spark):
     assert all((rows[at][0], fingerprints[at], rows[at][0]) in expected for at in survivors)
 
 
+def test_copies_are_dropped_without_shuffling_a_text(spark, tmp_path):
+    rows = [(7, prose(1)), (3, prose(1)), (5, prose(2)), (None, prose(2)), (9, None)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents")
+    kept = drop_near_duplicates(spark.read.parquet(f"{tmp_path}/documents"))
+    assert_same_rows(kept.select("doc_id", "text"), [rows[1], rows[2], rows[4]])
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_crowded_buckets_are_tiled_without_losing_a_link(spark, monkeypatch, small_batches):
     # The texts are the fingerprints themselves, and vary in few bits, so buckets overflow.
     chance = random.Random(2)

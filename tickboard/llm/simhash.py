@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 from tickboard.llm.arrays import parts
 from tickboard.llm.components import component_roots, unite
 from tickboard.llm.frames import batch_function, doc_id, stored, whole_row, whole_text
-from tickboard.operators.joins import salted_join
+from tickboard.operators.joins import broadcast_if_small, salted_join
 
 _MAX_DISTANCE = 10
 _SHINGLES_AT_ONCE = 64 * 1024
@@ -71,15 +71,28 @@ def drop_near_duplicates(documents: DataFrame, spec: SimHashSpec = SimHashSpec()
     """Exactly one row of each group of :func:`near_duplicate_groups`, with all its columns.
 
     It is the one with the smallest id. Ties go to the smaller fingerprint, then the smaller text.
+    Only ids and fingerprints are stored, so ``documents`` must be cheap to read again. Texts are
+    not shuffled while the ids that go are few enough to broadcast.
     """
-    marked = documents.select(doc_id(), fingerprint(whole_text(), spec), whole_row())
-    rows = stored(marked, "fingerprinted-documents")
-    leaders = _leaders(rows, spec).where("fingerprint = leader.fingerprint").select("leader")
     # Inside a struct, null ids are equal to each other.
-    candidates = rows.select(F.struct("doc_id", "fingerprint").alias("leader"), "document")
-    place = F.row_number().over(Window.partitionBy("leader").orderBy("document.text"))
-    chosen = candidates.join(leaders, "leader", "left_semi").withColumn("place", place)
-    return chosen.where("place = 1").select("document.*")
+    key = F.struct(doc_id()).alias("key")
+    rows = stored(documents.select(doc_id(), fingerprint(whole_text(), spec)), "fingerprints")
+    firsts = _leaders(rows, spec).where("fingerprint = leader.fingerprint")
+    leaders = stored(firsts.select("leader.*"), "leaders")
+    both = rows.select(key, F.lit(False).alias("leads")).union(leaders.select(key, F.lit(True)))
+    per_id = both.groupBy("key").agg(
+        F.count_if(~F.col("leads")).alias("n_rows"), F.count_if("leads").alias("n_kept")
+    )
+    losing = stored(per_id.where("n_kept < n_rows"), "losing-ids")
+
+    def matched(ids: DataFrame, how: str) -> DataFrame:
+        keyed = documents.select(key, whole_row())
+        return keyed.join(broadcast_if_small(ids.select("key")), "key", how).select("document.*")
+
+    kept, ambiguous = matched(losing, "left_anti"), losing.where("n_kept > 0")
+    if ambiguous.isEmpty():
+        return kept
+    return kept.union(_leading_rows(matched(ambiguous, "left_semi"), leaders, spec))
 
 
 def fingerprint(text: Column, spec: SimHashSpec = SimHashSpec()) -> Column:
@@ -137,6 +150,16 @@ def _leaders(rows: DataFrame, spec: SimHashSpec) -> DataFrame:
     )
 
 
+def _leading_rows(documents: DataFrame, leaders: DataFrame, spec: SimHashSpec) -> DataFrame:
+    """One row for each leader among ``documents`` that their ids alone do not tell apart."""
+    marked = documents.select(doc_id(), fingerprint(whole_text(), spec), whole_row())
+    leader = F.struct("doc_id", "fingerprint").alias("leader")
+    candidates = stored(marked, "ambiguous-documents").select(leader, "document")
+    place = F.row_number().over(Window.partitionBy("leader").orderBy("document.text"))
+    chosen = candidates.join(leaders.select(leader), "leader", "left_semi")
+    return chosen.withColumn("place", place).where("place = 1").select("document.*")
+
+
 def _links(distinct: DataFrame, spec: SimHashSpec) -> DataFrame:
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
