@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tests.support import CLOSE, DAY, assert_same_rows, deliver, frame, tick
 from tickboard.errors import ConcurrentWrite
 from tickboard.schemas import TICK
+from tickboard.sources import small_folders
 from tickboard.sources import table as tables
 from tickboard.sources.files import SharedPath
 from tickboard.sources.log import Log
 from tickboard.sources.spans import TimeSpans
 from tickboard.sources.table import Table
 from tickboard.sources.ticks import stream_ticks, tick_table
+from tickboard.streaming.clean_quotes import CleanQuotes
 from tickboard.streaming.minute_bars import MinuteBars
 
 TICKS = [
@@ -105,6 +107,55 @@ def test_a_rewrite_under_a_stream_fails_it_before_a_tick_counts_twice(spark, tmp
     assert [bar.n_ticks for bar in job.read().collect()] == [1]
 
 
+def test_merged_folders_neither_repeat_nor_hide_ticks_in_streams(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(small_folders, "MERGED_AT_ONCE", 3)
+    monkeypatch.setattr(tables, "KEPT_VERSIONS", 0)
+    path, ticks = f"{tmp_path}/ticks", [tick(n, n, "A", n + 1) for n in range(6)]
+    writer, early = tick_table(spark, path), MinuteBars(spark, f"{tmp_path}/early")
+    for batch_id, each in enumerate(ticks):
+        writer.append(frame(spark, [each]), batch_id=batch_id)
+        if batch_id == 1:
+            early.drain(stream_ticks(spark, path))
+
+    reopened = tick_table(spark, path)
+    assert_same_rows(reopened.read(), ticks)
+    assert len(reopened.read().inputFiles()) == 2
+    assert reopened.has_batch(5) and reopened.superseded_folders() == []
+    for job in (early, MinuteBars(spark, f"{tmp_path}/late")):
+        assert sum(bar.n_ticks for bar in job.drain(stream_ticks(spark, path)).collect()) == 6
+
+
+def test_merging_goes_on_across_restarts_and_crashes(spark, tmp_path, monkeypatch, despite_crashes):
+    monkeypatch.setattr(small_folders, "MERGED_AT_ONCE", 2)
+    ticks = [tick(1, 0, "A", 1), tick(2, 1, "A", 2)]
+    CleanQuotes(spark, str(tmp_path)).absorb(frame(spark, ticks[:1]), 0)
+    despite_crashes(lambda: CleanQuotes(spark, str(tmp_path)).absorb(frame(spark, ticks), 1))
+    stored = tick_table(spark, f"{tmp_path}/quotes").read()
+    assert_same_rows(stored, ticks)
+    assert len(stored.inputFiles()) == 1
+
+
+def test_a_day_of_small_batches_leaves_few_folders_and_copies_rows_few_times():
+    sizes, copied, n_batches, batch_bytes = {}, 0, 17_280, 20_000
+    for batch in range(n_batches):
+        sizes[f"appended {batch}"] = batch_bytes
+        merged = sum(map(sizes.pop, small_folders.due_for_merging(sizes, lambda _: "one day")))
+        copied += merged
+        if 0 < merged < small_folders.SMALL_BYTES:
+            sizes[f"merged {batch}"] = merged
+        assert len(sizes) <= 48
+    assert copied <= 3 * n_batches * batch_bytes
+
+
+def test_large_folders_are_not_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(small_folders, "MERGED_AT_ONCE", 2)
+    monkeypatch.setattr(tables, "SMALL_BYTES", 100)
+    writer = Table(spark, str(tmp_path), TICK)
+    for _ in range(2):
+        writer.append(frame(spark, TICKS))
+    assert writer.version == 2
+
+
 def test_a_log_takes_each_segment_once(spark, tmp_path):
     log = Log(spark, str(tmp_path / "log"), TICK)
     assert log.read().collect() == []

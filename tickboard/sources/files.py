@@ -62,6 +62,10 @@ class SharedPath:
         """The highest number that follows ``prefix`` in a name in this folder, or 0."""
         return max((int(name.removeprefix(prefix)) for name in self.names(prefix)), default=0)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._files.open(self._path)) as stream:

@@ -19,6 +19,7 @@ from tickboard.errors import ConcurrentWrite
 from tickboard.schemas import as_struct, conformed
 from tickboard.session import checkpointed, no_rows
 from tickboard.sources.files import Draft, SharedPath
+from tickboard.sources.small_folders import SMALL_BYTES, due_for_merging
 from tickboard.sources.spans import TimeSpans, partition_date
 
 _VERSION = "version="
@@ -26,6 +27,8 @@ _DAY = "day"
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _MANIFEST = "_manifest.json"
 _REWRITTEN = "rewritten"
+# The underscore hides a folder from file streams.
+_MERGED = "_merged"
 
 # Matches the path of a file that replaced others, and so repeats rows that a stream has had.
 REWRITTEN_FILE = rf"/{_VERSION}\d+/{_REWRITTEN}/"
@@ -67,6 +70,7 @@ class Table:
             newest = self._root / _version_name(self.version)
             manifest = json.loads((newest / _MANIFEST).read_text())
         self._folders, self.notes = manifest["folders"], manifest["notes"]
+        self._small: dict[str, int] = manifest.get("small", {})
         self._first_own = _version_name(self.version + 1)
         self._written: dict[str, Draft] = {}
         self._recently_needed: deque[set[str]] = deque(maxlen=KEPT_VERSIONS + 1)
@@ -93,7 +97,8 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """The day folders that only older versions need. Deleting them frees their space."""
         versions = self._root.names(_VERSION)
-        homes = [*versions, *(f"{version}/{_REWRITTEN}" for version in versions)]
+        inner = [f"{version}/{name}" for version in versions for name in (_REWRITTEN, _MERGED)]
+        homes = inner if self.is_append_only else versions + inner
         days = {f"{home}/{day}" for home in homes for day in (self._root / home).names(f"{_DAY}=")}
         return [f"{self._root}/{name}" for name in sorted(days.difference(self._folders))]
 
@@ -107,17 +112,20 @@ class Table:
 
     def read(self, spans: TimeSpans | None = None) -> DataFrame:
         """All rows, or all rows of the partitions that ``spans`` touch."""
-        paths = [f"{self._root}/{name}" for name in self._folders if _is_touched(name, spans)]
-        reader = self.spark.read.schema(self.schema)
-        return reader.parquet(*paths) if paths else no_rows(self.spark, self.schema)
+        return self._read([name for name in self._folders if _is_touched(name, spans)])
 
     def read_around(self, spans: TimeSpans) -> DataFrame:
         """At least the rows within ``spans``, skipping as much of the rest as the files allow."""
         return self.read(spans).where(spans.may_hold(self.time_column))
 
     def append(self, rows: DataFrame, **notes) -> None:
-        """Add ``rows``."""
-        self.replace(rows, TimeSpans(), **notes)
+        """Add ``rows``, and merge small folders once there are many, so that reads stay cheap.
+
+        Streams never see the merged copies. They read the files as appended, which are kept.
+        """
+        del self._written[self._commit(rows, [], "", notes)]
+        if crowded := due_for_merging(self._small, _partition):
+            self._commit(self._read(crowded), crowded, f"/{_MERGED}", {})
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows that have the same ``keys``.
@@ -136,30 +144,49 @@ class Table:
 
     def replace(self, rows: DataFrame, spans: TimeSpans | None = None, **notes) -> None:
         """Put ``rows`` in place of the whole table, or of what ``read(spans)`` gives."""
+        if replaced := [folder for folder in self._folders if _is_touched(folder, spans)]:
+            notes[_REWRITTEN] = True
+        self._commit(rows, replaced, f"/{_REWRITTEN}" if replaced else "", notes, may_merge=False)
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        paths = [f"{self._root}/{name}" for name in folders]
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*paths) if paths else no_rows(self.spark, self.schema)
+
+    def _commit(
+        self, rows: DataFrame, replaced: list[str], inner: str, notes: dict, may_merge: bool = True
+    ) -> str:
+        """Write ``rows`` to the path ``inner`` within a new version, and return that version."""
         if not self.exists and any(map(_is_data, self._root.names())):
             raise ValueError(f"{self._root} holds other data, which a new table there would hide")
-        name, notes = _version_name(self.version + 1), {**self.notes, **notes}
-        kept = [folder for folder in self._folders if not _is_touched(folder, spans)]
-        inner = ""
-        if kept != self._folders:
-            notes[_REWRITTEN], inner = True, f"/{_REWRITTEN}"
+        name, notes, gone = _version_name(self.version + 1), {**self.notes, **notes}, set(replaced)
+        folders = [folder for folder in self._folders if folder not in gone]
+        small = {folder: size for folder, size in self._small.items() if folder not in gone}
         with self._root.staging() as draft:
-            folders = kept + [name + inner + part for part in self._write(rows, f"{draft}{inner}")]
-            (draft / _MANIFEST).create_text(json.dumps({"folders": folders, "notes": notes}))
+            for part in self._write(rows, f"{draft}{inner}"):
+                folders.append(name + inner + part)
+                if may_merge:
+                    small[folders[-1]] = SharedPath(self.spark, f"{draft}{inner}{part}").size()
+            small = {folder: size for folder, size in small.items() if size < SMALL_BYTES}
+            manifest = {"folders": folders, "small": small, "notes": notes}
+            (draft / _MANIFEST).create_text(json.dumps(manifest))
             if self._has_moved_on():
                 raise ConcurrentWrite(f"{self._root} is no longer at version {self.version}")
             self._written[name] = draft.publish(self._root / name)
-        self.version, self._folders, self.notes = self.version + 1, folders, notes
+        self.version += 1
+        self._folders, self._small, self.notes = folders, small, notes
         self._discard_own_outdated_versions()
+        return name
 
     def _has_moved_on(self) -> bool:
         """Only a writer's first commit lists the versions.
 
         Any rival after that begins with the very next one, and nobody discards their first.
         """
-        if not self._written:
+        following = _version_name(self.version + 1)
+        if following == self._first_own:
             return self._root.highest_number(_VERSION) != self.version
-        return (self._root / _version_name(self.version + 1)).exists()
+        return (self._root / following).exists()
 
     def _write(self, rows: DataFrame, path: str) -> list[str]:
         rows, folder = conformed(rows, self.schema), SharedPath(self.spark, path)
