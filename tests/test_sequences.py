@@ -2,6 +2,7 @@
 
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -78,7 +79,7 @@ RATES = st.integers(80, 125) | st.integers(-50, 300).filter(bool)
 def test_a_slices_outcomes_cover_any_rate_it_may_begin_with(rates, shown, parts):
     threshold = Fraction(1, parts)
     kept = [rates[place] for place in kept_places(rates, shown, threshold)]
-    outcomes = deadband.slice_outcomes(rates, deadband.Band(threshold))
+    outcomes = deadband.slice_outcomes([np.array(rates)], deadband.Band(threshold))
     matching = next(kept_places([each["first"] for each in outcomes], shown, threshold), None)
     expected = {"first": kept[0], "last": kept[-1], "kept": len(kept)} if kept else None
     assert (None if matching is None else outcomes[matching]) == expected

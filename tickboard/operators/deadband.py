@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import chain, groupby, pairwise
@@ -35,6 +35,7 @@ from tickboard.schemas import TICK
 _PART = ["currency_pair", SLICE]
 _UNITS = pa.decimal128(TICK["rate"].dataType.precision, 0)
 _BITS_WITHIN_SLICE = 40
+_TICKS_PER_BLOCK = 64
 _UPDATES = StructType([*TICK.fields, StructField("update_no", LongType())])
 
 
@@ -86,16 +87,17 @@ class _Course:
         self.low, self.high = band.edges(rate)
 
 
-def slice_outcomes(rates: Iterable[int], band: Band) -> list[dict]:
-    """For each tick that could be kept first, in order: the last rate kept and the number kept."""
+def slice_outcomes(pieces: Iterable[np.ndarray], band: Band) -> list[dict]:
+    """For each tick that could be kept first, in order: the last rate kept and the number kept.
+
+    ``pieces`` are the slice's rates, in order.
+    """
     starts: list[tuple[int, _Course]] = []
     made: list[_Course] = []
     live: list[_Course] = []
     least, greatest, may_start = math.inf, -math.inf, True
     low = high = 0
-    for rate in rates:
-        if low < rate < high:
-            continue
+    for _, rate in chain.from_iterable(_crossings(each, lambda: (low, high)) for each in pieces):
         # Live courses are sorted by their rate, so those that keep this tick are at the ends.
         left = bisect_right(live, rate, key=lambda course: course.high)
         right = bisect_left(live, rate, key=lambda course: course.low)
@@ -131,7 +133,7 @@ def slice_outcomes(rates: Iterable[int], band: Band) -> list[dict]:
 
 def _describe_slices(batches: Iterator[pa.RecordBatch], band: Band) -> Iterator[pa.RecordBatch]:
     for part, pieces in _parts(batches, _PART):
-        outcomes = slice_outcomes(chain.from_iterable(map(_rate_units, pieces)), band)
+        outcomes = slice_outcomes(map(_rate_units, pieces), band)
         rows = []
         for place, outcome in enumerate(outcomes, part[SLICE] << _BITS_WITHIN_SLICE):
             low, high = band.edges(outcome["last"])
@@ -145,16 +147,33 @@ def _thin(batches: Iterator[pa.RecordBatch], band: Band) -> Iterator[pa.RecordBa
         low, high, count = (int(part[name] or 0) for name in ("low", "high", "kept"))
         for piece in pieces:
             kept = []
-            for place, rate in enumerate(_rate_units(piece)):
-                if not low < rate < high:
-                    kept.append(place)
-                    low, high = band.edges(rate)
+            for place, rate in _crossings(_rate_units(piece), lambda: (low, high)):
+                kept.append(place)
+                low, high = band.edges(rate)
             numbers = pa.array(np.arange(len(kept), dtype=np.int64) + count + 1)
             count += len(kept)
             ticks = piece.select(TICK.names).take(pa.array(kept, pa.int64()))
             yield ticks.append_column("update_no", numbers)
 
 
+def _crossings(
+    rates: np.ndarray, current_edges: Callable[[], tuple[int, int]]
+) -> Iterator[tuple[int, int]]:
+    """The place and rate of each tick outside the band, which the caller may move after each.
+
+    NumPy finds the extremes of each block of ticks, and blocks within the band are skipped whole.
+    """
+    starts = range(0, len(rates), _TICKS_PER_BLOCK)
+    extremes = (pick.reduceat(rates, starts).tolist() for pick in (np.minimum, np.maximum))
+    low, high = current_edges()
+    for start, least, greatest in zip(starts, *extremes):
+        if least <= low or greatest >= high:
+            for place, rate in enumerate(rates[start : start + _TICKS_PER_BLOCK].tolist(), start):
+                if not low < rate < high:
+                    yield place, rate
+                    low, high = current_edges()
+
+
 def _parts(
     batches: Iterator[pa.RecordBatch], described_by: list[str]
 ) -> Iterator[tuple[dict, Iterator[pa.RecordBatch]]]:
@@ -169,9 +188,9 @@ def _parts(
     return groupby(all_pieces, key=lambda piece: piece.select(described_by)[:1].to_pylist()[0])
 
 
-def _rate_units(batch: pa.RecordBatch) -> list[int]:
+def _rate_units(batch: pa.RecordBatch) -> np.ndarray:
     units = batch["rate"].view(_UNITS)
     try:
-        return units.cast(pa.int64()).to_numpy().tolist()
+        return units.cast(pa.int64()).to_numpy()
     except pa.ArrowInvalid:
-        return [int(value) for value in units.to_pylist()]
+        return np.array([int(value) for value in units.to_pylist()], dtype=object)
