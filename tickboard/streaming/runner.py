@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,11 +28,34 @@ def start_stream(
 ) -> StreamingQuery:
     """Feed micro-batches to ``absorb``, at start and then at the interval ``every``.
 
-    Without an interval the stream takes in what is there and ends.
+    Without an interval the stream takes in what is there and ends. A batch that a stop cuts short
+    is no failure, and comes again at the next start.
     """
+    query: StreamingQuery | None = None
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        try:
+            absorb(batch, batch_id)
+        except Exception:
+            if query is None or query.isActive:
+                raise
+            raise _interruption(source.sparkSession) from None
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = source.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(absorb)
-    return writer.start(checkpointLocation=checkpoint)
+    writer = source.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(take_in)
+    query = writer.start(checkpointLocation=checkpoint)
+    return query
+
+
+def _interruption(spark: SparkSession) -> Py4JJavaError:
+    """The error by which Spark knows a stopped batch from a failed one.
+
+    Spark goes by its wording, with a pattern that overflows the stack on a full Java trace.
+    """
+    lang = spark._jvm.java.lang
+    cause = lang.InterruptedException("the stream was stopped")
+    cause.setStackTrace(spark.sparkContext._gateway.new_array(lang.StackTraceElement, 0))
+    return Py4JJavaError("An error occurred while calling absorb", cause)
 
 
 def start_clock(spark: SparkSession, action: Callable[[], object], every: str) -> StreamingQuery:
