@@ -136,7 +136,7 @@ def plain_secrets(text: str | None) -> list[tuple]:
         ("hex", "[0-9a-f]+", 0, 16),
     ]
     spans = [
-        (kind, *found.span(group))
+        (kind, *found.span())
         for kind, pattern, group, least in kinds
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= least
