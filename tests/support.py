@@ -6,6 +6,7 @@ import math
 import os
 import time
 from collections import defaultdict, namedtuple
+from contextlib import suppress
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -138,3 +139,34 @@ def wait_until(condition, seconds: float = 120) -> None:
 def physical_plan(rows: DataFrame, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out
+
+
+def shuffled_bytes(spark, job) -> int:
+    """The size of the shuffle files that ``job()`` leaves in a local session."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = list(map(Path, blocks.localDirsString()))
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    earlier, total = files(), 0
+    job()
+    for file in files() - earlier:
+        with suppress(FileNotFoundError):
+            total += file.stat().st_size
+    return total
+
+
+def steady_feed(spark, n_ticks: int = 200_000) -> DataFrame:
+    """Made-up ticks of one pair, ten a second from the default close on, with ids from 0."""
+    return spark.range(n_ticks).selectExpr(
+        "id AS event_id",
+        f"{CLOSE} + id * 100 AS event_time",
+        "'A' AS currency_pair",
+        "CAST(1 + pmod(hash(id), 1000) / 1000 AS decimal(20,10)) AS rate",
+    )
+
+
+def one_shuffle(rows: DataFrame) -> int:
+    """The bytes that it takes to shuffle ``rows`` once."""
+    return shuffled_bytes(rows.sparkSession, rows.repartition("event_id").toArrow)

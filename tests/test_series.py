@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan
 from tickboard.operators import joins, series
-from tickboard.operators.joins import lookup_join
+from tickboard.operators.joins import lookup_join, sparse_join
 from tickboard.operators.series import SLICE, Series
 from tickboard.operators.ticks import by_pair
 from tickboard.sources.dataset import read_table
@@ -87,3 +87,14 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, odd_dir, capsys, monke
     assert "_salt" not in physical_plan(broadcast, capsys)
     for joined in (broadcast, salted):
         assert_same_rows(joined, rows.join(board, "currency_pair", how))
+
+
+@pytest.mark.parametrize("filter_bytes", [1, 20_000], ids=["crowded", "roomy"])
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_sparse_join_is_exact_whatever_its_filter_passes(spark, monkeypatch, how, filter_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", filter_bytes)
+    rows = spark.range(6_000).selectExpr("id AS place", "nullif(id % 5000 - 99, 7) AS key")
+    lookup = spark.range(-7, 7_000, 7).selectExpr("nullif(id, 14) AS key", "id * 2 AS found")
+    joined, plain = sparse_join(rows, lookup, "key", how), rows.join(lookup, "key", how)
+    assert joined.dtypes == plain.dtypes
+    assert_same_rows(joined, plain)

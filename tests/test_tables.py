@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import CLOSE, DAY, assert_same_rows, deliver, frame, tick
+from tests.support import CLOSE, DAY, assert_same_rows, deliver, frame, steady_feed, tick
 from tickboard.errors import ConcurrentWrite
 from tickboard.schemas import TICK
 from tickboard.sources import small_folders
@@ -178,3 +178,12 @@ def test_a_rewritten_table_cannot_be_streamed(spark, tmp_path, table):
     table.replace(frame(spark, TICKS))
     with pytest.raises(ValueError, match="rewritten"):
         stream_ticks(spark, str(tmp_path))
+
+
+def test_copied_rows_are_gathered_if_they_would_make_many_small_files(spark, tmp_path):
+    in_turn = F.col("event_id") % 10 * DAY + CLOSE
+    ticks = steady_feed(spark, 2_000).withColumn("event_time", in_turn)
+    copy = tick_table(spark, str(tmp_path))
+    copy.copy_from(ticks)
+    assert_same_rows(copy.read(), ticks)
+    assert len(copy.read().inputFiles()) < 20

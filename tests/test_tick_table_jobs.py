@@ -6,10 +6,22 @@ from decimal import Decimal
 import pytest
 
 from tests.odd_feed import ODD_LINES
-from tests.support import CLOSE, DAY, assert_same_rows, frame, rows_of, tick, write_csv
+from tests.support import (
+    CLOSE,
+    DAY,
+    assert_same_rows,
+    frame,
+    one_shuffle,
+    rows_of,
+    shuffled_bytes,
+    steady_feed,
+    tick,
+    write_csv,
+)
 from tickboard.errors import ConstraintViolation
 from tickboard.jobs.bar_restatement import BarRestatement
 from tickboard.jobs.tick_table import load_ticks, merge_corrections, quarantine_table, thin_ticks
+from tickboard.operators import joins
 from tickboard.operators.closes import close_rates
 from tickboard.schemas import CSV_LINE
 from tickboard.sources.csv_lines import CsvFolder
@@ -133,3 +145,16 @@ def test_bars_are_restated_once_despite_crashes(spark, tmp_path, places, despite
     columns = ["currency_pair", "bar_start", "outcome", "n_ticks", "old_n_ticks"]
     assert_same_rows(job.run(inbox).select(*columns), expected)
     assert job.bars.version == 2 and job.bars.read().count() == 3
+
+
+def test_a_large_merge_does_not_shuffle_the_ticks_that_it_keeps(spark, places, monkeypatch):
+    _, ticks_path, quarantine = places
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    stored, ids = steady_feed(spark), range(0, 220_000, 200)
+    tick_table(spark, ticks_path).replace(stored)
+    lines = frame(spark, [("f", n + 2, f"{n},{CLOSE},B,5") for n in ids], CSV_LINE)
+
+    shuffled = shuffled_bytes(spark, lambda: merge_corrections(lines, ticks_path, quarantine))
+    assert shuffled < one_shuffle(stored) / 4
+    expected = rows_of(stored.where("event_id % 200 != 0")) + [tick(n, 0, "B", 5) for n in ids]
+    assert_same_rows(read_ticks(spark, ticks_path), expected)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickboard.errors import ConstraintViolation
 from tickboard.functions import clock
 from tickboard.operators import deliveries
-from tickboard.operators.joins import broadcast_if_small
+from tickboard.operators.joins import sparse_join
 from tickboard.operators.ticks import anchor, thin_before
 from tickboard.schemas import TICK
 from tickboard.session import checkpointed
@@ -49,8 +49,9 @@ def load_ticks(
 def merge_corrections(lines: DataFrame, ticks_path: str, quarantine_path: str) -> DataFrame:
     """Merge delivered CSV ``lines`` into the tick table by id, wholly or not at all.
 
-    Only the days that gain or lose a tick are rewritten. Returns each delivered id with its
-    ``outcome``: ``inserted``, ``updated`` or ``unchanged``.
+    Only the days that gain or lose a tick are rewritten, and their other ticks go from file to
+    file. Returns each delivered id with its ``outcome``: ``inserted``, ``updated`` or
+    ``unchanged``.
     """
     spark = lines.sparkSession
     table = tick_table(spark, ticks_path)
@@ -65,9 +66,9 @@ def merge_corrections(lines: DataFrame, ticks_path: str, quarantine_path: str) -
     times = F.explode(F.array("event_time", left_time.otherwise(F.col("event_time"))))
     spans = TimeSpans.of(changed.select(times.alias("time")), "time")
     if spans:
-        changed_ids = changed.select("event_id")
-        untouched = table.read(spans).join(broadcast_if_small(changed_ids), "event_id", "left_anti")
-        table.replace(untouched.unionByName(changed.select(*TICK.names)), spans)
+        updated_ids = outcomes.where("outcome = 'updated'").select("event_id")
+        untouched = sparse_join(table.read(spans), updated_ids, "event_id", "left_anti")
+        table.replace(changed.select(*TICK.names), spans, copied=untouched)
     return outcomes.select("event_id", "outcome")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickboard.functions.csv_fields import field_text, split_fields, typed_value
 from tickboard.functions.rows import broken_rules, computed_once
-from tickboard.operators.joins import broadcast_if_small, lookup_join
+from tickboard.operators.joins import lookup_join, sparse_join
 from tickboard.schemas import CSV_LINE, PAIR_WIDTH, TICK
 from tickboard.session import checkpointed
 
@@ -75,7 +75,7 @@ def mark_repeats(parsed: DataFrame, stored: DataFrame | None = None) -> DataFram
         .agg(F.min(_place()).alias("winner"), (F.count("*") > 1).alias("is_contested"))
     )
     if stored is not None:
-        rivals = stored_with_ids(stored, accepted_ticks(parsed))
+        rivals = stored_with_ids(stored, ids)
         taken = rivals.select("event_id", F.lit(True).alias("is_taken"))
         ids = ids.join(taken, "event_id", "left").select(
             "event_id",
@@ -119,13 +119,13 @@ def ledger(checked: DataFrame) -> DataFrame:
 
 
 def stored_with_ids(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The stored ticks whose id was delivered.
+    """The stored ticks whose id is in ``delivered``, which has one row per id.
 
     Ids rise with time, so their range rules out most stored files before any is read.
     """
     ids = delivered.select("event_id")
     in_range = F.col("event_id").between(*ids.agg(F.min("event_id"), F.max("event_id")).first())
-    return stored.where(in_range).join(broadcast_if_small(ids.distinct()), "event_id", "left_semi")
+    return sparse_join(stored.where(in_range), ids, "event_id", "left_semi")
 
 
 def last_versions(parsed: DataFrame) -> DataFrame:

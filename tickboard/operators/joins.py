@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tickboard.functions.clock import elapsed
 from tickboard.functions.rates import is_usable
 from tickboard.operators.series import Series, max_before, min_before
+from tickboard.session import checkpointed
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 24
 _HOT_SHARE = 0.01
 _SALTS_PER_CORE = 8
 
+# A row of a Bloom filter holds this many 64-bit words, which gives each of its keys 16 bits.
+_WORDS_PER_PAGE = 32
+_KEYS_PER_PAGE = 128
+_PAGE_BYTES = 8 * _WORDS_PER_PAGE + 2 * _BYTES_PER_FIELD
+
 
 def _is_small(lookup: DataFrame) -> bool:
     widths = [F.octet_length(name) for name in _string_fields(lookup.schema)]
@@ -67,6 +73,44 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def sparse_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A ``left``, ``left_semi`` or ``left_anti`` join in which most ``rows`` find no partner.
+
+    A small ``lookup`` is broadcast. Of a larger one, a Bloom filter of at most ``BROADCAST_BYTES``
+    is, and only the rows that pass it are shuffled. Those are joined exactly, so a crowded filter
+    costs time but changes no result. Both sides must be cheap to read again, and their ``key``
+    must have the same type.
+    """
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    n_pages = max(1, min(lookup.count() // _KEYS_PER_PAGE, BROADCAST_BYTES // _PAGE_BYTES))
+    page, word, bits = _place_in_filter(key, n_pages)
+    # The keys are shuffled rather than each task's nearly empty pages, which are far larger.
+    keys = lookup.select(key).repartition(page)
+    marks = keys.select(page.alias("_page"), word.alias("word"), bits.alias("bits"))
+    words = [F.expr(f"bit_or(if(word = {n}, bits, 0))") for n in range(_WORDS_PER_PAGE)]
+    pages = checkpointed(marks.groupBy("_page").agg(F.array(*words).alias("_words")))
+
+    probed = rows.withColumn("_page", page).join(F.broadcast(pages), "_page", "left")
+    passes = F.get("_words", word).bitwiseAND(bits).eqNullSafe(bits)
+    joined = probed.where(passes).select(*rows.columns).join(lookup, key, how)
+    if how == "left_semi":
+        return joined
+    return joined.unionByName(probed.where(~passes).select(*rows.columns), allowMissingColumns=True)
+
+
+def _place_in_filter(key: str, n_pages: int) -> tuple[Column, Column, Column]:
+    """A key's page, its word in that page, and the three bits that it sets in that word."""
+
+    def drawn(draw: int, choices: int) -> Column:
+        return F.pmod(F.xxhash64(key, F.lit(draw)), F.lit(choices)).cast("int")
+
+    def bit(draw: int) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), drawn(draw, 64))
+
+    return drawn(0, n_pages), drawn(1, _WORDS_PER_PAGE), bit(2).bitwiseOR(bit(3)).bitwiseOR(bit(4))
+
+
 def asof_join(
     requests: DataFrame,
     ticks: DataFrame,

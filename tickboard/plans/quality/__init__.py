@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickboard.jobs.tick_table import merge_corrections, thin_ticks
 from tickboard.operators import audits, deliveries, screening
-from tickboard.operators.joins import broadcast_if_small
+from tickboard.operators.joins import sparse_join
 from tickboard.session import scratch_folder
 from tickboard.sources.dataset import read_table, table_path
 from tickboard.sources.ticks import read_ticks, tick_table
@@ -21,9 +21,9 @@ def tick_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the ticks after merging the delivered lines, with what became of each tick."""
     folder = scratch_folder(spark, "corrections")
     copy, lines = f"{folder}/ticks", read_table(spark, data_dir, "tick_lines")
-    tick_table(spark, copy).replace(read_table(spark, data_dir, "ticks"))
-    outcomes = broadcast_if_small(merge_corrections(lines, copy, f"{folder}/quarantine"))
-    return read_ticks(spark, copy).join(outcomes, "event_id", "left").fillna({"outcome": "kept"})
+    tick_table(spark, copy).copy_from(read_table(spark, data_dir, "ticks"))
+    outcomes = merge_corrections(lines, copy, f"{folder}/quarantine")
+    return sparse_join(read_ticks(spark, copy), outcomes, "event_id").fillna({"outcome": "kept"})
 
 
 def tick_retention(spark: SparkSession, data_dir: str) -> DataFrame:

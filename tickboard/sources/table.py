@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickboard.errors import ConcurrentWrite
@@ -36,6 +37,9 @@ REWRITTEN_FILE = rf"/{_VERSION}\d+/{_REWRITTEN}/"
 # A version stays readable for this many further commits.
 KEPT_VERSIONS = 20
 
+# Copied rows are shuffled after all if their files would hold fewer than this on average.
+_MIN_ROWS_PER_FILE = 10_000
+
 
 class Table:
     """A table as it was when it was opened, plus the changes made through this object.
@@ -142,11 +146,26 @@ class Table:
         kept = self.read(spans).join(cleared, list(keys), "left_anti")
         self.replace(kept.unionByName(rows), spans)
 
-    def replace(self, rows: DataFrame, spans: TimeSpans | None = None, **notes) -> None:
-        """Put ``rows`` in place of the whole table, or of what ``read(spans)`` gives."""
+    def replace(
+        self,
+        rows: DataFrame,
+        spans: TimeSpans | None = None,
+        copied: DataFrame | None = None,
+        **notes,
+    ) -> None:
+        """Put ``rows`` in place of the whole table, or of what ``read(spans)`` gives.
+
+        ``copied`` are further rows, which come from files and are cheap to read twice. Each task
+        writes those that it reads, without a shuffle, unless that would leave many small files.
+        """
         if replaced := [folder for folder in self._folders if _is_touched(folder, spans)]:
             notes[_REWRITTEN] = True
-        self._commit(rows, replaced, f"/{_REWRITTEN}" if replaced else "", notes, may_merge=False)
+        inner = f"/{_REWRITTEN}" if replaced else ""
+        self._commit(rows, replaced, inner, notes, may_merge=False, copied=copied)
+
+    def copy_from(self, stored: DataFrame) -> None:
+        """Make the table hold just the rows of other files, ``copied`` as in :meth:`replace`."""
+        self.replace(no_rows(self.spark, self.schema), copied=stored)
 
     def _read(self, folders: list[str]) -> DataFrame:
         paths = [f"{self._root}/{name}" for name in folders]
@@ -154,7 +173,13 @@ class Table:
         return reader.parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
     def _commit(
-        self, rows: DataFrame, replaced: list[str], inner: str, notes: dict, may_merge: bool = True
+        self,
+        rows: DataFrame,
+        replaced: list[str],
+        inner: str,
+        notes: dict,
+        may_merge: bool = True,
+        copied: DataFrame | None = None,
     ) -> str:
         """Write ``rows`` to the path ``inner`` within a new version, and return that version."""
         if not self.exists and any(map(_is_data, self._root.names())):
@@ -163,7 +188,7 @@ class Table:
         folders = [folder for folder in self._folders if folder not in gone]
         small = {folder: size for folder, size in self._small.items() if folder not in gone}
         with self._root.staging() as draft:
-            for part in self._write(rows, f"{draft}{inner}"):
+            for part in self._write(rows, copied, f"{draft}{inner}"):
                 folders.append(name + inner + part)
                 if may_merge:
                     small[folders[-1]] = SharedPath(self.spark, f"{draft}{inner}{part}").size()
@@ -188,20 +213,31 @@ class Table:
             return self._root.highest_number(_VERSION) != self.version
         return (self._root / following).exists()
 
-    def _write(self, rows: DataFrame, path: str) -> list[str]:
+    def _write(self, rows: DataFrame, copied: DataFrame | None, path: str) -> list[str]:
         rows, folder = conformed(rows, self.schema), SharedPath(self.spark, path)
+        if copied is not None and (self.time_column is None or self._is_scattered(copied)):
+            rows, copied = rows.union(conformed(copied, self.schema)), None
         if self.time_column is None:
             rows.write.parquet(str(folder))
             return [""]
-        dated = rows.withColumn(_DAY, partition_date(self.time_column))
+        day = partition_date(self.time_column)
+        dated = rows.withColumn(_DAY, day)
         if self._id_column:
             dated = dated.repartitionByRange(self.time_column, self._id_column)
         else:
             dated = dated.hint("rebalance", _DAY)
+        if copied is not None:
+            dated = dated.union(conformed(copied, self.schema).withColumn(_DAY, day))
         in_order = dated.sortWithinPartitions(_DAY, self.time_column)
         in_order.write.partitionBy(_DAY).parquet(str(folder))
         return [f"/{name}" for name in folder.names(f"{_DAY}=")]
 
+    def _is_scattered(self, rows: DataFrame) -> bool:
+        """Whether a file for each task and day of ``rows`` would make files too small."""
+        placed = rows.select(F.spark_partition_id().alias("task"), self.time_column)
+        files = placed.groupBy("task", partition_date(self.time_column)).count()
+        return (files.agg(F.avg("count")).first()[0] or 0) < _MIN_ROWS_PER_FILE
+
     def _discard_own_outdated_versions(self) -> None:
         self._recently_needed.append({folder.partition("/")[0] for folder in self._folders})
         for name in set(self._written).difference(*self._recently_needed):
