@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickboard.functions import clock
-from tickboard.operators.joins import salted_join
 from tickboard.operators.series import SLICE, Series
 from tickboard.operators.ticks import anchor_time, by_pair, newest_per_pair, positive, usable
 from tickboard.settings import ACTIVE_MS
@@ -17,6 +16,10 @@ from tickboard.settings import ACTIVE_MS
 # that would undo the fall is still well within its range.
 _HALF_LIVES_PER_ERA = 240
 
+# A trailing window holds two copies of a tick in each of two sorts.
+_COPIES_WHILE_SLIDING = 4
+_GREATEST_ID = 2**63 - 1
+
 
 def on_grid(ticks: DataFrame, step_ms: int, carry_ms: int) -> DataFrame:
     """For each pair and ``grid_time``, its newest tick at most ``carry_ms`` before, if any."""
@@ -72,28 +75,62 @@ def time_weighted_rates(ticks: DataFrame, hold_ms: int = ACTIVE_MS) -> DataFrame
 def trailing_stats(ticks: DataFrame, span_ms: int = ACTIVE_MS) -> DataFrame:
     """For every tick: count, range and mean of its pair's rates over the last ``span_ms``.
 
-    Ticks are first merged per millisecond, so a window has a bounded number of rows however dense
-    the feed is.
+    Each tick is shuffled once, into a slice of bounded size. What a slice's windows need of other
+    slices comes along merged per millisecond, so that is bounded too, however dense the feed is.
     """
-    counted, instant = positive(ticks), ["currency_pair", "event_time"]
-    instants = counted.groupBy(*instant).agg(
+    order = ["event_time", "event_id"]
+    as_longs = [F.col(name).cast("long") for name in order]
+    counted = positive(ticks).select("currency_pair", *as_longs, "rate")
+    series = Series(counted, ["currency_pair"], order, weight=_COPIES_WHILE_SLIDING)
+    rows = series.rows.unionByName(_shared_instants(series, span_ms), allowMissingColumns=True)
+    instant = Window.partitionBy("event_time", "currency_pair", SLICE).orderBy("event_id")
+    whole = instant.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    # Every slice adds up the same terms, so ticks of one time get the same mean to the last bit.
+    def once_per_instant(name: str, own: Column) -> Column:
+        value = F.coalesce(F.max(f"shared.{name}").over(whole), own.over(whole))
+        return F.when(F.row_number().over(instant) == 1, value).alias(name)
+
+    instants = series.distribute(rows).select(
+        SLICE,
+        "currency_pair",
+        *order,
+        F.isnull("shared").alias("is_tick"),
+        once_per_instant("n", F.count("*")),
+        F.coalesce("shared.low", "rate").alias("low"),
+        F.coalesce("shared.high", "rate").alias("high"),
+        once_per_instant("total", F.sum(F.col("rate").cast("double"))),
+    )
+    mean_rate = (F.col("total") / F.col("n_ticks")).alias("mean_rate")
+    return (
+        _slide(instants, span_ms)
+        .where("is_tick")
+        .select("event_id", "currency_pair", "n_ticks", "low_rate", "high_rate", mean_rate)
+    )
+
+
+def _shared_instants(series: Series, span_ms: int) -> DataFrame:
+    """The totals of each millisecond that several slices need, as ``shared``, once for each."""
+    time = F.col("event_time")
+    last_time = F.coalesce(clock.shifted(time, span_ms), F.lit(clock.LATEST_MS))
+    start, end = [time, F.lit(None).cast("long")], [last_time, F.lit(_GREATEST_ID)]
+    totals = F.struct(
         F.count("*").alias("n"),
         F.min("rate").alias("low"),
         F.max("rate").alias("high"),
         F.sum(F.col("rate").cast("double")).alias("total"),
     )
-    return salted_join(counted.drop("rate"), _slide(instants, span_ms), instant, "inner").select(
-        "event_id",
-        "currency_pair",
-        "n_ticks",
-        "low_rate",
-        "high_rate",
-        (F.col("total") / F.col("n_ticks")).alias("mean_rate"),
+    return (
+        series.reaching_out("reach", start, end)
+        .groupBy("currency_pair", "event_time", "reach")
+        .agg(totals.alias("shared"))
+        .withColumn(SLICE, F.explode(F.sequence("reach.first", "reach.last")))
+        .drop("reach")
     )
 
 
 def _slide(instants: DataFrame, span_ms: int) -> DataFrame:
-    """Merge each instant with those of the ``span_ms`` before it, in linear time.
+    """Merge each row with its slice's rows of that time and the ``span_ms`` before, in linear time.
 
     A sliding frame would add up the whole window again for every row. Here time is cut into blocks
     as long as the window. A window is then the start of one block and the end of the block before,
@@ -106,7 +143,7 @@ def _slide(instants: DataFrame, span_ms: int) -> DataFrame:
             "offset": F.pmod("event_time", F.lit(span_ms)),
         }
     )
-    block = Window.partitionBy("block", "currency_pair")
+    block = Window.partitionBy("block", "currency_pair", SLICE)
     is_own = F.col("shift") == 0
 
     def halves(aggregate, name: str) -> tuple[Column, Column]:
@@ -120,8 +157,9 @@ def _slide(instants: DataFrame, span_ms: int) -> DataFrame:
         return this_block + F.coalesce(block_before, F.lit(0))
 
     return doubled.select(
+        "event_id",
         "currency_pair",
-        "event_time",
+        "is_tick",
         "shift",
         window_sum("n").alias("n_ticks"),
         F.least(*halves(F.min, "low")).alias("low_rate"),

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tickboard.functions.rows import computed_once
+
 SLICE = "_slice"
 
 # There are never more slices than this, which bounds whatever is handed between them.
@@ -76,6 +78,7 @@ class Series:
 
     Args:
         source: Scanned in place of ``rows`` if those are its groups by ``keys`` and ``order``.
+        weight: Makes slices this many times smaller, for work that takes more memory per row.
     """
 
     def __init__(
@@ -84,17 +87,20 @@ class Series:
         keys: Sequence[str],
         order: Sequence[str],
         source: DataFrame | None = None,
+        weight: int = 1,
     ):
         self.keys, self.order = list(keys), list(order)
         position = F.struct(*keys, *order).alias("_position")
         positioned = rows.select("*", position)
         self._points_type = ArrayType(positioned.schema["_position"].dataType)
-        sample, self._stride = _sample((rows if source is None else source).select(position), keys)
+        positions = (rows if source is None else source).select(position)
+        sample, self._stride = _sample(positions, keys, weight)
         cuts = sample[self._stride - 1 :: self._stride]
         self._sample = [point.position for point in sample]
         self._n_slices = len(cuts) + 1
         self._cut_keys = sorted({cut.key_hash for cut in cuts})
-        self._rows = self._count_passed(positioned, SLICE, [cut.position for cut in cuts])
+        self._cuts = [cut.position for cut in cuts]
+        self._rows = self._count_passed(positioned, SLICE, self._cuts)
 
     @property
     def rows(self) -> DataFrame:
@@ -108,6 +114,20 @@ class Series:
         hashed = self.rows.withColumn("_key_hash", _key_hash(map(F.col, self.keys)))
         return hashed.where(f"_key_hash IN ({hashes})").drop("_key_hash")
 
+    def reaching_out(self, name: str, start: Sequence[Column], end: Sequence[Column]) -> DataFrame:
+        """The rows that bear on other slices too, with the ``first`` and ``last`` one as ``name``.
+
+        A row bears on those of its key from ``start`` to ``end``, which are values of ``order``.
+        """
+        rows = self._rows
+        for bound, values in (("_first", start), ("_last", end)):
+            order = [value.alias(column) for value, column in zip(values, self.order)]
+            moved = rows.withColumn("_position", F.struct(*self.keys, *order))
+            rows = self._count_passed(moved, bound, self._cuts)
+        reach = F.struct(F.col("_first").alias("first"), F.col("_last").alias("last"))
+        reaching = rows.select(computed_once(*self.rows.drop(SLICE).columns, reach.alias(name)))
+        return reaching.where(F.col(f"{name}.first") < F.col(f"{name}.last"))
+
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Give every slice of ``rows`` a task of its own. Windows over slices then stay put."""
         return rows.repartitionById(self._n_slices, F.col(SLICE))
@@ -228,11 +248,11 @@ def _key_hash(keys: Iterable[Column]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def _sample(positions: DataFrame, keys: Sequence[str]) -> tuple[list[Row], int]:
+def _sample(positions: DataFrame, keys: Sequence[str], weight: int) -> tuple[list[Row], int]:
     """A sorted sample of bounded size, and how many of its points make one slice."""
     size = positions.count()
     cores = positions.sparkSession.sparkContext.defaultParallelism
-    slices = min(MAX_SLICES, cores * (1 + size // (cores * _ROWS_PER_SLICE)))
+    slices = min(MAX_SLICES, cores * (1 + size * weight // (cores * _ROWS_PER_SLICE)))
     wanted = min(_MAX_SAMPLES, slices * _SAMPLES_PER_SLICE)
 
     def described(point: Column) -> Column:
