@@ -6,6 +6,7 @@ import math
 import os
 import time
 from collections import defaultdict, namedtuple
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
 from datetime import datetime, timezone
 from decimal import Decimal
@@ -142,19 +143,24 @@ def physical_plan(rows: DataFrame, capsys) -> str:
 
 
 def shuffled_bytes(spark, job) -> int:
-    """The size of the shuffle files that ``job()`` leaves in a local session."""
+    """The size of the shuffle files that ``job()`` writes in a local session."""
     blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     folders = list(map(Path, blocks.localDirsString()))
 
     def files() -> set[Path]:
         return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
 
-    earlier, total = files(), 0
-    job()
-    for file in files() - earlier:
-        with suppress(FileNotFoundError):
-            total += file.stat().st_size
-    return total
+    earlier, sizes = files(), {}
+    with ThreadPoolExecutor(1) as pool:
+        running, is_over = pool.submit(job), False
+        # Spark may remove the files of one step while the next is running.
+        while not is_over:
+            is_over = bool(wait([running], timeout=0.02).done)
+            for file in files() - earlier:
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+    running.result()
+    return sum(sizes.values())
 
 
 def steady_feed(spark, n_ticks: int = 200_000) -> DataFrame:
