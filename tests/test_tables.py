@@ -187,3 +187,29 @@ def test_copied_rows_are_gathered_if_they_would_make_many_small_files(spark, tmp
     copy.copy_from(ticks)
     assert_same_rows(copy.read(), ticks)
     assert len(copy.read().inputFiles()) < 20
+
+
+def test_steadily_rising_ids_and_times_take_little_room(spark, tmp_path):
+    ticks, copy = steady_feed(spark), tick_table(spark, str(tmp_path))
+    copy.copy_from(ticks)
+    assert_same_rows(copy.read(), ticks)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 4 * ticks.count()
+
+
+@pytest.mark.parametrize("configured, most_bytes", [("1g", 16 * 2**20), ("2MB", 2 * 2**20)])
+def test_rows_are_copied_in_splits_of_bounded_size(spark, tmp_path, configured, most_bytes):
+    source, copy = str(tmp_path / "source"), tick_table(spark, str(tmp_path / "copy"))
+    ballast = [F.xxhash64("event_id", F.lit(n)).alias(f"ballast_{n}") for n in range(12)]
+    steady_feed(spark).select("*", *ballast).coalesce(1).write.parquet(source)
+    split_as_rate = spark.read.parquet(source).withColumn(
+        "rate", F.col("_metadata.file_block_length")
+    )
+    spark.conf.set("spark.sql.files.maxPartitionBytes", configured)
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    try:
+        copy.copy_from(split_as_rate)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == configured
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert tuple(copy.read().agg(F.count("*"), F.max("rate")).first()) == (200_000, most_bytes)

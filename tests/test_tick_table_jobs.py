@@ -4,6 +4,7 @@ import gzip
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_feed import ODD_LINES
 from tests.support import (
@@ -22,6 +23,7 @@ from tickboard.errors import ConstraintViolation
 from tickboard.jobs.bar_restatement import BarRestatement
 from tickboard.jobs.tick_table import load_ticks, merge_corrections, quarantine_table, thin_ticks
 from tickboard.operators import joins
+from tickboard.operators.bars import minute_bars
 from tickboard.operators.closes import close_rates
 from tickboard.schemas import CSV_LINE
 from tickboard.sources.csv_lines import CsvFolder
@@ -158,3 +160,42 @@ def test_a_large_merge_does_not_shuffle_the_ticks_that_it_keeps(spark, places, m
     assert shuffled < one_shuffle(stored) / 4
     expected = rows_of(stored.where("event_id % 200 != 0")) + [tick(n, 0, "B", 5) for n in ids]
     assert_same_rows(read_ticks(spark, ticks_path), expected)
+
+
+def test_delivered_ticks_are_shuffled_once_to_be_classified(spark, places):
+    _, ticks_path, quarantine = places
+    stored = steady_feed(spark)
+    tick_table(spark, ticks_path).replace(stored)
+    lines = stored.selectExpr(
+        "'f' AS file_name", "event_id + 2 AS line_no", "concat_ws(',', *) AS line_text"
+    )
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        shuffled = shuffled_bytes(spark, lambda: merge_corrections(lines, ticks_path, quarantine))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The delivered ticks, with their places in the file, and the stored ticks that they meet.
+    assert shuffled < 2.8 * one_shuffle(stored)
+    assert tick_table(spark, ticks_path).version == 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 10_000])
+def test_only_restated_bars_are_shuffled_to_be_stored(
+    spark, tmp_path, places, monkeypatch, broadcast_bytes
+):
+    inbox, ticks_path, folder = places
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    a_bar_each = steady_feed(spark).withColumn("currency_pair", F.expr("string(event_id % 600)"))
+    tick_table(spark, ticks_path).replace(a_bar_each)
+    job = BarRestatement(spark, ticks_path, folder)
+    write_csv(tmp_path / "inbox" / "a.csv", [])
+    to_build = shuffled_bytes(spark, lambda: job.run(inbox))
+
+    moved = [f"{n},{CLOSE + 100 * n},B,5" for n in range(300)]
+    repriced = [f"{n},{CLOSE + 100 * n},{n},5" for n in range(300, 500)]
+    write_csv(tmp_path / "inbox" / "b.csv", moved + repriced)
+    to_restate = shuffled_bytes(spark, lambda: job.run(inbox))
+    assert to_restate < to_build / 2
+    outcomes = job.run(inbox).groupBy("outcome").count()
+    assert_same_rows(outcomes, [("added", 1), ("changed", 200), ("removed", 300)])
+    assert_same_rows(job.bars.read(), minute_bars(read_ticks(spark, ticks_path)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickboard.jobs.tick_table import merge_corrections
 from tickboard.operators import bars
-from tickboard.session import checkpointed
+from tickboard.session import sortable_splits
 from tickboard.sources.csv_lines import CsvFolder
 from tickboard.sources.log import Log
 from tickboard.sources.spans import TimeSpans
@@ -34,20 +34,28 @@ class BarRestatement:
         The first run stores the bars before it merges. Bad lines go to ``<folder>/quarantine``.
         """
         files = CsvFolder(self._spark, inbox)
-        self._catch_up()
-        lines = files.numbered(files.scan())
-        merge_corrections(lines, self._ticks_path, f"{self._folder}/quarantine")
-        self._catch_up()
+        with sortable_splits(self._spark):
+            self._catch_up()
+            lines = files.numbered(files.scan())
+            merge_corrections(lines, self._ticks_path, f"{self._folder}/quarantine")
+            self._catch_up()
         return self._list.read()
 
     def _catch_up(self) -> None:
-        """Rebuild the bars of just the days whose ticks have changed since they were built."""
+        """Rebuild the bars of just the days whose ticks have changed since they were built.
+
+        Only the bars that differ are kept, in the list. It then says which stored bars to insert,
+        replace and delete, and the others go from file to file.
+        """
         ticks, shown = tick_table(self._spark, self._ticks_path), self.bars.notes.get("shows")
         if shown is None:
             self.bars.replace(bars.minute_bars(ticks.read()), shows=ticks.version)
         elif shown != ticks.version:
             emptied = self.bars.partitions - ticks.partitions
             days = TimeSpans.touching(ticks.partitions_written_after(shown) | emptied)
-            rebuilt = checkpointed(bars.minute_bars(ticks.read(days)))
-            self._list.append(bars.restated_bars(self.bars.read(days), rebuilt), ticks.version)
-            self.bars.replace(rebuilt, days, shows=ticks.version)
+            stored, rebuilt = self.bars.read(days), bars.minute_bars(ticks.read(days))
+            self._list.append(bars.restated_bars(stored, rebuilt), ticks.version)
+            restated = self._list.read(ticks.version)
+            renewed = restated.where("outcome != 'removed'")
+            unaffected = bars.unaffected_bars(stored, restated)
+            self.bars.replace(renewed, days, copied=unaffected, shows=ticks.version)

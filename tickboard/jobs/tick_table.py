@@ -55,11 +55,10 @@ def merge_corrections(lines: DataFrame, ticks_path: str, quarantine_path: str) -
     """
     spark = lines.sparkSession
     table = tick_table(spark, ticks_path)
-    parsed = checkpointed(deliveries.parse_lines(lines))
+    parsed = checkpointed(deliveries.without_good_texts(deliveries.parse_lines(lines)))
     rejected = deliveries.rejected_lines(parsed)
     quarantine_table(spark, quarantine_path).upsert(rejected, ["file_name", "line_no"])
-    delivered = checkpointed(deliveries.last_versions(parsed))
-    outcomes = checkpointed(deliveries.classify_corrections(table.read(), delivered))
+    outcomes = checkpointed(deliveries.classify_corrections(table.read(), parsed))
 
     changed = outcomes.where("outcome != 'unchanged'")
     left_time = F.when(F.col("outcome") == "updated", F.col("stored_time"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickboard.functions import clock
 from tickboard.functions.rates import quote
+from tickboard.operators.joins import sparse_join
 from tickboard.operators.ticks import usable
 from tickboard.settings import NEW_YORK, Market
 
@@ -74,6 +75,13 @@ def restated_bars(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def unaffected_bars(before: DataFrame, restated: DataFrame) -> DataFrame:
+    """The minute bars that are not among the ``restated``. Both must be cheap to read again."""
+    key = F.struct("currency_pair", "bar_start").alias("bar")
+    others = sparse_join(before.select("*", key), restated.select(key), "bar", "left_anti")
+    return others.drop("bar")
+
+
 def hour_and_day_bars(ticks: DataFrame, market: Market = NEW_YORK) -> DataFrame:
     """Bars of ``grain`` ``hour`` and ``day``, each including its ``bar_end``.
 

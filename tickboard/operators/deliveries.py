@@ -64,6 +64,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def without_good_texts(parsed: DataFrame) -> DataFrame:
+    """Keep ``line_text`` only on rejected lines. The tick of a good line says all that it did."""
+    return parsed.withColumn("line_text", F.when(_fails(), F.col("line_text")))
+
+
 def mark_repeats(parsed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Mark good lines whose id is on an earlier good line, or among the ``stored`` ticks.
 
@@ -119,7 +124,7 @@ def ledger(checked: DataFrame) -> DataFrame:
 
 
 def stored_with_ids(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The stored ticks whose id is in ``delivered``, which has one row per id.
+    """The stored ticks whose id is in ``delivered``, which must be cheap to read again.
 
     Ids rise with time, so their range rules out most stored files before any is read.
     """
@@ -139,9 +144,12 @@ def last_versions(parsed: DataFrame) -> DataFrame:
     )
 
 
-def classify_corrections(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Add each delivered tick's ``outcome`` and ``stored_time``, the time that it replaces."""
-    replaced = stored_with_ids(stored, delivered)
+def classify_corrections(stored: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The :func:`last_versions` with ``outcome`` and ``stored_time``, the time that each replaces.
+
+    The one shuffle by id that finds the last versions also brings them to their stored ticks.
+    """
+    delivered, replaced = last_versions(parsed), stored_with_ids(stored, accepted_ticks(parsed))
     before = replaced.select("event_id", F.struct(*_VALUES).alias("before"))
     outcome = (
         F.when(F.col("before").isNull(), "inserted")

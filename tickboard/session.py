@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +22,12 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SORTABLE_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": 16 * 1024 * 1024,
+    # A smaller split must still gather many small files.
+    "spark.sql.files.openCostInBytes": 1024 * 1024,
+}
+
 
 def build_session(
     name: str = "tickboard", master: str | None = None, settings: dict | None = None
@@ -28,6 +37,28 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile, the session reads files in splits small enough for a task to sort in memory.
+
+    Ticks take over ten times the room there that they take in Parquet, so a split of Spark's
+    default size would spill. Smaller configured sizes are kept.
+    """
+    configured = {name: spark.conf.get(name) for name in _SORTABLE_SPLITS}
+    try:
+        for name, most in _SORTABLE_SPLITS.items():
+            spark.conf.set(name, min(_in_bytes(configured[name]), most))
+        yield
+    finally:
+        for name, size in configured.items():
+            spark.conf.set(name, size)
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.search(r"(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """This application's part of the shared folder named by ``spark.checkpoint.dir``.
 

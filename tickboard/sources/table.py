@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections import deque
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tickboard.errors import ConcurrentWrite
 from tickboard.schemas import as_struct, conformed
-from tickboard.session import checkpointed, no_rows
+from tickboard.session import checkpointed, no_rows, sortable_splits
 from tickboard.sources.files import Draft, SharedPath
 from tickboard.sources.small_folders import SMALL_BYTES, due_for_merging
 from tickboard.sources.spans import TimeSpans, partition_date
@@ -40,6 +41,9 @@ KEPT_VERSIONS = 20
 # Copied rows are shuffled after all if their files would hold fewer than this on average.
 _MIN_ROWS_PER_FILE = 10_000
 
+# In order of time, ids and times differ little from row to row. Version 2 stores the differences.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 class Table:
     """A table as it was when it was opened, plus the changes made through this object.
@@ -161,7 +165,8 @@ class Table:
         if replaced := [folder for folder in self._folders if _is_touched(folder, spans)]:
             notes[_REWRITTEN] = True
         inner = f"/{_REWRITTEN}" if replaced else ""
-        self._commit(rows, replaced, inner, notes, may_merge=False, copied=copied)
+        with nullcontext() if copied is None else sortable_splits(self.spark):
+            self._commit(rows, replaced, inner, notes, may_merge=False, copied=copied)
 
     def copy_from(self, stored: DataFrame) -> None:
         """Make the table hold just the rows of other files, ``copied`` as in :meth:`replace`."""
@@ -229,7 +234,7 @@ class Table:
         if copied is not None:
             dated = dated.union(conformed(copied, self.schema).withColumn(_DAY, day))
         in_order = dated.sortWithinPartitions(_DAY, self.time_column)
-        in_order.write.partitionBy(_DAY).parquet(str(folder))
+        in_order.write.options(**_COMPACT).partitionBy(_DAY).parquet(str(folder))
         return [f"/{name}" for name in folder.names(f"{_DAY}=")]
 
     def _is_scattered(self, rows: DataFrame) -> bool:
